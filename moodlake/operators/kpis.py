@@ -13,15 +13,20 @@ GOLD_KEYS = ["source_id", "cls_name", "model"]
 
 def median_confidence(silver: DataFrame, size: str = WINDOW_SIZE,
                       slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Exact median confidence per window, source, class and model.
+    """Exact median confidence per window, source, class and model."""
+    windowed = sliding_windows(silver.select(*GOLD_KEYS, "conf", "event_ts"), "event_ts",
+                               size, slide)
+    return windowed_median(windowed)
+
+
+def windowed_median(windowed: DataFrame) -> DataFrame:
+    """Median confidence per ``window`` struct and Gold key.
 
     ``median`` keeps a value-to-count map per group, so its memory grows with
     the distinct values of one window group, not with the table. NaN sorts
     above every number; an even count averages the two middle values.
     """
-    agg = (sliding_windows(silver.select(*GOLD_KEYS, "conf", "event_ts"), "event_ts", size, slide)
-           .groupBy("window", *GOLD_KEYS)
-           .agg(F.median("conf").alias("median_conf")))
+    agg = windowed.groupBy("window", *GOLD_KEYS).agg(F.median("conf").alias("median_conf"))
     return agg.select(*GOLD_KEYS, F.col("window.start").alias("win_start"),
                       F.col("window.end").alias("win_end"), "median_conf")
 
@@ -53,9 +58,14 @@ def approx_median_confidence(silver: DataFrame, rel_rank_error: float = 0.0005,
 def latency_throughput(silver: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
                        size_ms: int = WINDOW_SIZE_MS) -> DataFrame:
     """Events per second and ingestion lag (landing minus producer clock) per window."""
+    rows = silver.select("source_id", "model", "event_ts", "landed_ts", "ts_ms")
+    return windowed_latency(sliding_windows(rows, "event_ts", size, slide), size_ms)
+
+
+def windowed_latency(windowed: DataFrame, size_ms: int = WINDOW_SIZE_MS) -> DataFrame:
+    """Events, events per second and landing lag per ``window`` struct, source and model."""
     lag = (F.unix_millis("landed_ts") - F.col("ts_ms")).alias("lag_ms")
-    rows = silver.select("source_id", "model", "event_ts", lag)
-    agg = (sliding_windows(rows, "event_ts", size, slide)
+    agg = (windowed.select("window", "source_id", "model", lag)
            .groupBy("window", "source_id", "model")
            .agg(F.count(F.lit(1)).alias("events"),
                 F.avg("lag_ms").alias("avg_lag_ms"),
@@ -88,12 +98,22 @@ def top_k_labels(silver: DataFrame, k: int = 3) -> DataFrame:
 def top_k_labels_windowed(silver: DataFrame, k: int = 3, size: str = WINDOW_SIZE,
                           slide: str = WINDOW_SLIDE) -> DataFrame:
     """The k most frequent classes per device in every sliding window."""
-    counts = (sliding_windows(silver.select("source_id", "cls_name", "event_ts"), "event_ts",
-                              size, slide)
-              .groupBy(F.col("window.start").alias("win_start"),
-                       F.col("window.end").alias("win_end"), "source_id", "cls_name")
-              .agg(F.count(F.lit(1)).alias("n")))
-    return rank_top_k(counts, ["win_start", "source_id"], k).select(
+    windowed = sliding_windows(silver.select("source_id", "cls_name", "event_ts"), "event_ts",
+                               size, slide)
+    return rank_window_counts(windowed_label_counts(windowed), k)
+
+
+def windowed_label_counts(windowed: DataFrame) -> DataFrame:
+    """Rows per ``window`` struct, device and class, across models."""
+    return (windowed.groupBy("window", "source_id", "cls_name")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def rank_window_counts(counts: DataFrame, k: int = 3) -> DataFrame:
+    """The k largest class counts per window and device, as ranked rows."""
+    flat = counts.select(F.col("window.start").alias("win_start"),
+                         F.col("window.end").alias("win_end"), "source_id", "cls_name", "n")
+    return rank_top_k(flat, ["win_start", "source_id"], k).select(
         "source_id", "win_start", "win_end", "cls_name", "n", "rank")
 
 

@@ -104,8 +104,14 @@ def gold_kpis(silver: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SL
     partial counts and sums on the map side before the shuffle.
     """
     keys = ["source_id", "cls_name", "model"]
-    agg = (sliding_windows(silver.select(*keys, "conf", "event_ts"), "event_ts", size, slide)
-           .groupBy("window", *keys)
+    windowed = sliding_windows(silver.select(*keys, "conf", "event_ts"), "event_ts", size, slide)
+    return windowed_gold(windowed, processed_ts)
+
+
+def windowed_gold(windowed: DataFrame, processed_ts: Column | None = None) -> DataFrame:
+    """Gold measures per ``window`` struct, source, class and model."""
+    keys = ["source_id", "cls_name", "model"]
+    agg = (windowed.groupBy("window", *keys)
            .agg(F.count(F.lit(1)).alias("detections"), F.avg("conf").alias("avg_conf")))
     return gold_projection(agg, keys, ["detections", "avg_conf"], processed_ts)
 
