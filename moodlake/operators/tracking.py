@@ -6,7 +6,7 @@ depends on earlier assignments, runs in the ordered scan, one run at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,9 +34,46 @@ def anchored_centres(boxes: DataFrame) -> DataFrame:
                         cx.cast("double").alias("cx"), cy.cast("double").alias("cy"))
 
 
+# Frame numbers per chunk when numbering a run's segments; each chunk is one
+# window partition, so a long run is numbered by many tasks.
+SEGMENT_CHUNK = 4096
+
+
+def gap_segments(frames: DataFrame, chunk: int = SEGMENT_CHUNK) -> DataFrame:
+    """Number the stretches of consecutive frame numbers within each run.
+
+    ``frames`` holds ``(run_id, frame_id)``. A frame starts a segment when
+    the frame number before it is absent. The segment number is the count of
+    starts up to the frame, taken in two levels: per chunk of ``chunk`` frame
+    numbers, then within the chunk, so no task holds a whole run.
+    """
+    f = frames.select("run_id", "frame_id").distinct()
+    prev = f.select("run_id", (F.col("frame_id") + 1).alias("frame_id"), F.lit(1).alias("p"))
+    flagged = (f.join(prev, ["run_id", "frame_id"], "left")
+               .withColumn("start", F.col("p").isNull().cast("int"))
+               .withColumn("chunk", F.floor(F.col("frame_id") / F.lit(chunk))))
+    per_chunk = flagged.groupBy("run_id", "chunk").agg(F.sum("start").alias("n"))
+    before = Window.partitionBy("run_id").orderBy("chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_chunk.select("run_id", "chunk",
+                               F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("run_id", "chunk").orderBy("frame_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (flagged.join(offsets, ["run_id", "chunk"])
+            .select("run_id", "frame_id",
+                    (F.col("offset") + F.sum("start").over(within)).alias("segment")))
+
+
 def track_following(boxes: DataFrame, max_dist: float = FOLLOW_MAX_DIST) -> DataFrame:
-    """Person IDs by greedy matching to the previous frame; freed IDs are reused."""
-    return sorted_scan(following_centres(boxes), ["run_id"], ["frame_id", "det_idx"],
+    """Person IDs by greedy matching to the previous frame; freed IDs are reused.
+
+    A missing frame number clears every track and frees every ID, so the
+    stretches between gaps are independent: each is scanned as its own key,
+    which spreads a long run over many tasks.
+    """
+    centres = following_centres(boxes)
+    keyed = centres.join(gap_segments(centres), ["run_id", "frame_id"])
+    return sorted_scan(keyed, ["run_id", "segment"], ["frame_id", "det_idx"],
                        lambda key: FollowingTracker(key, max_dist), TRACK_SCHEMA)
 
 
