@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.boxes import iou_cxcywh
 from moodlake.functions.paths import split_of, stem
+from moodlake.operators.prefix import running
 
 IOU_THRESHOLD = 0.5
 RECALL_POINTS = 101
 
+# Confidence buckets per unit for running totals along descending confidence.
+CONF_BUCKETS = 1000
+
 
 def truth_boxes(label_lines: DataFrame, splits: list[str] | None = None) -> DataFrame:
     """Parse label lines into truth boxes, one per distinct box and file.
@@ -123,10 +127,11 @@ def pr_curves(predictions: DataFrame, label_lines: DataFrame, split: str = "vali
     per_conf = m.groupBy("cls_id", F.col("conf").alias("threshold")).agg(
         F.sum(F.col("is_tp").cast("long")).alias("tp_at"),
         F.sum((~F.col("is_tp")).cast("long")).alias("fp_at"))
-    run = Window.partitionBy("cls_id").orderBy(F.desc("threshold")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    return (per_conf.join(n_truth, "cls_id")
-            .withColumns({"tp": F.sum("tp_at").over(run), "fp": F.sum("fp_at").over(run)})
+    bucket = F.floor(F.col("threshold") * CONF_BUCKETS)
+    order = [F.desc("threshold")]
+    runs = running(per_conf, ["cls_id"], bucket, True, order, F.col("tp_at"), "tp")
+    runs = running(runs, ["cls_id"], bucket, True, order, F.col("fp_at"), "fp")
+    return (runs.join(n_truth, "cls_id")
             .select("cls_id", "threshold", "tp", "fp",
                     (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
                     (F.col("tp") / F.col("n_truth")).alias("recall")))
@@ -148,21 +153,26 @@ def detector_metrics(predictions: DataFrame, label_lines: DataFrame, split: str
     reaches r. With ranks in confidence order, that is the reverse running
     maximum of precision at the first rank reaching r; each rank covers the
     grid points between the previous rank's recall and its own, so AP is a
-    weighted sum over ranks rather than a join against the grid.
+    weighted sum over ranks rather than a join against the grid. Ranks and
+    running maxima are two-level running totals, so no task sorts a whole
+    class.
     """
     m, n_truth = class_ranks(predictions, label_lines, split, iou_threshold)
-    order = Window.partitionBy("cls_id").orderBy(F.desc("conf"), F.asc("pred_id"))
-    ranked = (m.join(n_truth, "cls_id")
-              .withColumn("k", F.row_number().over(order))
-              .withColumn("tp_k", F.sum(F.col("is_tp").cast("long")).over(
-                  order.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("precision_k", F.col("tp_k") / F.col("k"))
-              .withColumn("recall_k", F.col("tp_k") / F.col("n_truth")))
-    back = Window.partitionBy("cls_id").orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
-    covered = (_grid_count(F.col("recall_k"))
-               - F.coalesce(F.lag(_grid_count(F.col("recall_k"))).over(order), F.lit(0)))
-    ap = (ranked.withColumn("p_interp", F.max("precision_k").over(back))
-          .withColumn("covered", covered)
+    bucket = F.floor(F.col("conf") * CONF_BUCKETS)
+    down = [F.desc("conf"), F.asc("pred_id")]
+    up = [F.asc("conf"), F.desc("pred_id")]
+    tp_at = F.col("is_tp").cast("long")
+    ranked = m.join(n_truth, "cls_id")
+    ranked = running(ranked, ["cls_id"], bucket, True, down, F.lit(1), "k")
+    ranked = running(ranked, ["cls_id"], bucket, True, down, tp_at, "tp_k")
+    ranked = (ranked.withColumn("precision_k", F.col("tp_k") / F.col("k"))
+              .withColumn("recall_k", F.col("tp_k") / F.col("n_truth"))
+              .withColumn("recall_before", (F.col("tp_k") - tp_at) / F.col("n_truth")))
+    ranked = running(ranked, ["cls_id"], bucket, False, up, F.col("precision_k"), "p_interp",
+                     fn="max")
+    before = F.when(F.col("k") == 1, F.lit(0)).otherwise(_grid_count(F.col("recall_before")))
+    covered = _grid_count(F.col("recall_k")) - before
+    ap = (ranked.withColumn("covered", covered)
           .groupBy("cls_id").agg(
               F.count(F.lit(1)).alias("n_pred"),
               F.sum(F.col("is_tp").cast("long")).alias("tp"),

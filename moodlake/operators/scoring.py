@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.vectors import argmax_first, softmax, softmax_at, softmax_max
+from moodlake.operators.prefix import running
 from moodlake.operators.vocabulary import model_names
 
+# Score buckets per unit for running totals along descending scores.
+SCORE_BUCKETS = 1000
+
 
 def _usable(logits: str = "logits"):
     return F.col(logits).isNotNull() & (F.size(logits) > 0)
@@ -37,19 +41,20 @@ def crop_roc_curves(crops: DataFrame, n_classes: int = 8) -> DataFrame:
     """One-vs-rest ROC points per class at every distinct softmax score.
 
     Scores are aggregated per ``(class, score)`` first; cumulative counts come
-    from a descending running sum per class over those distinct scores.
+    from a descending two-level running sum per class over those distinct
+    scores, so no task sorts a whole class.
     """
     rows = (crops.filter(F.col("label").isNotNull() & (F.size("logits") == n_classes))
             .select("label", F.posexplode(softmax("logits")).alias("cls_id", "score")))
     per_score = rows.groupBy("cls_id", "score").agg(
         F.sum((F.col("label") == F.col("cls_id")).cast("long")).alias("pos"),
         F.sum((F.col("label") != F.col("cls_id")).cast("long")).alias("neg"))
-    run = Window.partitionBy("cls_id").orderBy(F.desc("score")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("cls_id")
-    return (per_score
-            .withColumns({"tp": F.sum("pos").over(run), "fp": F.sum("neg").over(run),
-                          "P": F.sum("pos").over(whole), "N": F.sum("neg").over(whole)})
+    bucket = F.floor(F.col("score") * SCORE_BUCKETS)
+    order = [F.desc("score")]
+    runs = running(per_score, ["cls_id"], bucket, True, order, F.col("pos"), "tp")
+    runs = running(runs, ["cls_id"], bucket, True, order, F.col("neg"), "fp")
+    totals = per_score.groupBy("cls_id").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return (runs.join(totals, "cls_id")
             .filter((F.col("P") > 0) & (F.col("N") > 0))
             .select(F.col("cls_id").cast("int").alias("cls_id"), F.col("score").alias("threshold"),
                     (F.col("tp") / F.col("P")).alias("tpr"), (F.col("fp") / F.col("N")).alias("fpr")))
