@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.boxes import iou_cxcywh
 from moodlake.functions.paths import split_of, stem
-from moodlake.operators.prefix import running
+from moodlake.operators.prefix import materialize, running
 
 IOU_THRESHOLD = 0.5
 RECALL_POINTS = 101
@@ -100,7 +100,7 @@ def confusion_matrix(predictions: DataFrame, label_lines: DataFrame,
     """Counts of true against predicted class; unmatched boxes pair with null (background)."""
     preds = prediction_rows(predictions, list(splits))
     truth = truth_boxes(label_lines, list(splits))
-    m = match_predictions(preds, truth, False, iou_threshold)
+    m = materialize(match_predictions(preds, truth, False, iou_threshold))
     pairs = m.select(F.when(F.col("is_tp"), F.col("t_cls")).alias("true_cls"),
                      F.col("cls_id").alias("pred_cls"))
     matched = m.filter("is_tp").select("split", "stem", F.col("truth_line").alias("line_no"))
@@ -115,7 +115,7 @@ def class_ranks(predictions: DataFrame, label_lines: DataFrame, split: str = "va
     """Matched predictions of one split and truth counts per class."""
     preds = prediction_rows(predictions, [split])
     truth = truth_boxes(label_lines, [split])
-    m = match_predictions(preds, truth, True, iou_threshold)
+    m = materialize(match_predictions(preds, truth, True, iou_threshold))
     n_truth = truth.groupBy(F.col("t_cls").alias("cls_id")).agg(F.count(F.lit(1)).alias("n_truth"))
     return m, n_truth
 
@@ -129,8 +129,8 @@ def pr_curves(predictions: DataFrame, label_lines: DataFrame, split: str = "vali
         F.sum((~F.col("is_tp")).cast("long")).alias("fp_at"))
     bucket = F.floor(F.col("threshold") * CONF_BUCKETS)
     order = [F.desc("threshold")]
-    runs = running(per_conf, ["cls_id"], bucket, True, order, F.col("tp_at"), "tp")
-    runs = running(runs, ["cls_id"], bucket, True, order, F.col("fp_at"), "fp")
+    runs = running(per_conf, ["cls_id"], bucket, True, order,
+                   {"tp": F.col("tp_at"), "fp": F.col("fp_at")})
     return (runs.join(n_truth, "cls_id")
             .select("cls_id", "threshold", "tp", "fp",
                     (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
@@ -163,12 +163,12 @@ def detector_metrics(predictions: DataFrame, label_lines: DataFrame, split: str
     up = [F.asc("conf"), F.desc("pred_id")]
     tp_at = F.col("is_tp").cast("long")
     ranked = m.join(n_truth, "cls_id")
-    ranked = running(ranked, ["cls_id"], bucket, True, down, F.lit(1), "k")
-    ranked = running(ranked, ["cls_id"], bucket, True, down, tp_at, "tp_k")
+    ranked = running(ranked, ["cls_id"], bucket, True, down, {"k": F.lit(1), "tp_k": tp_at})
     ranked = (ranked.withColumn("precision_k", F.col("tp_k") / F.col("k"))
               .withColumn("recall_k", F.col("tp_k") / F.col("n_truth"))
               .withColumn("recall_before", (F.col("tp_k") - tp_at) / F.col("n_truth")))
-    ranked = running(ranked, ["cls_id"], bucket, False, up, F.col("precision_k"), "p_interp",
+    ranked = running(materialize(ranked), ["cls_id"], bucket, False, up,
+                     {"p_interp": F.col("precision_k")},
                      fn="max")
     before = F.when(F.col("k") == 1, F.lit(0)).otherwise(_grid_count(F.col("recall_before")))
     covered = _grid_count(F.col("recall_k")) - before

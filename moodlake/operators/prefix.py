@@ -10,35 +10,54 @@ the running total over the whole order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlake.session import checkpoint_root
+
 _AGG = {"sum": F.sum, "max": F.max}
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Each running pass joins its input to its own bucket totals, so stacked
+    passes would repeat the whole upstream plan; a checkpoint between passes
+    keeps the plan linear and survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running(df: DataFrame, group: Sequence[str], bucket: Column, bucket_desc: bool,
-            order: Sequence[Column], value: Column, out: str, fn: str = "sum") -> DataFrame:
-    """Add ``out``: ``fn`` of ``value`` over the rows up to and including each row.
+            order: Sequence[Column], values: Mapping[str, Column], fn: str = "sum") -> DataFrame:
+    """Add one column per ``values`` entry: ``fn`` of it over the rows up to each row.
 
     Rows are ordered by ``order`` within ``group``; ``bucket`` must be a
     coarsening of that order (descending when ``bucket_desc``), for example
-    ``floor(score * 1000)`` for scores in descending order.
+    ``floor(score * 1000)`` for scores in descending order. All columns share
+    one pass: one aggregate per bucket and one window per bucket.
     """
     agg = _AGG[fn]
-    rows = df.withColumns({"_bucket": bucket, "_value": value})
-    per_bucket = rows.groupBy(*group, "_bucket").agg(agg("_value").alias("_bt"))
+    names = list(values)
+    tmp = {f"_v{i}": c for i, c in enumerate(values.values())}
+    rows = df.withColumns({"_bucket": bucket, **tmp})
+    per_bucket = rows.groupBy(*group, "_bucket").agg(
+        *[agg(t).alias(f"_bt{i}") for i, t in enumerate(tmp)])
     by_bucket = F.desc("_bucket") if bucket_desc else F.asc("_bucket")
     earlier = Window.partitionBy(*group).orderBy(by_bucket).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*group, "_bucket", agg("_bt").over(earlier).alias("_before"))
+    offsets = per_bucket.select(*group, "_bucket", *[
+        agg(f"_bt{i}").over(earlier).alias(f"_before{i}") for i in range(len(tmp))])
     within = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0)
-    here = agg("_value").over(within)
-    if fn == "sum":
-        total = F.coalesce(F.col("_before"), F.lit(0)) + here
-    else:
-        total = F.greatest(F.col("_before"), here)
-    return (rows.join(offsets, [*group, "_bucket"]).withColumn(out, total)
-            .drop("_bucket", "_value", "_before"))
+    totals = {}
+    for i, (name, t) in enumerate(zip(names, tmp)):
+        here = agg(t).over(within)
+        before = F.col(f"_before{i}")
+        totals[name] = (F.coalesce(before, F.lit(0)) + here if fn == "sum"
+                        else F.greatest(before, here))
+    joined = rows.join(offsets, [*group, "_bucket"]).withColumns(totals)
+    return joined.drop("_bucket", *tmp, *[f"_before{i}" for i in range(len(tmp))])

@@ -51,8 +51,8 @@ def crop_roc_curves(crops: DataFrame, n_classes: int = 8) -> DataFrame:
         F.sum((F.col("label") != F.col("cls_id")).cast("long")).alias("neg"))
     bucket = F.floor(F.col("score") * SCORE_BUCKETS)
     order = [F.desc("score")]
-    runs = running(per_score, ["cls_id"], bucket, True, order, F.col("pos"), "tp")
-    runs = running(runs, ["cls_id"], bucket, True, order, F.col("neg"), "fp")
+    runs = running(per_score, ["cls_id"], bucket, True, order,
+                   {"tp": F.col("pos"), "fp": F.col("neg")})
     totals = per_score.groupBy("cls_id").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (runs.join(totals, "cls_id")
             .filter((F.col("P") > 0) & (F.col("N") > 0))

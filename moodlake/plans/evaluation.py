@@ -34,8 +34,9 @@ def detector_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
     base = out_dir or run_folder(spark, "validation")
     metrics = evaluation.detector_metrics(*_inputs(spark, tables_dir), split="valid")
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{base}/summary")
-    metrics.coalesce(1).write.mode("overwrite").json(f"{base}/summary_json")
-    return spark.read.parquet(f"{base}/summary")
+    summary = spark.read.parquet(f"{base}/summary")
+    summary.coalesce(1).write.mode("overwrite").json(f"{base}/summary_json")
+    return summary
 
 
 COCO_SCHEMA = T.StructType([
