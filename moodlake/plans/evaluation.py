@@ -33,9 +33,9 @@ def detector_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Per-class precision, recall and AP50 on the valid split, written as a summary table."""
     base = out_dir or run_folder(spark, "validation")
     metrics = evaluation.detector_metrics(*_inputs(spark, tables_dir), split="valid")
-    metrics.coalesce(1).write.mode("overwrite").parquet(f"{base}/summary")
+    metrics.coalesce(1).write.mode("errorifexists").parquet(f"{base}/summary")
     summary = spark.read.parquet(f"{base}/summary")
-    summary.coalesce(1).write.mode("overwrite").json(f"{base}/summary_json")
+    summary.coalesce(1).write.mode("errorifexists").json(f"{base}/summary_json")
     return summary
 
 
@@ -51,7 +51,7 @@ def export_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write predictions as COCO-style JSON lines and read the records back."""
     base = out_dir or run_folder(spark, "coco")
     records = evaluation.coco_records(read_table(spark, tables_dir, "predictions"))
-    records.write.mode("overwrite").json(f"{base}/predictions")
+    records.write.mode("errorifexists").json(f"{base}/predictions")
     return spark.read.schema(COCO_SCHEMA).json(f"{base}/predictions")
 
 

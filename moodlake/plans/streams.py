@@ -85,7 +85,7 @@ def medallion_streaming(spark: SparkSession, tables_dir: str,
     pipeline.run_to_end(pipeline.silver_stream(bronze), f"{base}/silver", f"{ck}/silver",
                         pipeline.SILVER_PARTITIONS)
     gold = medallion.windowed_gold(replay.counted_windows(landed_silver(spark, tables_dir)))
-    gold.write.mode("overwrite").partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
+    gold.write.mode("errorifexists").partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
     cols = ["source_id", "cls_name", "model", "detections", "avg_conf", "win_start", "win_end",
             "processed_ts"]
     out = spark.read.parquet(f"{base}/gold")
@@ -120,7 +120,7 @@ def _table_with_end(spark: SparkSession, tables_dir: str, name: str, base: str)
     """A table read as a stream, followed by an end-of-input marker."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    end_marker(spark, schema).write.mode("overwrite").parquet(f"{base}/end_{name}")
+    end_marker(spark, schema).write.mode("errorifexists").parquet(f"{base}/end_{name}")
     return (pipeline.table_stream(spark, path, schema)
             .unionByName(pipeline.table_stream(spark, f"{base}/end_{name}", schema)))
 

@@ -43,7 +43,7 @@ def test_group_mood_stream_equals_batch(spark, odd):
 
 
 def test_batch_files_hold_at_most_100_rows(spark, sf001):
-    out = tempfile.mkdtemp(prefix="batches-")
+    out = f"{tempfile.mkdtemp(prefix='batches-')}/landing"
     write_event_batches(read_table(spark, sf001, "detections"), out)
     files = glob.glob(os.path.join(out, "model=*", "*.json"))
     assert files
