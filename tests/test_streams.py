@@ -82,3 +82,32 @@ def test_stateful_stream_restart_resumes(spark, odd):
     assert got.count() > first
     same_rows(got.select("run_id", "frame_id", "det_idx", "person_id"),
               tracking.track_following(boxes))
+
+
+def test_live_gold_stream_equals_replay(spark, odd):
+    """Silver fed to the live Gold query one landing time per micro-batch gives the replay's Gold."""
+    from moodlake.operators import medallion
+    from moodlake.plans.medallion import landed_silver
+    from moodlake.streaming import replay
+
+    silver = landed_silver(spark, odd)
+    landings = [r[0] for r in silver.select("landed_ts").distinct()
+                .orderBy("landed_ts").limit(40).collect()]
+    prefix = silver.filter(F.col("landed_ts") <= F.lit(landings[-1]))
+    base = tempfile.mkdtemp(prefix="live-gold-")
+    os.makedirs(f"{base}/in")
+    cols = [f.name for f in pipeline.SILVER_SCHEMA.fields if f.name != "ingestion_ts"]
+    schema = prefix.select(*cols).schema
+    query = pipeline.start_sink(
+        pipeline.gold_stream(pipeline.table_stream(spark, f"{base}/in", schema, max_files=1)),
+        f"{base}/gold", f"{base}/ck")
+    for ts in landings:
+        (prefix.filter(F.col("landed_ts") == F.lit(ts)).select(*cols).coalesce(1)
+         .write.mode("append").parquet(f"{base}/in"))
+        query.processAllAvailable()
+    query.stop()
+    keys = ["source_id", "cls_name", "model", "detections", "avg_conf", "win_start", "win_end"]
+    live = spark.read.parquet(f"{base}/gold").select(*keys)
+    replayed = medallion.windowed_gold(replay.counted_windows(prefix)).select(*keys)
+    assert replayed.count() > 0
+    same_rows(live, replayed)
