@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlake.operators.prefix import running
 from moodlake.schemas import VOTE_FRAMES
 
 PERSON = ["run_id", "person_id"]
@@ -38,21 +39,74 @@ def observations(detections: DataFrame) -> DataFrame:
                     F.col("o.ts_ms").alias("ts_ms"), F.col("o.cls_name").alias("cls_name")))
 
 
+# Observations per chunk when a person's rows are split for windows, and the
+# time bucket (ms) used to number them. Each chunk also receives the last
+# rows of the chunk before it, enough for the window to look back, so a
+# person with a very long history is voted on by many tasks.
+CHUNK_ROWS = 4096
+RANK_BUCKET_MS = 60_000
+
+
 def person_window() -> Window:
     return Window.partitionBy(*PERSON).orderBy(*ORDER)
 
 
+def with_rank(obs: DataFrame) -> DataFrame:
+    """Add ``k``, the 1-based position of each observation in its person's order."""
+    bucket = F.floor(F.col("ts_ms") / F.lit(RANK_BUCKET_MS))
+    return running(obs, PERSON, bucket, False, [F.col(c) for c in ORDER], {"k": F.lit(1)})
+
+
+def chunked(ranked: DataFrame, lookback: int, chunk: int | None = None) -> DataFrame:
+    """Tag rows with their chunk of positions and copy each chunk's last rows into the next.
+
+    Copies carry ``halo = true`` and only serve as look-back context.
+    """
+    chunk = max(chunk or CHUNK_ROWS, lookback)
+    c = F.floor((F.col("k") - 1) / F.lit(chunk))
+    own = ranked.withColumns({"chunk": c, "halo": F.lit(False)})
+    if lookback <= 0:
+        return own
+    tail = (ranked.filter(F.pmod(F.col("k") - 1, F.lit(chunk)) >= F.lit(chunk - lookback))
+            .withColumns({"chunk": c + 1, "halo": F.lit(True)}))
+    return own.unionByName(tail)
+
+
+def chunk_window() -> Window:
+    return Window.partitionBy(*PERSON, "chunk").orderBy(*ORDER)
+
+
+def voted_chunks(obs: DataFrame, frames: int = VOTE_FRAMES, full: bool = True,
+                 out: str = "smoothed", extra: int = 0) -> DataFrame:
+    """Chunked rows, look-back copies included, with the vote in ``out``.
+
+    With ``extra`` more look-back rows, the last ``extra`` copies before a
+    chunk also carry a correct vote, so a ``lag`` of the vote over
+    ``chunk_window()`` is right for every row of the chunk itself.
+    """
+    rows = chunked(with_rank(obs), frames - 1 + extra)
+    vote = F.mode("cls_name", True).over(chunk_window().rowsBetween(-(frames - 1), 0))
+    if full:
+        vote = F.when(F.col("k") >= frames, vote)
+    return rows.withColumn(out, vote)
+
+
 def with_vote(obs: DataFrame, frames: int = VOTE_FRAMES, full: bool = True,
               out: str = "smoothed") -> DataFrame:
     """Add the majority label over this and up to ``frames - 1`` earlier observations.
 
     ``full`` leaves the first ``frames - 1`` observations of a person null.
+    The result keeps ``k``, the observation's position.
     """
-    w = person_window()
-    vote = F.mode("cls_name", True).over(w.rowsBetween(-(frames - 1), 0))
-    if full:
-        vote = F.when(F.row_number().over(w) >= frames, vote)
-    return obs.withColumn(out, vote)
+    return voted_chunks(obs, frames, full, out).filter(~F.col("halo")).drop("chunk", "halo")
+
+
+def voted_with_previous(obs: DataFrame, frames: int, full: bool, out: str,
+                        prev: str) -> DataFrame:
+    """The vote and the previous observation's vote, from one chunked window pass."""
+    rows = voted_chunks(obs, frames, full, out, extra=1)
+    return (rows.withColumn(prev, F.lag(out).over(chunk_window()))
+            .filter(~F.col("halo")).drop("chunk", "halo"))
 
 
 def smooth_labels(detections: DataFrame, full: bool = True, frames: int = VOTE_FRAMES) -> DataFrame:
@@ -65,9 +119,8 @@ def label_changes(detections: DataFrame, frames: int = VOTE_FRAMES) -> DataFrame
 
     Uses the partial vote, which exists from the first observation.
     """
-    voted = with_vote(observations(detections), frames, full=False, out="label")
-    prev = F.lag("label").over(person_window())
-    return (voted.withColumn("prev_label", prev)
+    voted = voted_with_previous(observations(detections), frames, False, "label", "prev_label")
+    return (voted
             .filter(F.col("prev_label").isNull() | (F.col("prev_label") != F.col("label")))
             .select("run_id", "person_id", "frame_id", "det_idx", "ts_ms", "prev_label", "label"))
 
@@ -76,16 +129,16 @@ def label_hold_time(detections: DataFrame, frames: int = VOTE_FRAMES) -> DataFra
     """How long the full-vote label has held at each observation from the fifth on.
 
     ``hold_start_ms`` is the time of the first observation of the current
-    unbroken run of equal smoothed labels: the last change point, carried
-    forward with ``last(..., ignorenulls)``.
+    unbroken run of equal smoothed labels. Times only grow along a person's
+    order, so that is the running maximum of the change times, taken in two
+    levels like the positions.
     """
-    w = person_window()
-    voted = with_vote(observations(detections), frames, full=True).filter(
-        F.col("smoothed").isNotNull())
-    changed = F.lag("smoothed").over(w).isNull() | (F.lag("smoothed").over(w) != F.col("smoothed"))
-    start = F.last(F.when(F.col("chg"), F.col("ts_ms")), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))
-    return (voted.withColumn("chg", changed)
-            .withColumn("hold_start_ms", start)
-            .select("run_id", "person_id", "frame_id", "det_idx", "ts_ms", "smoothed",
-                    "hold_start_ms", (F.col("ts_ms") - F.col("hold_start_ms")).alias("held_ms")))
+    flagged = (voted_with_previous(observations(detections), frames, True, "smoothed", "prev")
+               .filter(F.col("smoothed").isNotNull()))
+    changed = F.col("prev").isNull() | (F.col("prev") != F.col("smoothed"))
+    bucket = F.floor(F.col("ts_ms") / F.lit(RANK_BUCKET_MS))
+    held = running(flagged, PERSON, bucket, False, [F.col(c) for c in ORDER],
+                   {"hold_start_ms": F.when(changed, F.col("ts_ms"))}, fn="max")
+    return held.select("run_id", "person_id", "frame_id", "det_idx", "ts_ms", "smoothed",
+                       "hold_start_ms",
+                       (F.col("ts_ms") - F.col("hold_start_ms")).alias("held_ms"))

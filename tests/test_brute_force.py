@@ -135,3 +135,18 @@ def test_approx_median_within_rank_error(spark, sf01):
         assert rank_lo - slack <= target <= rank_hi + slack
         checked += 1
     assert checked > 0
+
+
+def test_smoothing_is_exact_across_small_chunks(spark, odd, monkeypatch):
+    """Tiny chunks and rank buckets put chunk and bucket edges everywhere."""
+    from moodlake.operators import smoothing
+    from moodlake.plans import people
+    from oracle import assert_matches
+
+    monkeypatch.setattr(smoothing, "CHUNK_ROWS", 5)
+    monkeypatch.setattr(smoothing, "RANK_BUCKET_MS", 700)
+    for job, sql in [(people.smooth_labels_full, people.SMOOTH_LABELS_FULL_SQL),
+                     (people.smooth_labels_partial, people.SMOOTH_LABELS_PARTIAL_SQL),
+                     (people.label_changes, people.LABEL_CHANGES_SQL),
+                     (people.label_hold_time, people.LABEL_HOLD_TIME_SQL)]:
+        assert_matches(job(spark, odd), sql, odd)
