@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are rendered in UTC, adaptive query
 # execution re-plans joins and shuffle sizes at run time, Arrow carries pandas
-# batches.
+# batches, and streaming state (per run, person and window) lives in RocksDB
+# off the JVM heap, checkpointed as change logs.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
