@@ -79,7 +79,17 @@ def test_detector_and_classifier_flow(spark, sf001):
 
 
 def test_two_phase_training_beats_majority(spark, sf01):
-    report = {r.phase: r for r in models.train_two_phase(spark, sf01).collect()}
+    import os
+    import tempfile
+
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+
+    base = tempfile.mkdtemp(prefix="two-phase-")
+    report = {r.phase: r for r in models.train_two_phase(spark, sf01, out_dir=base).collect()}
+    first = MultilayerPerceptronClassificationModel.load(f"{base}/models/phase1")
+    second = MultilayerPerceptronClassificationModel.load(f"{base}/models/phase2")
+    assert os.path.isdir(f"{base}/models/phase2")
+    assert len(first.weights) == len(second.weights)
     test = read_table(spark, sf01, "crops").filter(F.col("split") == "test")
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     for phase in (1, 2):
