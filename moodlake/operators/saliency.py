@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlake.operators.prefix import materialize
+
 # Added to denominators, as in the rollout's definition.
 EPS = 1e-8
 
@@ -34,11 +36,15 @@ def attention_items(cells: DataFrame) -> DataFrame:
 
 
 def head_average(cells: DataFrame) -> DataFrame:
-    """Per item, layer and cell: the weight summed over heads over the layer's head count."""
-    heads = cells.groupBy("item_id", "layer").agg(F.countDistinct("head").alias("n_heads"))
-    summed = cells.groupBy("item_id", "layer", "i", "j").agg(F.sum("weight").alias("w"))
-    rows = (summed.join(heads, ["item_id", "layer"])
-            .withColumn("a", F.col("w") / F.col("n_heads")))
+    """Per item, layer and cell: the weight summed over heads over the layer's head count.
+
+    One pass over the cells: the head count of each item-layer is a window
+    over that item-layer's cells, then one aggregate per cell.
+    """
+    per_layer = Window.partitionBy("item_id", "layer")
+    counted = cells.withColumn("n_heads", F.size(F.collect_set("head").over(per_layer)))
+    rows = (counted.groupBy("item_id", "layer", "i", "j")
+            .agg((F.sum("weight") / F.first("n_heads")).alias("a")))
     row_sum = Window.partitionBy("item_id", "layer", "i")
     return rows.select("item_id", "layer", "i", "j",
                        (F.col("a") / (F.sum("a").over(row_sum) + F.lit(EPS))).alias("a"))
@@ -50,15 +56,17 @@ def attention_rollout(cells: DataFrame, n_layers: int | None = None) -> DataFram
     ``n_layers`` is the largest number of layers an item has; it is read
     from the data when not given.
     """
-    items = attention_items(cells)
+    items = materialize(attention_items(cells))
+    return rollout(cells, items, n_layers)
+
+
+def rollout(cells: DataFrame, items: DataFrame, n_layers: int | None = None) -> DataFrame:
+    """Attention rollout for the given ``items`` (``item_id, t, s``)."""
     usable = cells.join(items.select("item_id"), "item_id", "left_semi")
-    a = head_average(usable)
     order = Window.partitionBy("item_id").orderBy("layer")
-    layers = (a.select("item_id", "layer").distinct()
-              .withColumn("step", F.row_number().over(order)))
-    a = a.join(layers, ["item_id", "layer"])
+    a = materialize(head_average(usable).withColumn("step", F.dense_rank().over(order)))
     if n_layers is None:
-        n_layers = layers.agg(F.max("step")).first()[0] or 0
+        n_layers = a.agg(F.max("step")).first()[0] or 0
     v = a.filter((F.col("step") == 1) & (F.col("i") == 0)).select(
         "item_id", F.col("j").alias("k"), F.col("a").alias("v"))
     for step in range(2, n_layers + 1):
@@ -83,9 +91,13 @@ def gradient_saliency(grads: DataFrame) -> DataFrame:
 
 
 def saliency_maps(cells: DataFrame, grads: DataFrame, n_layers: int | None = None) -> DataFrame:
-    """Attention rollout where it maps to patches, else gradient saliency; ``method`` says which."""
-    att = attention_rollout(cells, n_layers).withColumn("method", F.lit("attention"))
-    mapped = attention_items(cells).select("item_id")
-    fallback = (gradient_saliency(grads.join(mapped, "item_id", "left_anti"))
+    """Attention rollout where it maps to patches, else gradient saliency; ``method`` says which.
+
+    The mapped items and the averaged matrices are each checkpointed once,
+    so the attention cells are read twice however many layers there are.
+    """
+    items = materialize(attention_items(cells))
+    att = rollout(cells, items, n_layers).withColumn("method", F.lit("attention"))
+    fallback = (gradient_saliency(grads.join(items.select("item_id"), "item_id", "left_anti"))
                 .withColumn("method", F.lit("gradient")))
     return att.unionByName(fallback)
