@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.operators.joins import broadcast_if_small
+from moodlake.operators.prefix import materialize
 from moodlake.schemas import DEFAULT_MOOD
 
 # Frame numbers per chunk for windows along a run. A run is split into chunks
@@ -57,9 +58,11 @@ def mood_timeline(frames: DataFrame, detections: DataFrame, cues: DataFrame,
     moods = group_mood(frames, detections, default)
     default_ord = cues.filter(F.col("cls_name") == default).select(F.max("ordinal")).scalar()
     lookup = broadcast_if_small(cues.select(F.col("cls_name").alias("group_mood"), "ordinal"))
-    ords = (moods.join(lookup, "group_mood", "left")
-            .select("run_id", "frame_id",
-                    F.coalesce(F.col("ordinal"), default_ord).alias("ordinal")))
+    # One small row per frame, checkpointed so the look-back copies do not
+    # aggregate the detections a second time.
+    ords = materialize(moods.join(lookup, "group_mood", "left")
+                       .select("run_id", "frame_id",
+                               F.coalesce(F.col("ordinal"), default_ord).alias("ordinal")))
     w = (Window.partitionBy("run_id", "chunk").orderBy("frame_id")
          .rangeBetween(-(length - 1), 0))
     return (with_halo(ords, length - 1)
