@@ -15,20 +15,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.session import checkpoint_root
+from moodlake.session import run_folder
 
 _AGG = {"sum": F.sum, "max": F.max}
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
-    Each running pass joins its input to its own bucket totals, so stacked
-    passes would repeat the whole upstream plan; a checkpoint between passes
-    keeps the plan linear and survives lost executors.
+    Used where a plan would otherwise repeat a large upstream part (stacked
+    running passes, look-back copies). The table is computed once, read
+    back column by column, and survives lost executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, f"stages/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def running(df: DataFrame, group: Sequence[str], bucket: Column, bucket_desc: bool,
