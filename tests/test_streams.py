@@ -86,7 +86,7 @@ def test_stateful_stream_restart_resumes(spark, odd):
 
 def test_live_gold_stream_equals_replay(spark, odd):
     """Silver fed to the live Gold query one landing time per micro-batch gives the replay's Gold."""
-    from moodlake.operators import medallion
+    from moodlake.operators import kpis, medallion
     from moodlake.plans.medallion import landed_silver
     from moodlake.streaming import replay
 
@@ -97,17 +97,39 @@ def test_live_gold_stream_equals_replay(spark, odd):
     base = tempfile.mkdtemp(prefix="live-gold-")
     os.makedirs(f"{base}/in")
     cols = [f.name for f in pipeline.SILVER_SCHEMA.fields if f.name != "ingestion_ts"]
+    cols = cols + ["landed_ts"]
     schema = prefix.select(*cols).schema
-    query = pipeline.start_sink(
-        pipeline.gold_stream(pipeline.table_stream(spark, f"{base}/in", schema, max_files=1)),
-        f"{base}/gold", f"{base}/ck")
+
+    def source():
+        return pipeline.table_stream(spark, f"{base}/in", schema, max_files=1)
+
+    queries = [
+        pipeline.start_sink(pipeline.gold_stream(source()), f"{base}/gold", f"{base}/ck_gold"),
+        pipeline.start_sink(pipeline.median_stream(source()), f"{base}/median",
+                            f"{base}/ck_median"),
+        pipeline.start_sink(pipeline.latency_stream(source()), f"{base}/latency",
+                            f"{base}/ck_latency"),
+        pipeline.start_top_k_stream(source(), f"{base}/top_k", f"{base}/ck_top_k"),
+    ]
     for ts in landings:
         (prefix.filter(F.col("landed_ts") == F.lit(ts)).select(*cols).coalesce(1)
          .write.mode("append").parquet(f"{base}/in"))
-        query.processAllAvailable()
-    query.stop()
+        for q in queries:
+            q.processAllAvailable()
+    for q in queries:
+        q.stop()
     keys = ["source_id", "cls_name", "model", "detections", "avg_conf", "win_start", "win_end"]
     live = spark.read.parquet(f"{base}/gold").select(*keys)
-    replayed = medallion.windowed_gold(replay.counted_windows(prefix)).select(*keys)
+    counted = replay.counted_windows(prefix)
+    replayed = medallion.windowed_gold(counted).select(*keys)
     assert replayed.count() > 0
     same_rows(live, replayed)
+    same_rows(spark.read.parquet(f"{base}/median").select(
+        "source_id", "cls_name", "model", "win_start", "win_end", "median_conf"),
+        kpis.windowed_median(counted))
+    same_rows(spark.read.parquet(f"{base}/latency").select(
+        "source_id", "model", "win_start", "win_end", "events", "events_per_s", "avg_lag_ms",
+        "max_lag_ms"), kpis.windowed_latency(counted))
+    same_rows(spark.read.parquet(f"{base}/top_k").select(
+        "source_id", "win_start", "win_end", "cls_name", "n", "rank"),
+        kpis.rank_window_counts(kpis.windowed_label_counts(counted), 3))
