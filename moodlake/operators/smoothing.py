@@ -125,20 +125,32 @@ def label_changes(detections: DataFrame, frames: int = VOTE_FRAMES) -> DataFrame
             .select("run_id", "person_id", "frame_id", "det_idx", "ts_ms", "prev_label", "label"))
 
 
-def label_hold_time(detections: DataFrame, frames: int = VOTE_FRAMES) -> DataFrame:
-    """How long the full-vote label has held at each observation from the fifth on.
+def held_votes(obs: DataFrame, frames: int = VOTE_FRAMES) -> DataFrame:
+    """Full votes from the fifth observation on, with the stretch each belongs to.
 
-    ``hold_start_ms`` is the time of the first observation of the current
-    unbroken run of equal smoothed labels. Times only grow along a person's
-    order, so that is the running maximum of the change times, taken in two
+    A row is ``changed`` when its vote differs from the previous row's (the
+    fifth row always is). ``hold_start_ms`` and ``stretch`` are the time and
+    position of the last changed row up to this one. Times and positions only
+    grow along a person's order, so both are running maxima, taken in two
     levels like the positions.
     """
-    flagged = (voted_with_previous(observations(detections), frames, True, "smoothed", "prev")
+    flagged = (voted_with_previous(obs, frames, True, "smoothed", "prev")
                .filter(F.col("smoothed").isNotNull()))
     changed = F.col("prev").isNull() | (F.col("prev") != F.col("smoothed"))
     bucket = F.floor(F.col("ts_ms") / F.lit(RANK_BUCKET_MS))
-    held = running(flagged, PERSON, bucket, False, [F.col(c) for c in ORDER],
-                   {"hold_start_ms": F.when(changed, F.col("ts_ms"))}, fn="max")
+    return running(flagged.withColumn("changed", changed), PERSON, bucket, False,
+                   [F.col(c) for c in ORDER],
+                   {"hold_start_ms": F.when(F.col("changed"), F.col("ts_ms")),
+                    "stretch": F.when(F.col("changed"), F.col("k"))}, fn="max")
+
+
+def label_hold_time(detections: DataFrame, frames: int = VOTE_FRAMES) -> DataFrame:
+    """How long the full-vote label has held at each observation from the fifth on.
+
+    ``hold_start_ms`` is the time of the first observation of the current
+    unbroken run of equal smoothed labels.
+    """
+    held = held_votes(observations(detections), frames)
     return held.select("run_id", "person_id", "frame_id", "det_idx", "ts_ms", "smoothed",
                        "hold_start_ms",
                        (F.col("ts_ms") - F.col("hold_start_ms")).alias("held_ms"))

@@ -150,3 +150,37 @@ def test_smoothing_is_exact_across_small_chunks(spark, odd, monkeypatch):
                      (people.label_changes, people.LABEL_CHANGES_SQL),
                      (people.label_hold_time, people.LABEL_HOLD_TIME_SQL)]:
         assert_matches(job(spark, odd), sql, odd)
+
+
+def plain_announcements(tables: str) -> Counter:
+    det = pd.read_parquet(f"{tables}/detections.parquet")
+    det = det.dropna(subset=["frame_id", "ts_ms", "person_id", "cls_name"])
+    det = (det.sort_values(["landed_ts", "ts_ms", "cls_name", "person_id"])
+           .drop_duplicates(["run_id", "frame_id", "det_idx"]))
+    out = Counter()
+    for (run_id, pid), rows in det.groupby(["run_id", "person_id"]):
+        recent, stable = [], None
+        for r in rows.sort_values(["ts_ms", "frame_id", "det_idx"]).itertuples():
+            recent = (recent + [r.cls_name])[-5:]
+            counts = Counter(recent)
+            s = min(counts, key=lambda k: (-counts[k], k))
+            if s != stable:
+                stable = s
+                out[(run_id, pid, r.frame_id, r.det_idx, int(r.ts_ms), s,
+                     f"Person {int(pid)} is {s}")] += 1
+    return out
+
+
+def test_alerts_are_exact_across_small_chunks(spark, odd, monkeypatch):
+    """Tiny chunks and rank buckets split every person's votes and stretches over many keys."""
+    from moodlake.operators import smoothing
+    from moodlake.operators.alerts import announced_changes
+
+    monkeypatch.setattr(smoothing, "CHUNK_ROWS", 5)
+    monkeypatch.setattr(smoothing, "RANK_BUCKET_MS", 700)
+    det = read_table(spark, odd, "detections")
+    got = Counter((r.run_id, r.person_id, r.frame_id, r.det_idx, r.ts_ms, r.label, r.kind)
+                  for r in person_alerts(det).collect())
+    assert got == plain_alerts(odd)
+    said = Counter(tuple(r) for r in announced_changes(det).collect())
+    assert said == plain_announcements(odd)
