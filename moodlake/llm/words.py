@@ -113,3 +113,17 @@ def pieces(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         hashes = _runs((_FOLDED if fold_case else _BYTES)[part], start, end)
         yield Words(range(row, stop), part, start, end, hashes, np.searchsorted(start, edges))
         row = stop
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+           size: int = 2 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``column``, one row at least."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bounds, _ = text_buffers(batch[column])
+        row = 0
+        while row < batch.num_rows:
+            stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1)
+            yield batch.slice(row, stop - row)
+            row = stop
