@@ -115,6 +115,10 @@ def read_page(source: str) -> Page:
                     pop()
                 pop()
             continue
+        if name == "body" and any(tag == "head" for tag, _, _ in stack):
+            while stack.pop()[0] != "head":
+                pass
+            hidden = 0
         labels = " ".join("".join(filter(None, m)) for m in CLASS.findall(token[4]))
         inside = any(tag in ("article", "main") for tag, _, _ in stack)
         hides = name in ASIDE and not (name == "header" and inside) or (
