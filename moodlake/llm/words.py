@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at once; a longer text is a piece of its own.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WHITE = np.zeros(256, bool)
@@ -116,7 +116,7 @@ def pieces(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           size: int = 2 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+           size: int = 4 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``, one row at least."""
     for batch in batches:
         if not batch.num_rows:
