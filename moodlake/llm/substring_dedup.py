@@ -55,10 +55,8 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return windows, at, anchor, by_word
 
 
-def _repeated_anchors(docs: DataFrame) -> DataFrame:
+def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, places): word positions of anchors that occur more than once."""
-    buckets = postings.bucket_count(docs)
-
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
@@ -81,8 +79,11 @@ def _repeated_anchors(docs: DataFrame) -> DataFrame:
     return postings.repeated(packed, buckets, gather, "doc_id bigint, places array<int>")
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows whose anchor is repeated, each with its place and its neighbour words."""
+def _edges(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The windows whose anchor is repeated, packed by window.
+
+    Each comes with its document, its place, and half a hash of the word on either side.
+    """
     for batch in batches:
         ids, marked = batch["doc_id"].to_numpy(), batch["places"]
         for words in pieces(batch["text"]):
@@ -98,30 +99,45 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = np.where(at > words.first[owner], around[at - 1], np.uint64(0))
             after = np.where(at + WINDOW_WORDS < words.first[owner + 1],
                              around[np.minimum(at + WINDOW_WORDS, len(words.hashes))], np.uint64(0))
-            yield pa.RecordBatch.from_pydict({
-                "edge": windows.view(np.int64), "doc_id": ids[words.rows.start:words.rows.stop][owner],
-                "place": (at - words.first[owner]).astype(np.int32),
-                "before": before.astype(np.uint32).view(np.int32),
-                "after": after.astype(np.uint32).view(np.int32)})
+            source = np.stack([ids[words.rows.start:words.rows.stop][owner],
+                               (before << np.uint64(32) | after).view(np.int64)], axis=1)
+            yield from postings.pack((windows % np.uint64(buckets)).astype(np.int32), postings.ASK, source, windows,
+                                     at - words.first[owner])
+
+
+def _sources(table: pa.Table) -> pa.Table:
+    """Windows that occur more than once, with their first source and whether neighbours always agree."""
+    packed, edge, place = postings.unpack(table, postings.ASK)
+    doc, around = packed.reshape(-1, 2).T
+    order = np.lexsort((place, doc, edge))
+    edge, doc, place, around = edge[order], doc[order], place[order], around[order].view(np.uint64)
+    first = np.flatnonzero(np.r_[True, edge[1:] != edge[:-1]])
+    times = np.diff(np.r_[first, len(edge)])
+    repeated = np.repeat(times > 1, times)
+
+    def agree(word: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum.reduceat(word, first) == np.maximum.reduceat(word, first), times)[repeated]
+
+    return pa.table({"doc_id": doc[repeated], "place": place[repeated],
+                     "source_doc": np.repeat(doc[first], times)[repeated],
+                     "source_place": np.repeat(place[first], times)[repeated],
+                     "one_before": agree(around >> np.uint64(32)),
+                     "one_after": agree(around & np.uint64(0xFFFFFFFF))})
 
 
 def _removed_spans(edges: DataFrame) -> DataFrame:
     """(doc_id, spans): windows to remove from each document, as first place and number of windows."""
-    here = F.struct("doc_id", "place")
-    same = Window.partitionBy("edge")
-    seen = edges.select(
-        "doc_id", "place", F.min(here).over(same).alias("source"), F.count("*").over(same).alias("times"),
-        (F.min("before").over(same) == F.max("before").over(same)).alias("one_before"),
-        (F.min("after").over(same) == F.max("after").over(same)).alias("one_after")).where("times > 1")
+    seen = edges.groupBy("bucket").applyInArrow(
+        _sources, "doc_id bigint, place int, source_doc bigint, source_place int, one_before boolean, one_after boolean")
+    is_source = (F.col("source_doc") == F.col("doc_id")) & (F.col("source_place") == F.col("place"))
     along = Window.partitionBy("doc_id").orderBy("place")
     follows = (F.lag("place").over(along) == F.col("place") - 1) & F.lag("one_after").over(along) & F.col("one_before")
-    paths = (seen.where(F.col("source") == here)
+    paths = (seen.where(is_source).select("doc_id", "place", "one_before", "one_after")
              .withColumn("head", ~F.coalesce(follows, F.lit(False)))
              .withColumn("path", F.max(F.when(F.col("head"), F.col("place"))).over(along))
              .groupBy(F.col("doc_id").alias("source_doc"), F.col("path").alias("source_place"))
              .agg(F.count("*").cast("int").alias("windows")))
-    later = seen.where(F.col("source") != here).select(
-        "doc_id", "place", F.col("source.doc_id").alias("source_doc"), F.col("source.place").alias("source_place"))
+    later = seen.where(~is_source).select("doc_id", "place", "source_doc", "source_place")
     return (later.join(paths, ["source_doc", "source_place"]).groupBy("doc_id")
             .agg(F.collect_list(F.struct("place", "windows")).alias("spans")))
 
@@ -162,7 +178,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     again = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
     if not again.isEmpty():
         docs = docs.groupBy("doc_id").agg(F.max("text").alias("text"))
-    marks = materialize(_repeated_anchors(docs), "anchors")
+    buckets = postings.bucket_count(docs)
+    marks = materialize(_repeated_anchors(docs, buckets), "anchors")
     digest = docs.where("text is not null").select(
         "doc_id", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
     copies = materialize(digest.groupBy("one", "two").agg(
@@ -171,7 +188,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         "doc_id", F.lit(True).alias("is_copy")), "copies")
     lone = marks.join(copies, "doc_id", "left_anti")
     edges = docs.join(lone.hint("shuffle_hash"), "doc_id").mapInArrow(
-        _edges, "edge bigint, doc_id bigint, place int, before int, after int")
+        lambda batches: _edges(batches, buckets), postings.SCHEMA)
     spans = _removed_spans(edges).join(copies, "doc_id", "full")
     return docs.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         _keep, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
