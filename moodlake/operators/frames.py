@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.operators.joins import broadcast_if_small
 from moodlake.operators.prefix import materialize
 from moodlake.schemas import DEFAULT_MOOD
 
@@ -57,7 +56,7 @@ def mood_timeline(frames: DataFrame, detections: DataFrame, cues: DataFrame,
     """For every frame, the display ordinals of the run's moods over the last ``length`` frame numbers."""
     moods = group_mood(frames, detections, default)
     default_ord = cues.filter(F.col("cls_name") == default).select(F.max("ordinal")).scalar()
-    lookup = broadcast_if_small(cues.select(F.col("cls_name").alias("group_mood"), "ordinal"))
+    lookup = (cues.select(F.col("cls_name").alias("group_mood"), "ordinal"))
     # One small row per frame, checkpointed so the look-back copies do not
     # aggregate the detections a second time.
     ords = materialize(moods.join(lookup, "group_mood", "left")

@@ -60,31 +60,28 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for r in pdf.itertuples(index=False):
             img = pixels(r.data, int(r.height), int(r.width), int(r.n_channels))
-            x1, y1, x2, y2 = (int(v) for v in r.corners)
-            crop = img[y1:y2, x1:x2, :3][:, :, ::-1]
-            out.append((r.run_id, r.frame_id, r.det_idx, y2 - y1, x2 - x1, 3,
-                        np.ascontiguousarray(crop).tobytes()))
+            for box in r.cuts:
+                x1, y1, x2, y2 = (int(v) for v in box["corners"])
+                crop = img[y1:y2, x1:x2, :3][:, :, ::-1]
+                out.append((r.run_id, r.frame_id, box["det_idx"], y2 - y1, x2 - x1, 3,
+                            np.ascontiguousarray(crop).tobytes()))
         yield pd.DataFrame(out, columns=CROP_SCHEMA.fieldNames())
 
 
 def crop_regions(frames: DataFrame, boxes: DataFrame) -> DataFrame:
     """RGB crops of every non-empty clipped box from frames that archived pixels.
 
-    Only frames with pixels take part, so the join moves the few pixel
-    frames and the boxes of those frames; the clip is a column expression
-    and the slicing runs per Arrow batch.
+    A frame's boxes are gathered first, so its pixels travel once and all its crops
+    are cut in one call. Frames are unique by ``(run_id, frame_id)``.
     """
-    stored = (frames.filter(F.col("data").isNotNull())
-              .select(*FRAME_KEYS, "height", "width", "n_channels", "data")
-              .dropDuplicates(FRAME_KEYS))
-    clipped = (boxes.select(*BOX_KEYS, "box")
-               .join(stored.select(*FRAME_KEYS, "width", "height"), FRAME_KEYS, "left_semi")
-               .dropDuplicates(BOX_KEYS))
-    rows = (clipped.join(stored, FRAME_KEYS)
+    stored = frames.filter(F.col("data").isNotNull())
+    size = stored.select(*FRAME_KEYS, "width", "height")
+    cuts = (boxes.select(*BOX_KEYS, "box").dropDuplicates(BOX_KEYS).join(size, FRAME_KEYS)
             .withColumn("corners", clip_xywh("box", "width", "height"))
-            .filter(non_empty(F.col("corners"))))
-    return rows.select(*BOX_KEYS, "height", "width", "n_channels", "data", "corners") \
-        .mapInPandas(_cut, CROP_SCHEMA)
+            .filter(non_empty(F.col("corners")))
+            .groupBy(*FRAME_KEYS).agg(F.collect_list(F.struct("det_idx", "corners")).alias("cuts")))
+    return (stored.select(*FRAME_KEYS, "height", "width", "n_channels", "data").join(cuts, FRAME_KEYS)
+            .mapInPandas(_cut, CROP_SCHEMA))
 
 
 def assemble_events(boxes: DataFrame, crops: DataFrame, manifests: DataFrame,
@@ -119,7 +116,7 @@ def detect_frames(frames: DataFrame, load_detector: Callable[[], Callable]) -> D
     ``load_detector()`` is called once per task and returns
     ``detect(image) -> list[(box, cls_id, conf)]`` for a BGR image array,
     with ``box = [x, y, w, h]`` and class and confidence optional (None).
-    Boxes keep the detector's order as ``det_idx``.
+    Boxes keep the detector's order as ``det_idx``. Frames are unique by ``(run_id, frame_id)``.
     """
     cols = ["source_id", "model", "run_id", "frame_id", "ts_ms", "height", "width",
             "n_channels", "data"]
@@ -136,7 +133,7 @@ def detect_frames(frames: DataFrame, load_detector: Callable[[], Callable]) -> D
                                 cls_id, conf))
             yield pd.DataFrame(out, columns=DETECTION_SCHEMA.fieldNames())
 
-    stored = frames.filter(F.col("data").isNotNull()).dropDuplicates(FRAME_KEYS)
+    stored = frames.filter(F.col("data").isNotNull())
     return stored.select(*cols).mapInPandas(run, DETECTION_SCHEMA)
 
 

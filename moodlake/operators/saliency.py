@@ -50,16 +50,6 @@ def head_average(cells: DataFrame) -> DataFrame:
                        (F.col("a") / (F.sum("a").over(row_sum) + F.lit(EPS))).alias("a"))
 
 
-def attention_rollout(cells: DataFrame, n_layers: int | None = None) -> DataFrame:
-    """Patch scores ``(item_id, y, x, score)`` for items whose attention maps to a square.
-
-    ``n_layers`` is the largest number of layers an item has; it is read
-    from the data when not given.
-    """
-    items = materialize(attention_items(cells))
-    return rollout(cells, items, n_layers)
-
-
 def rollout(cells: DataFrame, items: DataFrame, n_layers: int | None = None) -> DataFrame:
     """Attention rollout for the given ``items`` (``item_id, t, s``)."""
     usable = cells.join(items.select("item_id"), "item_id", "left_semi")
@@ -72,8 +62,10 @@ def rollout(cells: DataFrame, items: DataFrame, n_layers: int | None = None) ->
     for step in range(2, n_layers + 1):
         nxt = a.filter(F.col("step") == step).select(
             "item_id", F.col("i").alias("k"), "j", F.col("a").alias("m"))
+        done = v.join(nxt.select("item_id").distinct(), "item_id", "left_anti")
         v = (v.join(nxt, ["item_id", "k"])
-             .groupBy("item_id", F.col("j").alias("k")).agg(F.sum(F.col("v") * F.col("m")).alias("v")))
+             .groupBy("item_id", F.col("j").alias("k")).agg(F.sum(F.col("v") * F.col("m")).alias("v"))
+             .unionByName(done))
     patches = items.select("item_id", "s", F.explode(
         F.sequence(F.lit(0), F.col("s") * F.col("s") - 1)).alias("p"))
     full = (patches.join(v.withColumn("p", F.col("k") - 1).drop("k"), ["item_id", "p"], "left")

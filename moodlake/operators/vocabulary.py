@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlake.operators.joins import broadcast_if_small
 from moodlake.schemas import DEFAULT_MOOD
 
 
@@ -22,7 +21,7 @@ def decode_class(detections: DataFrame, manifests: DataFrame) -> DataFrame:
     The vocabulary is broadcast after a row-count check, so the event side is
     never shuffled.
     """
-    vocab = broadcast_if_small(class_vocabulary(manifests).select(
+    vocab = (class_vocabulary(manifests).select(
         "model", "cls_id", F.lower("cls_name").alias("decoded_name")))
     return (detections.select("model", "run_id", "frame_id", "det_idx", "cls_id", "cls_name")
             .join(vocab, ["model", "cls_id"], "left")
@@ -37,7 +36,7 @@ def label_attributes(detections: DataFrame, cues: DataFrame,
     label's ordinal, read once as a scalar subquery.
     """
     default_ord = cues.filter(F.col("cls_name") == default_label).select(F.max("ordinal")).scalar()
-    lookup = broadcast_if_small(cues.select(F.col("cls_name").alias("label"), "emoji",
+    lookup = (cues.select(F.col("cls_name").alias("label"), "emoji",
                                             "feedback", "ordinal"))
     return (detections.select("model", "run_id", "frame_id", "det_idx",
                               F.lower("cls_name").alias("label"))

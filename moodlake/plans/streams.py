@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.boxes import anchor_centre, box_centre_floor
 from moodlake.operators import kpis, medallion
-from moodlake.operators.alerts import ALERT_SCHEMA, CHANGE_SCHEMA
-from moodlake.operators.machines import AnchoredTracker, FollowingTracker, LabelMachine
+from moodlake.operators.alerts import ALERT_SCHEMA, CHANGE_SCHEMA, PersonLabels
+from moodlake.operators.machines import AnchoredTracker, FollowingTracker
 from moodlake.operators.tracking import TRACK_SCHEMA
 from moodlake.plans.medallion import landed_silver
 from moodlake.schemas import EVENT_FIELDS
@@ -27,7 +27,7 @@ from moodlake.sources.events import (landed_models, model_folder, read_event_bat
 from moodlake.sources.tables import read_table
 from moodlake.streaming import pipeline, replay
 from moodlake.streaming.moods import frame_mood_stream
-from moodlake.streaming.stateful import LATENESS_MS, end_marker, machine_stream
+from moodlake.streaming.stateful import end_marker, machine_stream
 
 
 def _land(spark: SparkSession, tables_dir: str, base: str) -> dict[str, str]:
@@ -117,17 +117,20 @@ def latency_throughput_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _table_with_end(spark: SparkSession, tables_dir: str, name: str, base: str) -> DataFrame:
-    """A table read as a stream, followed by an end-of-input marker."""
+    """A table read as a stream, with a folder beside it for the end-of-input marker."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    end_marker(spark, schema).write.mode("errorifexists").parquet(f"{base}/end_{name}")
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{base}/end")
     return (pipeline.table_stream(spark, path, schema)
-            .unionByName(pipeline.table_stream(spark, f"{base}/end_{name}", schema)))
+            .unionByName(pipeline.table_stream(spark, f"{base}/end", schema)))
 
 
 def _run_and_read(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
+    """Stream all input, then the marker: however many micro-batches there are, it comes last."""
     pipeline.run_to_end(df, f"{base}/{name}", f"{base}/_checkpoints/{name}")
-    return spark.read.parquet(f"{base}/{name}")
+    end_marker(spark, spark.read.parquet(f"{base}/end").schema).write.mode("append").parquet(f"{base}/end")
+    pipeline.run_to_end(df, f"{base}/{name}", f"{base}/_checkpoints/{name}")
+    return spark.read.schema(df.schema).parquet(f"{base}/{name}")
 
 
 def _observation_stream(det: DataFrame) -> DataFrame:
@@ -135,15 +138,14 @@ def _observation_stream(det: DataFrame) -> DataFrame:
                       & F.col("person_id").isNotNull() & F.col("cls_name").isNotNull())
 
 
-def person_label_stream(detections: DataFrame, mode: str, lateness_ms: int = LATENESS_MS
-                        ) -> DataFrame:
+def person_label_stream(detections: DataFrame, mode: str) -> DataFrame:
     """Per-person smoothing as a stream: ``mode`` ``changes`` or ``alerts``."""
-    schema = ALERT_SCHEMA if mode == "alerts" else CHANGE_SCHEMA
+    rows = _observation_stream(detections).withColumn("landed", F.unix_micros("landed_ts"))
     return machine_stream(
-        _observation_stream(detections), ["run_id", "person_id"],
-        ["frame_id", "det_idx", "ts_ms", "cls_name"], ["ts_ms", "frame_id", "det_idx"],
-        ["frame_id", "det_idx"], "ts_ms", lambda key: LabelMachine(key, mode), schema, lateness_ms,
-        prefer=["landed_ts", "ts_ms", "cls_name"])
+        rows, ["run_id", "person_id"], ["cls_name"], ["ts_ms", "frame_id", "det_idx"],
+        lambda key: PersonLabels(key, announce=mode == "changes"),
+        ALERT_SCHEMA if mode == "alerts" else CHANGE_SCHEMA,
+        prefer=["landed", "ts_ms", "cls_name", "person_id"])
 
 
 def change_alerts_stream(spark: SparkSession, tables_dir: str,
@@ -164,15 +166,13 @@ def stream_label_changes(spark: SparkSession, tables_dir: str,
         *[f.name for f in CHANGE_SCHEMA.fields])
 
 
-def tracker_stream(boxes: DataFrame, anchored: bool, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """A tracker per run over boxes arriving in any order; frames released in order."""
+def tracker_stream(boxes: DataFrame, anchored: bool) -> DataFrame:
+    """A tracker per run over boxes arriving in any order."""
     cx, cy = anchor_centre("box") if anchored else box_centre_floor("box")
     rows = boxes.select("run_id", "frame_id", "det_idx", "ts_ms",
                         cx.cast("double").alias("cx"), cy.cast("double").alias("cy"))
-    factory = (lambda key: AnchoredTracker(key)) if anchored else (lambda key: FollowingTracker(key))
-    return machine_stream(rows, ["run_id"], ["frame_id", "det_idx", "cx", "cy"],
-                          ["frame_id", "det_idx"], ["frame_id", "det_idx"], "ts_ms",
-                          factory, TRACK_SCHEMA, lateness_ms)
+    factory = AnchoredTracker if anchored else FollowingTracker
+    return machine_stream(rows, ["run_id"], ["cx", "cy"], ["frame_id", "det_idx"], factory, TRACK_SCHEMA)
 
 
 def track_following_stream(spark: SparkSession, tables_dir: str,

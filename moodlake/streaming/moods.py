@@ -1,28 +1,16 @@
-"""Group mood per frame as a stream over frames and detections in any order.
-
-One group state per run keeps the frames still open: their capture time,
-whether the frame row itself has arrived, and per label the count and the
-lowest detector index seen. A frame is released exactly once, when it lies
-``lateness`` of event time behind the newest row of its run, or when the run
-has been idle for ``idle`` of arrival time. The arrival-clock watermark only
-drives that timeout and drops no row. Rows of frames already released are
-late and ignored.
-"""
+"""Group mood per frame as a stream over frames and detections in any order."""
 
 from __future__ import annotations
 
-import json
-import time
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodlake.schemas import DEFAULT_MOOD
-from moodlake.streaming.stateful import END_RUN_ID, IDLE_MS, LATENESS_MS, with_arrival_clock
+from moodlake.streaming.stateful import complete_runs
 
 MOOD_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -30,97 +18,25 @@ MOOD_SCHEMA = T.StructType([
     T.StructField("group_mood", T.StringType()),
 ])
 
-RUN_STATE = T.StructType([
-    T.StructField("newest", T.LongType()),
-    T.StructField("released_upto", T.LongType()),
-    T.StructField("frames", T.StringType()),
-])
-
-
-def _mood(labels: dict, default: str) -> str:
-    """Most frequent label; ties to the lowest first detector index, then the larger name."""
-    if not labels:
-        return default
-
-    def rank(kv):
-        n, first = kv[1]
-        return (n, first is not None, -first if first is not None else 0, kv[0])
-    return max(labels.items(), key=rank)[0]
-
 
 def frame_mood_stream(frames: DataFrame, detections: DataFrame,
-                      lateness_ms: int = LATENESS_MS, idle_ms: int = IDLE_MS,
                       default: str = DEFAULT_MOOD) -> DataFrame:
-    """One ``(run_id, frame_id, group_mood)`` row per frame, released once final.
+    """One ``(run_id, frame_id, group_mood)`` row per frame, once its run is complete.
 
-    ``frames`` and ``detections`` are streams; detections count as they
-    are, repeats included, with null labels ignored. A detection without a
-    time still counts towards its frame; it just does not move the run's
-    newest time.
+    ``frames`` and ``detections`` are streams; detections count as they are, repeats
+    included, with null labels ignored. The most frequent label wins, then the one
+    detected first, then the larger name.
     """
-    f = frames.select("run_id", "frame_id", "ts_ms", F.lit(True).alias("is_frame"),
-                      F.lit(None).cast("int").alias("det_idx"),
-                      F.lit(None).cast("string").alias("cls_name"))
-    d = (detections.filter(F.col("frame_id").isNotNull() & F.col("cls_name").isNotNull())
-         .select("run_id", "frame_id", "ts_ms", F.lit(False).alias("is_frame"),
-                 "det_idx", "cls_name"))
-    rows = with_arrival_clock(f.unionByName(d))
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        run_id = int(key[0])
-        if run_id == END_RUN_ID:
-            for _ in batches:
-                pass
-            if state.exists:
-                state.remove()
-            return
-        newest, released_upto, open_frames = None, None, {}
-        if state.exists:
-            newest, released_upto, text = state.get
-            open_frames = {int(k): v for k, v in json.loads(text).items()}
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for fid, is_frame, det, label, t in zip(pdf["frame_id"], pdf["is_frame"],
-                                                        pdf["det_idx"], pdf["cls_name"],
-                                                        pdf["ts_ms"]):
-                    fid = int(fid)
-                    t = None if t is None or t != t else int(t)
-                    if (fid not in open_frames and t is not None and released_upto is not None
-                            and t <= released_upto):
-                        continue
-                    entry = open_frames.setdefault(fid, [None, False, {}])
-                    if t is not None:
-                        entry[0] = t if entry[0] is None else min(entry[0], t)
-                        newest = t if newest is None else max(newest, t)
-                    if is_frame:
-                        entry[1] = True
-                        continue
-                    det = None if det is None or det != det else int(det)
-                    n, first = entry[2].get(label, (0, None))
-                    if first is None or (det is not None and det < first):
-                        first = det
-                    entry[2][label] = (n + 1, first)
-        if state.hasTimedOut:
-            ready = list(open_frames)
-        else:
-            horizon = newest - lateness_ms if newest is not None else None
-            ready = [fid for fid, e in open_frames.items()
-                     if horizon is not None and e[0] is not None and e[0] <= horizon]
-        out = []
-        for fid in sorted(ready):
-            ts, has_frame, labels = open_frames.pop(fid)
-            if has_frame:
-                out.append((run_id, fid, _mood(labels, default)))
-                if ts is not None:
-                    released_upto = ts if released_upto is None else max(released_upto, ts)
-        state.update((newest, released_upto, json.dumps(open_frames)))
-        if open_frames:
-            clock = max(state.getCurrentWatermarkMs(), int(time.time() * 1000))
-            state.setTimeoutTimestamp(clock + idle_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["run_id", "frame_id", "group_mood"])
-
-    return (rows.groupBy("run_id")
-            .applyInPandasWithState(step, MOOD_SCHEMA, RUN_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    seen = frames.select("run_id", "frame_id", F.lit(None).cast("int").alias("det_idx"),
+                         F.lit(None).cast("string").alias("cls_name"))
+    labelled = detections.filter(F.col("frame_id").isNotNull() & F.col("cls_name").isNotNull())
+
+    def solve(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        is_frame = rows["cls_name"].isna()
+        counts = rows[~is_frame].groupby(["frame_id", "cls_name"])["det_idx"].agg(["size", "min"]).reset_index()
+        best = counts.sort_values(["size", "min", "cls_name"], ascending=[False, True, False]).drop_duplicates("frame_id")
+        moods = best.set_index("frame_id")["cls_name"]
+        found = rows.loc[is_frame, ["run_id", "frame_id"]]
+        yield found.assign(group_mood=found["frame_id"].map(moods).astype(object).fillna(default))
+
+    return complete_runs(seen.unionByName(labelled.select(seen.columns)), seen.columns, solve, MOOD_SCHEMA)

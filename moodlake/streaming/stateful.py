@@ -1,27 +1,16 @@
-"""Sequential machines over streams whose rows arrive out of order.
-
-The same ``Machine`` classes that the batch scan drives run here inside
-``applyInPandasWithState``, one group state per key. Each key's state holds
-the machine's own state, the rows that have arrived but may still be
-preceded by rows not yet seen, and the order key of the last row handed to
-the machine. A key's rows are released in order once they lie ``lateness``
-of event time behind the newest row of that key, so disorder is bounded per
-key: a whole run that lands hours late is still complete. The query's own
-watermark runs on the arrival clock, which never goes backwards, so Spark
-drops no row as late; it only drives an event-time timeout that releases a
-key's remaining rows after it has been idle for ``idle`` of arrival time.
-Copies of a row (same identity) count once, and rows at or before the last
-released position are dropped as late.
-
-Because everything a key needs lives in its group state, the stream can be
-stopped and restarted from its checkpoint: released rows are never
-released again and pending rows are not lost.
+"""Jobs over whole runs whose rows arrive in any order.
+
+Trackers, votes and group moods need a run's rows complete and in order, and
+no bound on disorder is safe: runs land hours late, frames after their
+detections. Each run's rows therefore wait in group state until the input's
+end marker says that nothing more can come, and are then solved exactly as in
+batch. Rows are appended to the state as they arrive, without reading it back, so
+a stopped stream resumes from its checkpoint with nothing lost or repeated.
 """
 
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -30,125 +19,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from moodlake.operators.scan import Machine
+from moodlake.operators.scan import Machine, scan_partition
 
-# Run ID of the end-of-input marker: a control row whose far-future arrival
-# time moves the clock watermark past every idle timeout, so every key
-# drains. Its own key produces no output and keeps no state.
+# The end-of-input marker: a control row whose far-future arrival time moves the
+# watermark past every waiting run. Its own key produces no output and keeps no state.
 END_RUN_ID = -1
 END_TS_MS = 7_258_118_400_000  # 2200-01-01T00:00:00Z, inside the range pandas holds
 
-# Default bound on disorder within a key, and idle time before a key drains.
-LATENESS_MS = 120_000
-IDLE_MS = 60_000
+STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType())])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("newest", T.LongType()),
-    T.StructField("machine", T.StringType()),
-    T.StructField("pending", T.StringType()),
-    T.StructField("released", T.StringType()),
-])
 
+def complete_runs(stream: DataFrame, columns: Sequence[str],
+                  solve: Callable[[pd.DataFrame], Iterator[pd.DataFrame]],
+                  out_schema: T.StructType) -> DataFrame:
+    """Gather each ``run_id`` until the end marker, then emit ``solve`` of its rows.
 
-def _plain(v):
-    """A JSON-ready Python value; instants become epoch nanoseconds."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return int(v.value)
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+    ``columns`` must be numbers or strings; ``run_id`` is among them.
+    """
+    columns = list(columns)
 
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            rows = [row for part in state.get[0].splitlines() for row in json.loads(part)]
+            state.remove()
+            yield from solve(pd.DataFrame(rows, columns=columns))
+            return
+        parts = [pdf[columns].to_json(orient="values", double_precision=15) for pdf in batches]
+        if int(key[0]) != END_RUN_ID:
+            state.update(("\n".join([*(state.get if state.exists else ()), *parts]),))
+            state.setTimeoutTimestamp(END_TS_MS - 1)
 
-def _sort_key(rec: list, idx: Sequence[int]) -> tuple:
-    return tuple((rec[i] is None, rec[i]) for i in idx)
+    return with_arrival_clock(stream).groupBy("run_id").applyInPandasWithState(
+        step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def machine_stream(stream: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                   order: Sequence[str], identity: Sequence[str], ts_ms_col: str,
-                   make_machine: Callable[[tuple], Machine], out_schema: T.StructType,
-                   lateness_ms: int = LATENESS_MS, idle_ms: int = IDLE_MS,
-                   prefer: Sequence[str] = ()) -> DataFrame:
-    """Run ``make_machine(key)`` per key over ``stream`` rows in ``order``.
-
-    ``columns`` are handed to the machine; ``identity`` columns name one
-    logical row (copies count once, keeping the smallest ``prefer`` tuple);
-    ``ts_ms_col`` is the event time in epoch milliseconds that ordering and
-    ``lateness_ms`` are measured on.
+                   order: Sequence[str], make_machine: Callable[[tuple], Machine],
+                   out_schema: T.StructType, prefer: Sequence[str] = ()) -> DataFrame:
+    """Run ``make_machine(key)`` per key over the complete runs of ``stream``, in ``order``.
+
+    A run's copies of one ``(frame_id, det_idx)`` count once, whatever their key; the
+    one with the smallest ``prefer`` values wins.
     """
-    cols = list(dict.fromkeys([*columns, *order, *identity, *prefer, ts_ms_col]))
-    pos = {c: i for i, c in enumerate(cols)}
-    order_idx = [pos[c] for c in order]
-    ident_idx = [pos[c] for c in identity]
-    prefer_idx = [pos[c] for c in prefer]
-    ts_idx = pos[ts_ms_col]
-    feed_cols = list(columns)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        plain_key = tuple(_plain(k) for k in key)
-        if plain_key and plain_key[0] == END_RUN_ID:
-            for _ in batches:
-                pass
-            if state.exists:
-                state.remove()
-            return
-        machine = make_machine(plain_key)
-        pending: list[list] = []
-        released = None
-        newest = None
-        if state.exists:
-            newest, m_text, p_text, r_text = state.get
-            machine.load(m_text)
-            pending = json.loads(p_text)
-            released = json.loads(r_text)
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for rec in pdf[cols].itertuples(index=False, name=None):
-                    row = [_plain(v) for v in rec]
-                    if row[ts_idx] is None:
-                        continue
-                    if released is not None and _sort_key(row, order_idx) <= tuple(
-                            (v is None, v) for v in released):
-                        continue
-                    pending.append(row)
-                    newest = row[ts_idx] if newest is None else max(newest, row[ts_idx])
-        best: dict[tuple, list] = {}
-        for row in pending:
-            ident = tuple(row[i] for i in ident_idx)
-            have = best.get(ident)
-            if have is None or _sort_key(row, prefer_idx) < _sort_key(have, prefer_idx):
-                best[ident] = row
-        pending = sorted(best.values(), key=lambda r: _sort_key(r, order_idx))
-        if state.hasTimedOut:
-            n = len(pending)
-        else:
-            horizon = newest - lateness_ms if newest is not None else None
-            n = 0
-            while n < len(pending) and horizon is not None and pending[n][ts_idx] <= horizon:
-                n += 1
-        out: list[tuple] = []
-        if n:
-            ready = pd.DataFrame([[r[pos[c]] for c in feed_cols] for r in pending[:n]],
-                                 columns=feed_cols)
-            out.extend(machine.feed(ready))
-            out.extend(machine.finish())
-            released = [pending[n - 1][i] for i in order_idx]
-            pending = pending[n:]
-        state.update((newest, machine.dump(), json.dumps(pending), json.dumps(released)))
-        if pending:
-            clock = max(state.getCurrentWatermarkMs(), int(time.time() * 1000))
-            state.setTimeoutTimestamp(clock + idle_ms)
-        if out:
-            yield pd.DataFrame.from_records(out, columns=[f.name for f in out_schema.fields])
-
-    timed = with_arrival_clock(stream)
-    return (timed.groupBy(*keys)
-            .applyInPandasWithState(step, out_schema, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    identity = ["frame_id", "det_idx"]
+
+    def solve(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        single = rows.sort_values([*identity, *prefer]).drop_duplicates(identity)
+        yield from scan_partition(iter([single.sort_values([*keys, *order])]), keys, make_machine,
+                                  out_schema.fieldNames())
+
+    return complete_runs(stream, list(dict.fromkeys([*keys, *columns, *order, *identity, *prefer])),
+                         solve, out_schema)
 
 
 def with_arrival_clock(stream: DataFrame) -> DataFrame:

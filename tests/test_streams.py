@@ -64,24 +64,38 @@ def test_bronze_restart_adds_no_rows(spark, sf001):
     assert sorted(os.listdir(f"{base}/bronze"))[:2] == ["_spark_metadata", "model=ViT"]
 
 
-def test_stateful_stream_restart_resumes(spark, odd):
-    """Half the runs, a stop, then the rest and the end marker from the same checkpoint."""
+def parts_by(df, column, n, folder):
+    """Write ``df`` as ``n`` files to be streamed one per micro-batch, dealt by ``column``."""
+    for i in range(n):
+        df.filter(F.pmod(F.xxhash64(column), F.lit(n)) == i).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_tracker_stream_restart_inside_runs_and_frames(spark, odd):
+    """Boxes arrive scattered by detector index and frame; the stream stops halfway and resumes."""
     boxes = read_table(spark, odd, "boxes")
     base = tempfile.mkdtemp(prefix="tracks-")
-    src = f"{base}/input"
-    schema = boxes.schema
-    boxes.filter(F.col("run_id") % 2 == 0).write.mode("append").parquet(src)
-    df = streams.tracker_stream(pipeline.table_stream(spark, src, schema), False)
-    pipeline.run_to_end(df, f"{base}/out", f"{base}/ck")
-    first = spark.read.parquet(f"{base}/out").count()
-    boxes.filter(F.col("run_id") % 2 == 1).write.mode("append").parquet(src)
-    end_marker(spark, schema).write.mode("append").parquet(src)
-    df = streams.tracker_stream(pipeline.table_stream(spark, src, schema), False)
+    first, second = boxes.filter("det_idx % 2 = 1"), boxes.filter("det_idx % 2 = 0")
+    parts_by(first, "frame_id", 2, f"{base}/in")
+    for more in (parts_by, None):
+        df = streams.tracker_stream(pipeline.table_stream(spark, f"{base}/in", boxes.schema, max_files=1), False)
+        pipeline.run_to_end(df, f"{base}/out", f"{base}/ck")
+        if more:
+            more(second, "frame_id", 2, f"{base}/in")
+            end_marker(spark, boxes.schema).write.mode("append").parquet(f"{base}/in")
+    same_rows(spark.read.schema(df.schema).parquet(f"{base}/out"), tracking.track_following(boxes))
+
+
+def test_alert_stream_in_landing_order(spark, odd):
+    """Late files and copies under another person change nothing, however the input is cut."""
+    det = read_table(spark, odd, "detections")
+    copied = det.union(det.filter("det_idx = 0").withColumns({
+        "person_id": F.col("person_id") + 1, "landed_ts": F.col("landed_ts") + F.expr("interval 3 hours")}))
+    base = tempfile.mkdtemp(prefix="alerts-")
+    parts_by(copied, "landed_ts", 4, f"{base}/in")
+    end_marker(spark, det.schema).write.mode("append").parquet(f"{base}/in")
+    df = streams.person_label_stream(pipeline.table_stream(spark, f"{base}/in", det.schema, max_files=1), "alerts")
     pipeline.run_to_end(df, f"{base}/out", f"{base}/ck")
-    got = spark.read.parquet(f"{base}/out")
-    assert got.count() > first
-    same_rows(got.select("run_id", "frame_id", "det_idx", "person_id"),
-              tracking.track_following(boxes))
+    same_rows(spark.read.schema(df.schema).parquet(f"{base}/out"), alerts.person_alerts(copied))
 
 
 def test_live_gold_stream_equals_replay(spark, odd):
