@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.llm import bpe_codec, decontamination, ngram_join, privacy, quality_rules
 from moodlake.llm.bpe_file import tokenizer_path
+from moodlake.llm.words import bound_batches
 from moodlake.operators.prefix import materialize
 from moodlake.sources.tables import read_table
 
@@ -53,6 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table, each written as Parquet and read again."""
+    bound_batches(spark)
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "_"))

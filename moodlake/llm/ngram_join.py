@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from moodlake.llm import postings
 from moodlake.llm.components import components
-from moodlake.llm.words import Words, pieces
+from moodlake.llm.words import Words, bound_batches, pieces
 from moodlake.operators.prefix import materialize
 from moodlake.sources.tables import read_table
 
@@ -206,6 +206,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     with the size of the largest set among them; rows without a doc_id are left
     out, since nothing could name them. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sets = materialize(_shingle_sets(docs, postings.bucket_count(docs)), "shingle_sets")
     same = ["digest", "n_shingles"]

@@ -24,7 +24,7 @@ _ARROW = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("ids", pa.bin
                     ("vals", pa.binary()), ("places", pa.binary())])
 
 # Text per bucket; a bucket's entries must fit into a task several times over.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 # Entries gathered in a task before they are packed and sent.
 FLUSH_ENTRIES = 1 << 19
 

@@ -13,9 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes of text hashed at once; a longer text is a piece of its own.
 PIECE_BYTES = 1 << 20
+# Text that Spark hands to Python at once.
+BATCH_BYTES = 8 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WHITE = np.zeros(256, bool)
@@ -26,6 +29,11 @@ _FOLDED[65:91] = _BYTES[97:123]
 _powers: list[np.ndarray] = []
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of bounded size: a fixed number of long texts may be huge."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``size`` of each."""
     if not _powers or len(_powers[0]) < size:
