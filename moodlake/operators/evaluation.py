@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moodlake.functions.boxes import iou_cxcywh
 from moodlake.functions.paths import split_of, stem
 from moodlake.operators.prefix import materialize, running
+from moodlake.schemas import MIN_CONF
 
 IOU_THRESHOLD = 0.5
 RECALL_POINTS = 101
@@ -120,9 +121,9 @@ def class_ranks(predictions: DataFrame, label_lines: DataFrame, split: str = "va
     return m, n_truth
 
 
-def pr_curves(predictions: DataFrame, label_lines: DataFrame, split: str = "valid",
-              iou_threshold: float = IOU_THRESHOLD) -> DataFrame:
-    """Precision and recall per class at each distinct confidence of its predictions."""
+def threshold_counts(predictions: DataFrame, label_lines: DataFrame, split: str = "valid",
+                     iou_threshold: float = IOU_THRESHOLD) -> DataFrame:
+    """True and false positives at or above each distinct confidence of a class, beside its truth boxes."""
     m, n_truth = class_ranks(predictions, label_lines, split, iou_threshold)
     per_conf = m.groupBy("cls_id", F.col("conf").alias("threshold")).agg(
         F.sum(F.col("is_tp").cast("long")).alias("tp_at"),
@@ -131,10 +132,45 @@ def pr_curves(predictions: DataFrame, label_lines: DataFrame, split: str = "vali
     order = [F.desc("threshold")]
     runs = running(per_conf, ["cls_id"], bucket, True, order,
                    {"tp": F.col("tp_at"), "fp": F.col("fp_at")})
-    return (runs.join(n_truth, "cls_id")
-            .select("cls_id", "threshold", "tp", "fp",
-                    (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-                    (F.col("tp") / F.col("n_truth")).alias("recall")))
+    return runs.join(n_truth, "cls_id").select("cls_id", "threshold", "tp", "fp", "n_truth")
+
+
+def pr_curves(predictions: DataFrame, label_lines: DataFrame, split: str = "valid",
+              iou_threshold: float = IOU_THRESHOLD) -> DataFrame:
+    """Precision and recall per class at each distinct confidence of its predictions."""
+    return threshold_counts(predictions, label_lines, split, iou_threshold).select(
+        "cls_id", "threshold", "tp", "fp",
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+        (F.col("tp") / F.col("n_truth")).alias("recall"))
+
+
+def choose_thresholds(predictions: DataFrame, label_lines: DataFrame, fixed: float = MIN_CONF) -> DataFrame:
+    """Each class's confidence with the best F1 on the valid split, and its F1 on the test split.
+
+    ``test_f1_fixed`` is the F1 that one fixed confidence for all classes gives.
+    F1 is 2 * tp / (predictions + truth boxes), and null without either.
+    """
+    f1 = F.col("tp") * 2 / (F.col("tp") + F.col("fp") + F.col("n_truth"))
+    best = threshold_counts(predictions, label_lines, "valid").groupBy("cls_id").agg(
+        F.max(F.struct(f1.alias("f1"), "threshold")).alias("best")).select(
+        "cls_id", F.col("best.threshold").alias("threshold"), F.col("best.f1").alias("valid_f1"))
+    best = materialize(best, "thresholds")
+    matched, n_truth = class_ranks(predictions, label_lines, "test")
+
+    def counts(floor, name: str) -> list:
+        above = F.col("conf") >= floor
+        return [F.count_if(above).alias(f"p_{name}"), F.count_if(above & F.col("is_tp")).alias(f"tp_{name}")]
+
+    tested = matched.join(best.select("cls_id", "threshold"), "cls_id").groupBy("cls_id").agg(
+        *counts(F.col("threshold"), "own"), *counts(F.lit(fixed), "fixed"))
+
+    def test_f1(name: str):
+        boxes = F.coalesce(f"p_{name}", F.lit(0)) + F.coalesce("n_truth", F.lit(0))
+        return F.when(boxes > 0, F.coalesce(f"tp_{name}", F.lit(0)) * 2 / boxes)
+
+    return best.join(tested, "cls_id", "left").join(n_truth, "cls_id", "left").select(
+        "cls_id", "threshold", "valid_f1", test_f1("own").alias("test_f1"),
+        test_f1("fixed").alias("test_f1_fixed"))
 
 
 def _grid_count(recall):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlake.operators.medallion import silver_condition
 from moodlake.operators.prefix import materialize
 from moodlake.schemas import DEFAULT_MOOD
 
@@ -98,3 +99,44 @@ def expired_tracks(detections: DataFrame) -> DataFrame:
     return (present.join(nxt, ["run_id", "frame_id"])
             .join(later, ["run_id", "next_frame", "person_id"], "left_anti")
             .select("run_id", "frame_id", "person_id"))
+
+
+# Frames whose successor is looked up in one task: those of ten minutes of a run.
+SPAN_MS = 600_000
+
+
+def frame_durations(frames: DataFrame) -> DataFrame:
+    """Add ``duration_ms``, the time to the run's next frame; 0 for its last frame.
+
+    The next frame is sought within a span of time; a span's last frame takes the
+    first frame of the next span that has any, so a long run is many tasks.
+    """
+    order = ["ts_ms", "frame_id"]
+    rows = frames.withColumn("span", F.floor(F.col("ts_ms") / SPAN_MS))
+    spans = rows.groupBy("run_id", "span").agg(F.min("ts_ms").alias("first_ms")).select(
+        "run_id", "span", F.lead("first_ms").over(Window.partitionBy("run_id").orderBy("span")).alias("later_ms"))
+    inside = F.lead("ts_ms").over(Window.partitionBy("run_id", "span").orderBy(*order))
+    return rows.withColumn("next_ms", inside).join(spans, ["run_id", "span"]).withColumn(
+        "duration_ms", F.coalesce("next_ms", "later_ms", "ts_ms") - F.col("ts_ms")).drop(
+        "span", "next_ms", "later_ms")
+
+
+def expression_hours(frames: DataFrame, detections: DataFrame) -> DataFrame:
+    """Person-time per camera, model, UTC hour and lower-cased label, and its share of the hour.
+
+    A person seen in a frame counts for as long as the frame lasts, so producers
+    with different frame rates compare. Landed copies of a sighting count once.
+    """
+    seen = (detections.filter(silver_condition()).groupBy("run_id", "frame_id", "det_idx")
+            .agg(F.min(F.struct("landed_ts", "cls_name")).alias("first"))
+            .groupBy("run_id", "frame_id", F.lower("first.cls_name").alias("label"))
+            .agg(F.count("*").alias("people")))
+    timed = frame_durations(frames.select("source_id", "model", "run_id", "frame_id", "ts_ms"))
+    hour = F.date_trunc("hour", F.timestamp_millis("ts_ms"))
+    keys = ["source_id", "model", "hour_start"]
+    per_label = timed.join(seen, ["run_id", "frame_id"]).groupBy(
+        "source_id", "model", hour.alias("hour_start"), "label").agg(
+        F.sum(F.col("duration_ms") * F.col("people")).alias("person_ms"))
+    total = F.sum("person_ms").over(Window.partitionBy(*keys))
+    return per_label.select(*keys, "label", "person_ms",
+                            F.when(total > 0, F.col("person_ms") / total).alias("share"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.times import event_time, utc_date
-from moodlake.schemas import EVENT_FIELDS, MIN_CONF, WINDOW_SIZE, WINDOW_SLIDE
+from moodlake.schemas import MIN_CONF, WINDOW_SIZE, WINDOW_SLIDE
 
 
 def tag_ingest(events: DataFrame, model: str | Column,
@@ -116,5 +116,17 @@ def windowed_gold(windowed: DataFrame, processed_ts: Column | None = None) -> Da
     return gold_projection(agg, keys, ["detections", "avg_conf"], processed_ts)
 
 
-def bronze_columns() -> list[str]:
-    return [*EVENT_FIELDS, "model", "ingestion_ts"]
+def restate_gold(gold: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Gold with every row that missed late events replaced, and missing rows added.
+
+    ``backfill`` is Gold over all events of the closed windows. Rows whose count
+    already agrees are kept as written, so restating twice changes nothing.
+    ``streamed_detections`` is the count that Gold held before, 0 for a new row.
+    """
+    old = gold.select([F.col(c).alias(f"old_{c}") for c in gold.columns])
+    same_key = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in ("source_id", "cls_name", "model", "win_start")]
+    complete = F.coalesce(F.col("old_detections") == F.col("detections"), F.lit(False))
+    kept = [F.when(complete, F.col(f"old_{c}")).otherwise(F.col(c)).alias(c) if c in ("avg_conf", "processed_ts")
+            else F.col(c) for c in backfill.columns]
+    return backfill.join(old, same_key, "left").select(
+        *kept, F.coalesce("old_detections", F.lit(0)).alias("streamed_detections"))

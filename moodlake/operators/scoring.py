@@ -58,3 +58,24 @@ def crop_roc_curves(crops: DataFrame, n_classes: int = 8) -> DataFrame:
             .filter((F.col("P") > 0) & (F.col("N") > 0))
             .select(F.col("cls_id").cast("int").alias("cls_id"), F.col("score").alias("threshold"),
                     (F.col("tp") / F.col("P")).alias("tpr"), (F.col("fp") / F.col("N")).alias("fpr")))
+
+
+def model_agreement(crops: DataFrame, detections: DataFrame, manifests: DataFrame) -> DataFrame:
+    """How the crop classifier and the detector label the detector's faces, and who is right.
+
+    One row per pair of lower-cased labels. Faces without a label from either
+    model are left out; ``labelled`` counts those that a human labelled.
+    """
+    names = model_names(manifests, "ViT")
+    faces = crops.filter(F.col("model") == "YOLO").select(
+        "item_id", "run_id", "frame_id", "det_idx",
+        F.lower(F.get(names, argmax_first("logits"))).alias("vit_label"),
+        F.lower(F.get(names, F.col("label"))).alias("truth")).filter("vit_label is not null")
+    seen = detections.filter("cls_name is not null").select(
+        "run_id", "frame_id", "det_idx", F.struct("landed_ts", "cls_name").alias("landed"))
+    labels = faces.join(seen, ["run_id", "frame_id", "det_idx"]).groupBy("item_id", "vit_label", "truth").agg(
+        F.lower(F.min("landed")["cls_name"]).alias("yolo_label"))
+    return labels.groupBy("yolo_label", "vit_label").agg(
+        F.count("*").alias("faces"), F.count("truth").alias("labelled"),
+        F.count_if(F.col("truth") == F.col("yolo_label")).alias("yolo_right"),
+        F.count_if(F.col("truth") == F.col("vit_label")).alias("vit_right"))

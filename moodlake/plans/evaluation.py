@@ -29,6 +29,11 @@ def pr_roc_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.pr_curves(*_inputs(spark, tables_dir), split="valid")
 
 
+def detection_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each class's best confidence on the valid split, checked on the test split."""
+    return evaluation.choose_thresholds(*_inputs(spark, tables_dir))
+
+
 def detector_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-class precision, recall and AP50 on the valid split, written as a summary table."""
     base = out_dir or run_folder(spark, "validation")
@@ -152,6 +157,33 @@ FROM th JOIN m ON m.cls_id = th.cls_id AND m.conf >= th.threshold JOIN nt ON nt.
 GROUP BY th.cls_id, th.threshold
 """
 
+DETECTION_THRESHOLDS_SQL = f"""
+WITH {_TRUTH_SQL}, {_match_sql(True, "split IN ('valid', 'test')")},
+nt AS (SELECT split, t_cls AS cls_id, count(*) AS n FROM mt GROUP BY ALL),
+th AS (
+  SELECT DISTINCT cls_id, conf AS t FROM m WHERE split = 'valid'
+    AND cls_id IN (SELECT cls_id FROM nt WHERE split = 'valid')
+  UNION SELECT DISTINCT cls_id, 0.35 FROM m
+),
+f AS (
+  SELECT s.split, th.cls_id, th.t,
+         (SELECT count(*) FROM m WHERE m.split = s.split AND m.cls_id = th.cls_id AND conf >= t) AS p,
+         (SELECT count(*) FROM m WHERE m.split = s.split AND m.cls_id = th.cls_id AND conf >= t AND is_tp) AS tp,
+         coalesce((SELECT max(n) FROM nt WHERE nt.split = s.split AND nt.cls_id = th.cls_id), 0) AS n
+  FROM th, (VALUES ('valid'), ('test')) AS s(split)
+),
+f1 AS (SELECT split, cls_id, t, CASE WHEN p + n > 0 THEN 2 * tp / (p + n) END AS f1 FROM f),
+best AS (
+  SELECT cls_id, t, f1 FROM f1
+  WHERE split = 'valid' AND (cls_id, t) IN (SELECT (cls_id, conf) FROM m WHERE split = 'valid')
+    AND cls_id IN (SELECT cls_id FROM nt WHERE split = 'valid')
+  QUALIFY row_number() OVER (PARTITION BY cls_id ORDER BY f1 DESC, t DESC) = 1
+)
+SELECT b.cls_id, b.t AS threshold, b.f1 AS valid_f1, o.f1 AS test_f1, x.f1 AS test_f1_fixed
+FROM best b JOIN f1 o ON o.split = 'test' AND o.cls_id = b.cls_id AND o.t = b.t
+JOIN f1 x ON x.split = 'test' AND x.cls_id = b.cls_id AND x.t = 0.35
+"""
+
 DETECTOR_VALIDATION_SQL = f"""
 WITH {_TRUTH_SQL}, {_match_sql(True, "split = 'valid'")},
 nt AS (SELECT t_cls AS cls_id, count(*) AS n_truth FROM mt GROUP BY 1),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.operators import alerts, frames, smoothing
+from moodlake.session import ensure_utc
 from moodlake.sources.tables import read_table
 
 
@@ -53,6 +54,28 @@ def mood_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "class_cues"))
 
 
+def expression_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person-time in each expression per camera, model and hour."""
+    ensure_utc(spark)
+    return frames.expression_hours(read_table(spark, tables_dir, "frames"), _det(spark, tables_dir))
+
+
+EXPRESSION_HOURS_SQL = """
+WITH f AS (
+  SELECT *, coalesce(lead(ts_ms) OVER (PARTITION BY run_id ORDER BY ts_ms, frame_id) - ts_ms, 0) AS ms FROM frames
+),
+s AS (
+  SELECT run_id, frame_id, lower(cls_name) AS label FROM detections WHERE conf >= 0.35 AND cls_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, frame_id, det_idx ORDER BY landed_ts, cls_name) = 1
+),
+g AS (
+  SELECT source_id, model, date_trunc('hour', make_timestamp(ts_ms * 1000)) AS hour_start, label,
+         CAST(sum(ms) AS BIGINT) AS person_ms
+  FROM f JOIN s USING (run_id, frame_id) GROUP BY ALL
+)
+SELECT *, person_ms / nullif(sum(person_ms) OVER (PARTITION BY source_id, model, hour_start), 0) AS share FROM g
+"""
+
 # Observations: labelled rows, one per (run_id, frame_id, det_idx), numbered per person.
 _OBS_SQL = """
 obs AS (

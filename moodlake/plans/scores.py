@@ -24,6 +24,28 @@ def crop_roc_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.crop_roc_curves(read_table(spark, tables_dir, "crops"))
 
 
+def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the two models' expressions agree on a face, and which is right."""
+    return scoring.model_agreement(*(read_table(spark, tables_dir, name)
+                                     for name in ("crops", "detections", "manifests")))
+
+
+MODEL_AGREEMENT_SQL = """
+WITH v AS (SELECT names FROM manifests WHERE name = 'ViT'),
+d AS (
+  SELECT run_id, frame_id, det_idx, lower(cls_name) AS yolo_label FROM detections WHERE cls_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, frame_id, det_idx ORDER BY landed_ts, cls_name) = 1
+),
+f AS (
+  SELECT yolo_label, lower(names[list_position(logits, list_max(logits))]) AS vit_label,
+         CASE WHEN label >= 0 THEN lower(names[label + 1]) END AS truth
+  FROM crops JOIN d USING (run_id, frame_id, det_idx), v WHERE model = 'YOLO'
+)
+SELECT yolo_label, vit_label, count(*) AS faces, count(truth) AS labelled,
+       count(*) FILTER (WHERE truth = yolo_label) AS yolo_right, count(*) FILTER (WHERE truth = vit_label) AS vit_right
+FROM f WHERE vit_label IS NOT NULL GROUP BY ALL
+"""
+
 _SOFTMAX_SQL = """
 sm AS (
   SELECT item_id, logits, label,

@@ -18,6 +18,7 @@ from moodlake.functions.boxes import anchor_centre, box_centre_floor
 from moodlake.operators import kpis, medallion
 from moodlake.operators.alerts import ALERT_SCHEMA, CHANGE_SCHEMA, PersonLabels
 from moodlake.operators.machines import AnchoredTracker, FollowingTracker
+from moodlake.operators.prefix import materialize
 from moodlake.operators.tracking import TRACK_SCHEMA
 from moodlake.plans.medallion import landed_silver
 from moodlake.schemas import EVENT_FIELDS
@@ -88,11 +89,26 @@ def medallion_streaming(spark: SparkSession, tables_dir: str,
     gold.write.mode("errorifexists").partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
     cols = ["source_id", "cls_name", "model", "detections", "avg_conf", "win_start", "win_end",
             "processed_ts"]
-    out = spark.read.parquet(f"{base}/gold")
+    out = spark.read.schema(gold.schema).parquet(f"{base}/gold")
     return out.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c == "cls_name" else c
                         for c in cols])
 
 
+def gold_restatement(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite Gold with the events that came too late for the stream; the rows that changed.
+
+    The corrected table is written to ``gold`` under the run's folder.
+    """
+    base = out_dir or run_folder(spark, "gold_restatement")
+    silver = landed_silver(spark, tables_dir)
+    streamed = materialize(medallion.windowed_gold(replay.counted_windows(silver)), "streamed_gold")
+    closed = medallion.gold_kpis(silver).filter(F.col("win_end") <= replay.final_watermark(silver).scalar())
+    restated = materialize(medallion.restate_gold(streamed, closed), "restated_gold")
+    restated.drop("streamed_detections").write.mode("errorifexists").parquet(f"{base}/gold")
+    return restated.filter("streamed_detections <> detections").select(
+        "source_id", "cls_name", "model", "win_start", "win_end", "streamed_detections", "detections", "avg_conf")
+
+
 def late_dropped_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows the watermarked Gold stream drops from at least one window."""
     late = replay.late_rows(landed_silver(spark, tables_dir))
@@ -245,6 +261,21 @@ SELECT source_id, model, run_id, frame_id, det_idx, cls_name, conf, event_ts, la
 FROM per_row WHERE windows_counted < 3
 """
 
+GOLD_RESTATEMENT_SQL = f"""
+WITH {_REPLAY_SQL},
+c AS (SELECT source_id, cls_name, model, ws_us, count(*) AS n FROM counted GROUP BY ALL),
+a AS (
+  SELECT source_id, cls_name, model, ws_us, count(*) AS detections, avg(conf) AS avg_conf
+  FROM win, fin WHERE make_timestamp(ws_us + 30000000) <= final_wm GROUP BY source_id, cls_name, model, ws_us
+)
+SELECT a.source_id, a.cls_name, a.model, make_timestamp(a.ws_us) AS win_start,
+       make_timestamp(a.ws_us + 30000000) AS win_end, coalesce(c.n, 0) AS streamed_detections,
+       a.detections, a.avg_conf
+FROM a LEFT JOIN c ON a.source_id IS NOT DISTINCT FROM c.source_id AND a.cls_name = c.cls_name
+  AND a.model = c.model AND a.ws_us = c.ws_us
+WHERE a.detections > coalesce(c.n, 0)
+"""
+
 MEDIAN_CONFIDENCE_STREAM_SQL = f"""
 WITH {_REPLAY_SQL}
 SELECT source_id, cls_name, model, make_timestamp(ws_us) AS win_start,

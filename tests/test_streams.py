@@ -147,3 +147,15 @@ def test_live_gold_stream_equals_replay(spark, odd):
     same_rows(spark.read.parquet(f"{base}/top_k").select(
         "source_id", "win_start", "win_end", "cls_name", "n", "rank"),
         kpis.rank_window_counts(kpis.windowed_label_counts(counted), 3))
+
+
+def test_restating_gold_twice_changes_nothing(spark, odd):
+    from moodlake.operators import medallion
+
+    base = tempfile.mkdtemp(prefix="restated-")
+    changed = streams.gold_restatement(spark, odd, out_dir=base).count()
+    gold = spark.read.parquet(f"{base}/gold")
+    again = medallion.restate_gold(gold, gold.drop("processed_ts").withColumn("processed_ts", F.current_timestamp()))
+    assert changed > 0
+    assert again.filter("streamed_detections <> detections").count() == 0
+    assert again.drop("streamed_detections").exceptAll(gold).count() == 0
