@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodlake.operators import alerts, tracking
+from moodlake.operators.medallion import silver_filter
+from moodlake.operators.prefix import materialize
 from moodlake.plans import people, streams
+from moodlake.schemas import EVENT_FIELDS
 from moodlake.sources.events import write_event_batches
 from moodlake.sources.tables import read_table
 from moodlake.streaming import pipeline
@@ -159,3 +162,30 @@ def test_restating_gold_twice_changes_nothing(spark, odd):
     assert changed > 0
     assert again.filter("streamed_detections <> detections").count() == 0
     assert again.drop("streamed_detections").exceptAll(gold).count() == 0
+
+
+def test_live_layers_lose_and_repeat_nothing_over_a_restart(spark, odd):
+    """All three layers run on their triggers, stop, and resume with files that came meanwhile."""
+    base = tempfile.mkdtemp(prefix="live-")
+    det = materialize(read_table(spark, odd, "detections").limit(600))
+    landing = {m: f"{base}/landing/{m}" for m in ("ViT", "YOLO")}
+
+    def land(part):
+        for m, path in landing.items():
+            (det.filter((F.col("model") == m) & (F.col("det_idx") % 2 == part)).select(*EVENT_FIELDS)
+             .coalesce(1).write.mode("append").json(path))
+
+    for part in (0, 1):
+        land(part)
+        queries = pipeline.start_medallion(spark, landing, base)
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.stop()
+            assert q.exception() is None
+    same_rows(pipeline.read_bronze(spark, f"{base}/bronze").select(*EVENT_FIELDS, "model"),
+              det.select(*EVENT_FIELDS, "model"))
+    same_rows(pipeline.read_silver(spark, f"{base}/silver").select("ts_ms", "cls_name", "model"),
+              silver_filter(det).select("ts_ms", "cls_name", "model"))
+    gold = spark.read.parquet(f"{base}/gold")
+    assert gold.count() == gold.select("source_id", "cls_name", "model", "win_start").distinct().count() > 0
