@@ -86,12 +86,28 @@ def medallion_streaming(spark: SparkSession, tables_dir: str,
     pipeline.run_to_end(pipeline.silver_stream(bronze), f"{base}/silver", f"{ck}/silver",
                         pipeline.SILVER_PARTITIONS)
     gold = medallion.windowed_gold(replay.counted_windows(landed_silver(spark, tables_dir)))
-    gold.write.mode("errorifexists").partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
-    cols = ["source_id", "cls_name", "model", "detections", "avg_conf", "win_start", "win_end",
-            "processed_ts"]
-    out = spark.read.schema(gold.schema).parquet(f"{base}/gold")
-    return out.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c == "cls_name" else c
-                        for c in cols])
+    packed = pipeline.pack_by_layout(gold, pipeline.GOLD_PARTITIONS, "win_start", "day")
+    packed.write.mode("errorifexists").partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
+    return pipeline.read_gold(spark, f"{base}/gold", gold.schema)
+
+
+def live_gold_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gold as the live query writes it from a Silver table, one micro-batch per landed file.
+
+    ``resume_gold`` goes on from the checkpoint when more Silver files have come.
+    """
+    base = out_dir or run_folder(spark, "live_gold")
+    silver = landed_silver(spark, tables_dir)
+    pipeline.write_arrivals(silver, f"{base}/silver", ["landed_ts", "file_name"])
+    return resume_gold(spark, base)
+
+
+def resume_gold(spark: SparkSession, base: str) -> DataFrame:
+    """Aggregate the files of ``base/silver`` that Gold has not seen, in order; the whole Gold table."""
+    schema = spark.read.parquet(f"{base}/silver").schema
+    gold = pipeline.gold_stream(pipeline.table_stream(spark, f"{base}/silver", schema, max_files=1))
+    pipeline.run_to_end(gold, f"{base}/gold", f"{base}/_checkpoints/gold", pipeline.GOLD_PARTITIONS)
+    return pipeline.read_gold(spark, f"{base}/gold", gold.schema)
 
 
 def gold_restatement(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

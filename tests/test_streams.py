@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from moodlake.operators import alerts, tracking
 from moodlake.operators.medallion import silver_filter
 from moodlake.operators.prefix import materialize
+from moodlake.plans import medallion as medallion_jobs
 from moodlake.plans import people, streams
 from moodlake.schemas import EVENT_FIELDS
 from moodlake.sources.events import write_event_batches
@@ -152,6 +154,51 @@ def test_live_gold_stream_equals_replay(spark, odd):
         kpis.rank_window_counts(kpis.windowed_label_counts(counted), 3))
 
 
+def test_live_gold_over_a_restart(spark, sf001):
+    """The live query stops with half of the files unread, resumes, and gives the replay's Gold."""
+    from moodlake.plans.medallion import landed_silver
+
+    base = tempfile.mkdtemp(prefix="gold-")
+    pipeline.write_arrivals(landed_silver(spark, sf001), f"{base}/all", ["landed_ts", "file_name"])
+    files = sorted((name for name in os.listdir(f"{base}/all") if "=" in name),
+                   key=lambda name: int(name.partition("=")[2]))
+    for part in (files[:len(files) // 2], files[len(files) // 2:]):
+        for name in part:
+            shutil.copytree(f"{base}/all/{name}", f"{base}/silver/{name}")
+        gold = streams.resume_gold(spark, base)
+    replayed = streams.medallion_streaming(spark, sf001)
+    assert gold.count() > 0
+    same_rows(gold.drop("processed_ts"), replayed.drop("processed_ts"))
+    assert streams.resume_gold(spark, base).count() == gold.count()
+
+
+def test_a_busy_camera_is_written_by_several_tasks(spark):
+    """Made-up events of one camera over a day: its Silver folder has a file for every few hours."""
+    base = tempfile.mkdtemp(prefix="busy-")
+    events = spark.range(24 * 60).selectExpr(
+        "id * 60000 AS ts_ms", "date_format(timestamp_millis(id * 60000), \"yyyy-MM-dd'T'HH:mm:ss\") || 'Z' AS iso_ts",
+        "'007' AS source_id", "id AS frame_id", "array(0, 0, 9, 9) AS bbox", "'happy' AS cls_name", "3 AS cls_id",
+        "0.9D AS conf", "640 AS img_w", "480 AS img_h", "1 AS person_id", "'ViT' AS model",
+        "current_timestamp() AS ingestion_ts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pipeline.silver_stream(events).write.partitionBy(*pipeline.SILVER_PARTITIONS).parquet(f"{base}/silver")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folders = {os.path.dirname(f) for f in glob.glob(f"{base}/silver/*/*/*/*/*.parquet")}
+    assert len(folders) == 1
+    assert len(os.listdir(folders.pop())) > 4
+    assert [r[0] for r in pipeline.read_silver(spark, f"{base}/silver").select("source_id").distinct().collect()] == ["007"]
+
+
+def test_silver_and_its_rejects_lie_side_by_side(spark, odd):
+    base = tempfile.mkdtemp(prefix="rejects-")
+    rejects = medallion_jobs.silver_rejects(spark, odd, out_dir=base).count()
+    silver = pipeline.read_silver(spark, f"{base}/silver").count()
+    assert {"silver", "silver_rejects"} <= set(os.listdir(base))
+    assert rejects + silver == read_table(spark, odd, "detections").count()
+
+
 def test_restating_gold_twice_changes_nothing(spark, odd):
     from moodlake.operators import medallion
 
