@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.llm.bpe_file import BpeFile, byte_letters, tokenizer_path
-from moodlake.llm.words import slices
+from moodlake.llm.words import PIECE_BYTES, slices
 from moodlake.sources.tables import read_table
 
 # The split pattern of tokenizers that mark word ends; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Encoded words kept by a task; a full table is dropped and built anew.
-MAX_WORDS = 1 << 19
+MAX_WORDS = 1 << 18
 
 
 class Merges:
@@ -150,7 +150,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file)
-        for batch in slices(batches):
+        for batch in slices(batches, size=PIECE_BYTES):
             ids = encoder.encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, decode(ids, encoder.tokens)],
                                              names=["doc_id", "token_ids", "decoded"])
