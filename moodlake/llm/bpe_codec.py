@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,7 +29,7 @@ from moodlake.sources.tables import read_table
 # The split pattern of tokenizers that mark word ends; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Encoded words kept by a task; a full table is dropped and built anew.
-MAX_WORDS = 1 << 18
+MAX_WORDS = 1 << 19
 
 
 class Merges:
@@ -84,12 +85,17 @@ class Merges:
         return done
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Token ids as 32-bit numbers, a third of a list's size."""
+    return array("i", ids).tobytes()
+
+
 class Encoder(dict):
-    """Token ids of words, kept across batches."""
+    """Token ids of words as packed 32-bit numbers, kept across batches."""
 
     def __init__(self, tables: BpeFile) -> None:
         super().__init__()
-        self.vocab, self.specials = tables.vocab, tables.special
+        self.specials = tables.special
         self.merges = Merges(tables)
         self.special = regex.compile("(" + "|".join(map(regex.escape, tables.special)) + ")")
         letters = byte_letters()
@@ -113,19 +119,19 @@ class Encoder(dict):
         """Encode the words not seen before, all in one pass over their shared pair index."""
         if len(self) > MAX_WORDS:
             self.clear()
-        self.update((name, [number]) for name, number in self.specials.items())
+        self.update((name, pack_ids([number])) for name, number in self.specials.items())
         fresh = [word for word in words if word not in self]
         data = [word.encode() for word in fresh]
-        self.update(zip(fresh, self.merges.apply(
-            [[*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]] for word in data])))
+        self.update(zip(fresh, map(pack_ids, self.merges.apply(
+            [[*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]] for word in data]))))
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Token ids of every text; a null text has none."""
         words = [self._words(text or "") for text in texts]
         self.learn(set(chain.from_iterable(words)))
-        ids = [np.fromiter(chain.from_iterable(map(self.__getitem__, own)), np.int32) for own in words]
-        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+        ids = [b"".join(map(self.__getitem__, own)) for own in words]
+        bounds = np.cumsum([0, *map(len, ids)]) // np.dtype(np.int32).itemsize
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 @lru_cache(maxsize=2)
