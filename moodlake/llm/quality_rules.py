@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects a document when one of its measures passes a cutoff. For every
-stratum (language) and rule, cutoffs are tried from lenient to strict on the
-documents labelled good. A cutoff holds if an exact binomial test shows that it
-rejects too few of them; the first that fails ends the sequence, so trying many costs
-nothing. The error level is divided by the number of rules and strata.
+Each rule compares a measure with a usual limit. A document is as bad as its worst
+rule, and is rejected when that passes a cutoff. For every stratum (language), cutoffs
+are tried from lenient to strict on the documents labelled good. A cutoff holds if an
+exact binomial test shows that it rejects few enough of them; the first that fails ends
+the sequence, so trying many costs nothing. One cutoff for all rules leaves the whole
+allowance of false rejections to it, so that small languages can be certified too: with
+four languages, 86 good labels are enough. The error level is divided by the number of strata.
 """
 
 from __future__ import annotations
@@ -23,18 +25,19 @@ from moodlake.operators.prefix import materialize
 from moodlake.sources.tables import read_table
 
 REPEAT_WORDS = 5
-# Good documents that all rules together may reject, and the chance that they reject more.
+# Share of good documents that may be rejected, and the chance that more are.
 FALSE_REJECTIONS = 0.05
 ERROR_LEVEL = 0.05
-# Cutoffs of a rule, as shares of its measure's range.
+# Cutoffs lie a tenth of the usual limit apart, up to ten times the limit.
 STEPS = 100
+STEPS_PER_LIMIT = 10
 
-# Measures between 0 and 1, larger for worse texts.
+# Measures, larger for worse texts, and their usual limits.
 RULES = {
-    "symbols": "n_symbols / n_words",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "capitals": "n_capitals / word_chars",
+    "n_symbols / n_words": 0.1,
+    "n_dup_lines / n_lines": 0.3,
+    "n_repeat_words / n_words": 0.2,
+    "n_capitals / word_chars": 0.1,
 }
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
@@ -108,46 +111,40 @@ def strictest_cutoff(rejected: list[int], total: int, share: float, level: float
 
 
 def certify(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """(lang, rule, cutoff): the strictest certified cutoffs from documents labelled good."""
+    """(lang, cutoff): the strictest certified cutoffs from documents labelled good."""
     good = measured.where("not base_failed").join(
         labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
-    step = F.least(F.lit(STEPS), F.floor(F.col("value") * STEPS).cast("int"))
-    tallied = materialize(good.select("lang", F.explode("measures").alias("rule", "value")).groupBy(
-        "lang", "rule", step.alias("step")).agg(F.count("*").alias("n")), "tallies")
-    strata = max(1, tallied.select("lang").distinct().count())
-    level, share = ERROR_LEVEL / (strata * len(RULES)), FALSE_REJECTIONS / len(RULES)
+    tallied = materialize(good.groupBy("lang", "badness").agg(F.count("*").alias("n")), "tallies")
+    level = ERROR_LEVEL / max(1, tallied.select("lang").distinct().count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        by_step = np.bincount(rows["step"], rows["n"], STEPS + 1).astype(int)
+        by_step = np.bincount(rows["badness"], rows["n"], STEPS + 1).astype(int)
         rejected = np.cumsum(by_step[::-1])[:STEPS].tolist()
-        best = strictest_cutoff(rejected, int(by_step.sum()), share, level)
-        found = rows[["lang", "rule"]].head(0 if best is None else 1)
-        return found.assign(cutoff=float(STEPS - (best or 0)) / STEPS)
+        best = strictest_cutoff(rejected, int(by_step.sum()), FALSE_REJECTIONS, level)
+        return rows[["lang"]].head(0 if best is None else 1).assign(cutoff=STEPS - (best or 0))
 
-    return tallied.groupBy("lang", "rule").applyInPandas(choose, "lang string, rule string, cutoff double")
+    return tallied.groupBy("lang").applyInPandas(choose, "lang string, cutoff int")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Columns doc_id, the counts, base_failed and kept: one row per row of ``docs``.
 
     A document fails the base rule with fewer than ten words, or when more than a
-    fifth of its words lie in repeated 5-word windows. Others are kept unless a
-    measure reaches a cutoff certified for their language. A language without enough
-    labels has no cutoffs, so nothing more is rejected there; a null language is a
+    fifth of its words lie in repeated 5-word windows. Others are kept unless their
+    worst measure reaches the cutoff certified for their language. A language without enough
+    labels has no cutoff, so nothing more is rejected there; a null language is a
     stratum of its own. Null texts have no words. Labels without a document, null
     labels and repeated labels change nothing. Other columns are ignored.
     """
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-    measures = F.create_map(*[part for name, rule in RULES.items() for part in (
-        F.lit(name), F.when(F.col("n_words") > 0, F.expr(rule)).otherwise(0.0).cast("double"))])
-    lang = F.coalesce("lang", F.lit(""))
-    measured = materialize(measure(docs).withColumns(
-        {"lang": lang, "base_failed": failed}).withColumn("measures", F.when(~failed, measures)), "measures")
-    cutoffs = materialize(certify(measured, labels).groupBy("lang").agg(F.map_from_entries(
-        F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
-    passed = F.forall(F.map_keys("cutoffs"), lambda rule: F.col("measures")[rule] < F.col("cutoffs")[rule])
+    worst = F.greatest(*[F.expr(rule) / limit for rule, limit in RULES.items()])
+    badness = F.when(F.col("n_words") > 0, F.least(F.lit(STEPS), F.floor(worst * STEPS_PER_LIMIT))).otherwise(0)
+    measured = materialize(measure(docs).withColumns({
+        "lang": F.coalesce("lang", F.lit("")), "base_failed": failed, "badness": badness.cast("int")}), "measures")
+    cutoffs = materialize(certify(measured, labels), "cutoffs")
+    passed = F.coalesce(F.col("badness") < F.col("cutoff"), F.lit(True))
     return measured.join(cutoffs, "lang", "left").select(
-        "doc_id", *_COUNTS[:5], "base_failed", (~F.col("base_failed") & F.coalesce(passed, F.lit(True))).alias("kept"))
+        "doc_id", *_COUNTS[:5], "base_failed", (~F.col("base_failed") & passed).alias("kept"))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,6 +137,19 @@ def test_quality_measures_and_exact_bounds(docs):
     assert quality_rules.strictest_cutoff([0], 10, 0.02, 0.01) is None
 
 
+def test_small_languages_get_a_cutoff(spark):
+    """Made-up texts: 100 good ones in each of four languages, five in a fifth, and one full of symbols in each."""
+    sizes = {"de": 100, "en": 100, "es": 100, "fr": 100, "pt": 5}
+    good = [(lang, sentence(30)) for lang, n in sizes.items() for _ in range(n)]
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(good)]
+    junk = [(1000 + i, sentence(30).replace(" ", " ## "), lang) for i, lang in enumerate(sizes)]
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in rows], "doc_id bigint, quality int")
+    judged = by_id(quality_rules.judge_documents(
+        spark.createDataFrame(rows + junk, "doc_id bigint, text string, lang string"), labels))
+    assert [judged[i][-1] for i, _, _ in junk] == [False, False, False, False, True]
+    assert all(judged[i][-1] for i, _, _ in rows)
+
+
 def test_leaks_with_edits(docs):
     item = "Which of these made up answers is the right one for the question asked here?"
     edited = item.upper().replace("RIGHT", "RIGT").replace("QUESTION", "QUESTIOM")
