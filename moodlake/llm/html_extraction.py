@@ -31,10 +31,24 @@ BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol"
                        "blockquote", "figure", "figcaption", "th", "hr", "address", "details", "summary"}
 # Never part of the article; a header is, if it stands inside one.
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "header", "head"}
-NOISE = regex.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|side|widget|footer|header|masthead|comments?|replies|disqus|share|social|related|"
-    r"recommended|newsletter|subscribe|login|search|pagination|pager)(?![a-z])", regex.I)
+_NOISE = (r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notice|popup|modal|nav[a-z]*|menu|"
+          r"breadcrumbs?|sidebar|side|widget|footer|header|masthead|comments?|replies|disqus|share|social|related|"
+          r"recommended|newsletter|subscribe|login|search|pagination|pager)")
+_PART = (r"(?:site|page|main|global|primary|secondary|top|bottom|left|right|mobile|desktop|sticky|sub|mega|dropdown|wp|"
+         r"google|gdpr|user|post|posts|entry|article|area|list|box|bar|container|wrapper|wrap|section|block|inner|body|"
+         r"links?|buttons?|form|items?|title|\d+)")
+# A whole name such as "ad-1", "main-nav" or "cookie-banner"; "no-sidebar" and "has-nav" say something else.
+NOISE = regex.compile(rf"(?:{_PART}[-_]+)*+{_NOISE}\d*(?:[-_]+(?:{_NOISE}|{_PART})\d*)*", regex.I)
+READERS = regex.compile(r"(?<![a-z])(?:comments?|replies|disqus)(?![a-z])", regex.I)
+
+
+def names(attributes: str) -> list[str]:
+    """The classes, id and role of a tag."""
+    return " ".join("".join(filter(None, m)) for m in CLASS.findall(attributes)).split()
+
+
+def is_noise(labels: list[str]) -> bool:
+    return any(NOISE.fullmatch(label) for label in labels)
 
 
 @dataclass
@@ -66,6 +80,54 @@ class Page:
         return "\n".join(self.blocks[i] for i in inside)
 
 
+def article_wrappers(source: str, tags: list[regex.Match]) -> set[int]:
+    """Where forms and containers named like noise start that hold the article all the same.
+
+    They enclose a main element or the longest article element, or hold most of the text
+    outside links. Readers' comments may well be longer than the article, so their length
+    says nothing.
+    """
+    written = at = 0
+    in_link = False
+    stack: list[tuple[str, int, int, list[str]]] = []
+    suspects: list[tuple[int, int, int, bool]] = []
+    articles: list[tuple[int, int]] = []
+    mains: list[int] = []
+
+    def pop() -> None:
+        name, start, before, labels = stack.pop()
+        if name == "main":
+            mains.append(start)
+        elif name == "article":
+            if not is_noise(labels):
+                articles.append((written - before, start))
+        elif name == "form" or name not in ("html", "body") and is_noise(labels):
+            suspects.append((start, at, written - before, any(map(READERS.search, labels))))
+
+    for tag in tags:
+        if not in_link:
+            written += len(source[at:tag.start()].strip())
+        at = tag.end()
+        name = (tag[3] or "").lower()
+        if name == "a":
+            in_link = not tag[2]
+        if name not in CONTAINERS and name != "form":
+            continue
+        if not tag[2]:
+            stack.append((name, tag.start(), written, names(tag[4])))
+        elif any(name == other for other, *_ in stack):
+            while stack[-1][0] != name:
+                pop()
+            pop()
+    written += len(source[at:].strip())
+    at = len(source)
+    while stack:
+        pop()
+    marks = mains + [start for _, start in [max(articles, default=(0, -1))]]
+    return {start for start, end, length, readers in suspects
+            if any(start < mark < end for mark in marks) or 2 * length > written and not readers}
+
+
 def read_page(source: str) -> Page:
     """Split a page into blocks and score its containers.
 
@@ -76,6 +138,8 @@ def read_page(source: str) -> Page:
     stack: list[tuple[str, Container | None, bool]] = []
     hidden = in_link = 0
     at = 0
+    tags = list(TOKEN.finditer(source))
+    wrappers = article_wrappers(source, tags)
 
     def close_block() -> None:
         nonlocal links
@@ -95,7 +159,7 @@ def read_page(source: str) -> Page:
         if container:
             container.last = len(page.blocks)
 
-    for token in TOKEN.finditer(source):
+    for token in tags:
         if token.start() > at and not hidden:
             pieces.append(source[at:token.start()])
             links += in_link and token.start() - at
@@ -119,13 +183,13 @@ def read_page(source: str) -> Page:
             while stack.pop()[0] != "head":
                 pass
             hidden = 0
-        labels = " ".join("".join(filter(None, m)) for m in CLASS.findall(token[4]))
+        labels = names(token[4])
         inside = any(tag in ("article", "main") for tag, _, _ in stack)
-        hides = name in ASIDE and not (name == "header" and inside) or (
-            name not in ("html", "body", "main", "article") and bool(NOISE.search(labels)))
+        hides = token.start() not in wrappers and (name in ASIDE and not (name == "header" and inside) or (
+            name not in ("html", "body", "main", "article") and is_noise(labels)))
         container = None
         if name in CONTAINERS and not hides and not hidden:
-            label = name + "".join(f".{part}" for part in sorted(set(regex.sub(r"\d+", "", labels).split())))
+            label = name + "".join(f".{part}" for part in sorted({regex.sub(r"\d+", "", part) for part in labels} - {""}))
             above = next((c.path for _, c, _ in reversed(stack) if c), "")
             container = Container(f"{above}/{label}", len(page.blocks))
             page.containers.append(container)
@@ -162,7 +226,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Columns page_id, url, text, n_chars: the article of every page, one row per row of ``pages``.
 
     Blocks are joined by a line feed; white space inside a block becomes one space. Menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
+    headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out,
+    unless the article itself stands in them.
     A null or empty page has an empty text. Pages without a host vote together. Repeated
     pages vote and are extracted each time; null ids and addresses stay null. Other columns
     are ignored.

@@ -173,6 +173,15 @@ def test_page_text(spark):
     assert got == {0: want, 1: want, 2: want, 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='content no-sidebar'>{}</div>", "<section class='post no-comments has-nav'>{}</section>", "<form>{}</form>",
+    "<div class=widget>{}</div>", "<form><div id=sidebar><article>{}</article></div></form>"])
+def test_wrappers_keep_the_article(wrapper):
+    body = wrapper.format("<h1>Title</h1><p>The article goes on for a while.</p>")
+    page = html_extraction.read_page(f"<body><div class='main-nav'>Menu</div>{body}<div class='cookie-banner'>Cookies!</div>")
+    assert page.text(None) == "Title\nThe article goes on for a while."
+
+
 def test_surrogates(spark):
     """Names, numbers and addresses are made up."""
     rows = [(0, "Mail Ana@corp.example.com or ana@corp.example.com"), (1, "Mrs Ana Kent met Mr Kent at 10.1.2.3."),
