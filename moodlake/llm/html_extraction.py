@@ -3,7 +3,9 @@
 Pages of one host share a template. Each page scores its containers by the text they
 hold outside links and votes for the path of the best one: tags with classes, without
 numbers. Spark counts the votes per host, and every page is read again at its host's
-winning path. A page without that path uses its own best container.
+winning path. A page without that path uses its own best container. Since headlines,
+leads and further sections often stand beside the best container, the text is that of
+the whole article around it.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ TOKEN = regex.compile(
 CLASS = regex.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", regex.I)
 
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "tr", "table", "tbody", "center"}
-BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre",
-                       "blockquote", "figure", "figcaption", "th", "hr", "address", "details", "summary"}
+HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6"}
+BLOCKS = CONTAINERS | HEADLINES | {"p", "li", "ul", "ol", "dl", "dt", "dd", "pre",
+                                   "blockquote", "figure", "figcaption", "th", "hr", "address", "details", "summary"}
 # Never part of the article; a header is, if it stands inside one.
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "header", "head"}
 _NOISE = (r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notice|popup|modal|nav[a-z]*|menu|"
@@ -53,19 +56,32 @@ def is_noise(labels: list[str]) -> bool:
 
 @dataclass
 class Container:
-    """An open or finished container: its path, its blocks' positions, and the text it holds itself."""
+    """An open or finished container: its path, its blocks' positions, and the text it holds itself.
+
+    ``above`` is the container around it, ``article`` the outermost article element that it is
+    or stands in, and ``main`` the same for main elements.
+    """
 
     path: str
     first: int
     last: int = 0
     score: float = 0.0
+    above: Container | None = None
+    article: Container | None = None
+    main: Container | None = None
 
 
 @dataclass
 class Page:
-    """The text blocks of a page outside its menus and the like, and its containers."""
+    """The text blocks of a page outside its menus and the like, and its containers.
+
+    ``linked`` says how much of each block is links; those of a page's title don't count.
+    Headlines that are links to other pages are not in ``headlines``.
+    """
 
     blocks: list[str] = field(default_factory=list)
+    linked: list[int] = field(default_factory=list)
+    headlines: set[int] = field(default_factory=set)
     containers: list[Container] = field(default_factory=list)
 
     def best(self, path: str | None = None) -> Container | None:
@@ -74,10 +90,30 @@ class Page:
         return max(fitting, key=lambda c: c.score, default=None)
 
     def text(self, path: str | None) -> str:
-        """All blocks of the containers at the path, or else of the best one."""
-        chosen = [c for c in self.containers if c.path == path and c.score > 0] or [self.best()]
-        inside = sorted({i for c in chosen if c for i in range(c.first, c.last)})
-        return "\n".join(self.blocks[i] for i in inside)
+        """All blocks of the articles around the containers at the path, or else around the best one."""
+        chosen = [c for c in self.containers if c.path == path and c.score > 0] or [c for c in [self.best()] if c]
+        inside = {i for c in chosen for i in range(c.first, c.last)}
+        if chosen and chosen[0].article:
+            for article in {id(c.article): c.article for c in chosen}.values():
+                inside.update(range(article.first, article.last))
+        elif chosen and chosen[0].main:
+            for main in {id(c.main): c.main for c in chosen}.values():
+                inside.update(i for i in range(main.first, main.last) if not self._mostly_links([i]))
+        elif chosen:
+            self._widen(chosen[0], inside)
+        return "\n".join(self.blocks[i] for i in sorted(inside))
+
+    def _mostly_links(self, blocks: list[int]) -> bool:
+        return 2 * sum(self.linked[i] for i in blocks) > sum(len(self.blocks[i]) for i in blocks)
+
+    def _widen(self, inner: Container, inside: set[int]) -> None:
+        """Add what stands around a container, outwards until that is mostly links without a headline."""
+        while outer := inner.above:
+            around = [i for i in (*range(outer.first, inner.first), *range(inner.last, outer.last)) if i not in inside]
+            if self._mostly_links(around) and self.headlines.isdisjoint(around):
+                break
+            inside.update(i for i in around if not self._mostly_links([i]))
+            inner = outer
 
 
 def article_wrappers(source: str, tags: list[regex.Match]) -> set[int]:
@@ -135,18 +171,22 @@ def read_page(source: str) -> Page:
     less the text of links, and half of that goes to its parent.
     """
     page, pieces, links = Page(), [], 0
+    root = Container("", 0)
     stack: list[tuple[str, Container | None, bool]] = []
     hidden = in_link = 0
     at = 0
     tags = list(TOKEN.finditer(source))
     wrappers = article_wrappers(source, tags)
 
-    def close_block() -> None:
+    def close_block(name: str = "") -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
             page.blocks.append(text)
+            if name == "h1" or name in HEADLINES and not links:
+                page.headlines.add(len(page.linked))
+            page.linked.append(0 if name == "h1" else links)
             owners = [c for _, c, _ in stack if c][-2:]
             for share, owner in zip((1.0, 0.5), reversed(owners)):
                 owner.score += share * (len(text) - 2 * links)
@@ -170,7 +210,7 @@ def read_page(source: str) -> Page:
         elif name == "a":
             in_link = not token[2]
         if name in BLOCKS or name in ASIDE:
-            close_block()
+            close_block(name if token[2] else "")
         if name not in CONTAINERS and name not in ASIDE:
             continue
         if token[2]:
@@ -190,8 +230,10 @@ def read_page(source: str) -> Page:
         container = None
         if name in CONTAINERS and not hides and not hidden:
             label = name + "".join(f".{part}" for part in sorted({regex.sub(r"\d+", "", part) for part in labels} - {""}))
-            above = next((c.path for _, c, _ in reversed(stack) if c), "")
-            container = Container(f"{above}/{label}", len(page.blocks))
+            above = next((c for _, c, _ in reversed(stack) if c), root)
+            container = Container(f"{above.path}/{label}", len(page.blocks), above=above)
+            container.article = above.article or (container if name == "article" else None)
+            container.main = above.main or (container if name == "main" else None)
             page.containers.append(container)
         stack.append((name, container, hides))
         hidden += hides
@@ -200,6 +242,7 @@ def read_page(source: str) -> Page:
     close_block()
     while stack:
         pop()
+    root.last = len(page.blocks)
     if not page.containers and page.blocks:
         page.containers.append(Container("", 0, len(page.blocks), 1.0))
     return page

@@ -182,6 +182,17 @@ def test_wrappers_keep_the_article(wrapper):
     assert page.text(None) == "Title\nThe article goes on for a while."
 
 
+@pytest.mark.parametrize("page", ["<article>{}</article>", "<main>{}</main>", "<div class=page>{}</div>", "{}"])
+def test_headline_and_sections_beside_the_body_are_kept(page):
+    """The middle section wins by far, and a list of links follows."""
+    long = "The long part goes on and on. " * 20
+    parts = (f"<h1><a href=x>Title</a></h1><p>Lead.</p><div class=text><p>{long}</p></div>"
+             "<div class=more><p>One more section.</p></div>")
+    read = html_extraction.read_page(
+        f"<body><div class=top><a href=a>One of many links</a> <a href=b>and another, with a longer text</a></div>{page.format(parts)}")
+    assert read.text(read.best().path).split("\n") == ["Title", "Lead.", long.strip(), "One more section."]
+
+
 def test_surrogates(spark):
     """Names, numbers and addresses are made up."""
     rows = [(0, "Mail Ana@corp.example.com or ana@corp.example.com"), (1, "Mrs Ana Kent met Mr Kent at 10.1.2.3."),
