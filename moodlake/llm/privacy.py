@@ -17,19 +17,42 @@ from moodlake.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # Titles that tell a person's gender, in the languages and scripts covered.
-FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа", "κυρία", "Κυρία"]
-MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "Господин", "κύριος", "Κύριος"]
-_TITLE = rf"(?:{'|'.join(FEMALE + MALE)})\.? "
+FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta",
+          "Doña", "Dra", "госпожа", "Госпожа", "κυρία", "Κυρία"]
+MALE = ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "господин", "Господин", "κύριος", "Κύριος"]
+OTHER = ["Mx", "Dr", "Doctor", "Prof", "Professor", "Docteur", "Professeur", "Doktor", "Profesor", "Profesora", "доктор",
+         "Доктор", "профессор", "Профессор", "δρ", "Δρ", "καθηγητής", "Καθηγητής"]
+# Words that a name follows.
+CUES = ["[Mm]y name is", "[Nn]ame:", "[Ii]ch heiße", "[Mm]ein Name ist", "[Jj]e m['’]appelle", "[Mm]e llamo",
+        "[Mm]i nombre es", "[Мм]еня зовут", "[Μμ]ε λένε"]
+_TITLES = rf"(?:(?:{'|'.join(FEMALE + MALE + OTHER)})\.? )"
+_TITLE = rf"(?:(?:{'|'.join(CUES)}) {_TITLES}*|{_TITLES}+)"
+_STARTS = "".join(sorted({title[0] for title in FEMALE + MALE + OTHER} | set("MmNnIiJjМмΜμ")))
+_HEX4 = "[0-9A-Fa-f]{1,4}"
+_END = r"(?![\p{L}\p{N}])"
+_CARD16 = r"\d{4}(?:[ -]?\d{4}){3}"
 # What is looked for, tried in this order wherever no letter or digit stands before.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
-    "card": r"\d{4}(?:[ -]?\d{4}){3}(?!\d)",
+    "ipv6": rf"(?=[0-9A-Fa-f:]*\d)(?:(?:{_HEX4}:){{7}}{_HEX4}|"
+            rf"{_HEX4}(?::{_HEX4}){{0,5}}::(?:{_HEX4}(?::{_HEX4}){{0,5}})?)(?![\p{{L}}\p{{N}}:])",
+    # Of the United States, Spain (two kinds), Britain and France.
+    "national_id": r"(?:(?!000|666|9)\d{3}-\d{2}-\d{4}(?!-)|\d{8}-?[A-HJ-NP-TV-Z]|[XYZ]-?\d{7}-?[A-HJ-NP-TV-Z]|"
+                   r"[A-CEGHJ-PR-TW-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]|"
+                   rf"[12] ?\d{{2}} ?(?:0[1-9]|1[0-2]) ?\d{{2}} ?\d{{3}} ?\d{{3}} ?\d{{2}}){_END}",
+    "card": rf"(?:{_CARD16}(?!\d|[ -]?\d{{3}}{_END})|{_CARD16}[ -]?\d{{3}}{_END}|"
+            rf"3\d{{3}}[ -]?\d{{6}}[ -]?\d{{4,5}}{_END}|[2-6]\d{{12,18}}{_END})",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "secret": r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|"
               r"sk-[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9])",
-    "name": rf"(?=[FHMSгГκΚ]){_TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    # With an area code in brackets or three groups, or with a leading zero; dates are none.
+    "local_phone": r"(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0[1-9]\d{8,10}|"
+                   r"(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))(?=(?:[ /.-]?\d){9,12}(?!\d))"
+                   rf"0[1-9]\d{{0,3}}[ /.-]\d{{2,8}}(?:[ .-]\d{{2,4}}){{0,4}}){_END}",
+    "name": rf"(?=[{_STARTS}]){_TITLE}(?:\p{{Lu}}\. )*\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?"
+            r"(?: \p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?)?",
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
@@ -52,9 +75,25 @@ def kind_of(value: Column) -> Column:
     return kind
 
 
+def is_personal(value: Column) -> Column:
+    """Whether a found value is one: digits that are not in the usual four groups need a card's check digit."""
+    digits = F.regexp_replace(value, "[ -]", "")
+    return (kind_of(value) != "card") | value.rlike(f"^{_CARD16}$") | F.call_function("luhn_check", digits)
+
+
+def _whole_ipv6(value: Column) -> Column:
+    """All eight groups in lower case, without leading zeros."""
+    groups = F.size(F.filter(F.split(value, ":"), lambda group: group != ""))
+    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), F.lit(8) - groups))
+    return F.regexp_replace(F.lower(F.rtrim(F.replace(value, F.lit("::"), zeros), F.lit(":"))),
+                            "(^|:)0+(?=[0-9a-f])", "$1")
+
+
 def identity(kind: Column, value: Column) -> Column:
     """What makes two spellings the same: numbers ignore separators, the rest ignores case."""
-    return (F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", ""))
+    return (F.when(kind.isin("phone", "local_phone", "card"), F.regexp_replace(value, r"\D", ""))
+            .when(kind == "national_id", F.regexp_replace(value, "[ -]", ""))
+            .when(kind == "ipv6", _whole_ipv6(value))
             .when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
             .when(kind == "name", F.lower(F.regexp_replace(value, f"^{_TITLE}", "")))
             .otherwise(F.lower(value)))
@@ -91,7 +130,7 @@ def _made_name(value: Column, key: Column, attempt: Column) -> Column:
     """Title kept; each name made of syllables, the given name with an ending of the title's gender."""
     title = F.regexp_extract(value, f"^{_TITLE}", 0)
     words = F.split(F.regexp_replace(value, f"^{_TITLE}", ""), " ")
-    female = title.rlike(f"^(?:{'|'.join(FEMALE)})")
+    female = title.rlike(rf"(?:^| )(?:{'|'.join(FEMALE)})\.? ")
 
     def made(word: Column, i: Column) -> Column:
         given = (F.size(words) == 2) & (i == 0)
@@ -116,11 +155,13 @@ def surrogate(kind: Column, value: Column, same: Column, key: str, attempt: Colu
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         F.conv(F.substr(stream, i * 2 + 1, F.lit(2)), 16, 10).cast("int") % 254 + 1).cast("string")), ".")
     kept = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+", 0)).when(
+        kind == "local_phone", F.regexp_extract(value, r"^(?:1[ .-]|0)?", 0)).when(
         kind == "iban", F.substr(value, F.lit(1), F.lit(2))).otherwise("")
     tail = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
     inner = F.substr(value, F.length(kept) + 1, F.length(value) - F.length(kept) - F.length(tail))
     hexadecimal = F.substr(stream, F.lit(1), F.length(value))
-    return (F.when(kind == "ip", octets).when(kind == "name", _made_name(value, secret, turn))
+    groups = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.substr(stream, i * 4 + 1, F.lit(4))), ":")
+    return (F.when(kind == "ip", octets).when(kind == "ipv6", groups).when(kind == "name", _made_name(value, secret, turn))
             .when(value.rlike("^[0-9a-f]{32,128}$") & (kind == "secret"), hexadecimal)
             .when(value.rlike("^[0-9A-F]{32,128}$") & (kind == "secret"), F.upper(hexadecimal))
             .otherwise(F.concat(kept, _refill(inner, stream), tail)))
@@ -159,18 +200,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` is a secret: without it surrogates can't be linked to values. Null and empty
     texts stay as they are, and so do texts without personal data. Repeated rows change
-    alike. ``doc_id`` may be null or repeated, since rows are matched by their text alone.
+    alike. Names are found only after a title or a cue such as "my name is". ``doc_id`` may be null or repeated, since rows are matched by their text alone.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     digest = F.md5("text")
     held = materialize(docs.select(digest.alias("_text"), found.alias("values")).where("size(values) > 0").select(
-        "_text", F.explode("values").alias("value")).distinct(), "personal_data")
+        "_text", F.explode("values").alias("value")).distinct().where(is_personal(F.col("value"))), "personal_data")
     surrogates = materialize(assign_surrogates(held.select("value").distinct(), key), "surrogates")
     maps = materialize(held.join(surrogates, "value").groupBy("_text").agg(F.map_from_entries(
         F.collect_list(F.struct("value", "surrogate"))).alias("_new")), "replacements")
     between = F.split("text", ANY, -1)
     replaced = F.concat(F.array_join(F.zip_with(F.slice(between, F.lit(1), F.size(between) - 1), found,
-                                                lambda text, value: F.concat(text, F.col("_new")[value])), ""),
+                                                lambda text, value: F.concat(text, F.coalesce(F.col("_new")[value], value))), ""),
                         F.element_at(between, -1))
     return docs.withColumn("_text", digest).join(maps, "_text", "left").withColumn(
         "text", F.when(F.col("_new").isNull(), F.col("text")).otherwise(replaced)).select(docs.columns)

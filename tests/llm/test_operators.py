@@ -208,6 +208,22 @@ def test_surrogates(spark):
     assert digits[0] == digits[1] != "14375550689"
 
 
+def test_further_kinds_of_personal_data(spark):
+    """Made-up names and numbers; the clean ones look alike but say nothing about a person."""
+    private = ["377-555-0271", "(377) 555-0271", "030 1234567", "01 23 45 67 89", "3782 822463 10005", "4222222222222",
+               "6304000000000000000", "2001:db8::8a2e:370:7334", "2001:0db8:0:0:0:8a2e:0370:7334", "219-09-9999",
+               "12345678Z", "AB 12 34 56 C", "Dr. Kent", "Prof. Ana Kent", "Frau Dr. Kent", "my name is Ana Kent",
+               "Dr J. Kent-Moor"]
+    clean = ["1712345678901", "4222222222223", "01.02.2024", "12:30:45", "std::a1", "1,234,567", "978-3-16-148410-0",
+             "3.14159", "2024-01-02", "Dr. no"]
+    rows = list(enumerate([f"See {value}, then." for value in private + clean]))
+    made = by_id(privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "key"))
+    changed = {(private + clean)[i] for i, text in rows if made[i][0] != text}
+    assert changed == set(private)
+    assert not any("Kent" in text or "Ana" in text for text, in made.values())
+    assert made[7] == made[8]
+
+
 def test_surrogates_stay_distinct(spark):
     values = spark.range(3000).selectExpr("concat('Mr ', initcap(translate(cast(id + 1000 as string), '0123456789', 'abcdefghij'))) value")
     made = privacy.assign_surrogates(values, "key").agg(F.countDistinct("surrogate"), F.count("*")).first()
