@@ -29,11 +29,10 @@ from moodlake.sources.tables import read_table
 
 # Ends every text, and stands before its first word.
 END = mix(np.array([1], np.uint64))[0]
-PAIR, WORD, FOLLOWERS = range(3)
+PAIR, WORD, ONE, TWO, MORE, KINDS = range(6)
 FLUSH_TOKENS = 1 << 22
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
-_SHARE = np.uint64(21)
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +64,21 @@ def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], *(np.add.reduceat(c[order].astype(np.int64), first) if len(keys) else c for c in counts)
 
 
+def send_counts(kind: int, half: np.ndarray, counts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pack 64-bit counts for the buckets of their half words."""
+    yield from pack(_bucket(half << _HALF, buckets), kind, counts, half, np.zeros(len(half)))
+
+
+def counts_of(table: pa.Table, kind: int, wanted: np.ndarray) -> np.ndarray:
+    """The added-up counts of one kind for each wanted half word, zero where none was sent."""
+    counts, half, _ = unpack(table, kind)
+    half, counts = _summed(half, counts)
+    if not len(half):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(half, wanted), len(half) - 1)
+    return np.where(half[at] == wanted, counts[at], 0)
+
+
 def _save(folder: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
     """Write arrays under their final names only once complete; a repeated task writes the same."""
     os.makedirs(folder, exist_ok=True)
@@ -161,9 +175,8 @@ def train(docs: DataFrame) -> Model:
         _save(folder, "pairs", key[0].as_py(), key=keys, count=times.astype(np.uint32))
         left, one, two, more = _summed(keys >> _HALF, times == 1, times == 2, times > 2)
         right, kinds = _summed(keys & _LOW, np.ones(len(keys), np.int64))
-        shares = one | two << _SHARE.astype(int) | more << (2 * _SHARE).astype(int)
-        rows = [*pack(_bucket(left << _HALF, buckets), FOLLOWERS, shares, left, np.zeros(len(left))),
-                *pack(_bucket(right << _HALF, buckets), FOLLOWERS, np.zeros(len(right)), right, kinds)]
+        rows = [row for kind, half, n in ((ONE, left, one), (TWO, left, two), (MORE, left, more), (KINDS, right, kinds))
+                for row in send_counts(kind, half[n > 0], n[n > 0], buckets)]
         words = table.filter(np.equal(table["kind"].to_numpy(), WORD)).cast(pa.schema(
             [(f.name, f.type) for f in _PACKED]))
         return pa.concat_tables([words, pa.Table.from_batches(rows, words.schema)])
@@ -171,13 +184,8 @@ def train(docs: DataFrame) -> Model:
     def word_table(key: tuple, table: pa.Table) -> pa.Table:
         _, keys, times = unpack(table, WORD)
         keys, times = _summed(keys, times)
-        shares, half, kinds = unpack(table, FOLLOWERS)
-        mask = (1 << int(_SHARE)) - 1
-        half, one, two, more, kinds = _summed(half, shares & mask, shares >> int(_SHARE) & mask,
-                                              shares >> 2 * int(_SHARE), kinds)
-        at = np.searchsorted(half, keys >> _HALF)
-        stats = {name: values[at] if len(keys) else values for name, values in
-                 (("one", one), ("two", two), ("more", more), ("kinds", kinds))}
+        stats = {name: counts_of(table, kind, keys >> _HALF) for name, kind in
+                 (("one", ONE), ("two", TWO), ("more", MORE), ("kinds", KINDS))}
         _save(folder, "words", key[0].as_py(), key=keys, count=times, **stats)
         seen = dict(zip(("kinds1", "kinds2", "kinds3", "kinds4"), _times(stats["kinds"])))
         return pa.table({name: [int(value)] for name, value in (

@@ -8,6 +8,8 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +127,16 @@ def test_language_model_is_a_distribution_and_beats_unigrams(spark):
     assert sum(10 ** r.score for r in first) < 1.0
 
 
+def test_follower_counts_may_be_large():
+    """Made-up counts beyond what 32 bits hold."""
+    half, many = np.array([3, 7], np.uint64), np.array([1 << 40, 5])
+    sent = pa.Table.from_batches([*language_model.send_counts(language_model.ONE, half, many, 1),
+                                  *language_model.send_counts(language_model.TWO, half[:1], many[1:], 1)])
+    wanted = np.array([3, 5, 7, 9], np.uint64)
+    assert language_model.counts_of(sent, language_model.ONE, wanted).tolist() == [1 << 40, 0, 5, 0]
+    assert language_model.counts_of(sent, language_model.TWO, wanted).tolist() == [5, 0, 0, 0]
+
+
 def test_quality_measures_and_exact_bounds(docs):
     empty = docs.sparkSession.createDataFrame([], "doc_id bigint, quality int")
     judged = by_id(quality_rules.judge_documents(docs, empty))
