@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from moodlake.session import run_folder
 
-_AGG = {"sum": F.sum, "max": F.max}
+_AGG = {"sum": F.sum, "max": F.max, "xor": F.bit_xor}
+_JOIN = {"sum": lambda before, here: F.coalesce(before, F.lit(0)) + here, "max": F.greatest,
+         "xor": lambda before, here: F.coalesce(before, F.lit(0)).bitwiseXOR(here)}
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -57,9 +59,6 @@ def running(df: DataFrame, group: Sequence[str], bucket: Column, bucket_desc: bo
         Window.unboundedPreceding, 0)
     totals = {}
     for i, (name, t) in enumerate(zip(names, tmp)):
-        here = agg(t).over(within)
-        before = F.col(f"_before{i}")
-        totals[name] = (F.coalesce(before, F.lit(0)) + here if fn == "sum"
-                        else F.greatest(before, here))
+        totals[name] = _JOIN[fn](F.col(f"_before{i}"), agg(t).over(within))
     joined = rows.join(offsets, [*group, "_bucket"]).withColumns(totals)
     return joined.drop("_bucket", *tmp, *[f"_before{i}" for i in range(len(tmp))])
