@@ -1,13 +1,15 @@
 """The prefix trie of all conversations: which openings they share, and what sharing them saves.
 
-1. Every turn becomes an id of its role and text, and gets its position. Positions are
-   counted in two levels, so a conversation of any length is spread over tasks.
-2. A conversation's ids stand in columns, eight positions to a row. A longer one goes on
-   in further rows, each keyed by the node that the row before it ends at.
-3. ROLLUP over those columns aggregates all prefixes at once; ``grouping_id`` tells their
+1. Every turn becomes an id of its role and text. A conversation's ids stand in columns,
+   eight positions to a row. A longer one goes on in further rows, each keyed by the node
+   that the row before it ends at.
+2. ROLLUP over those columns aggregates all prefixes at once; ``grouping_id`` tells their
    length. A node's smallest conversation names it.
-4. A conversation names the nodes from some depth to its end. Their costs and leaves are
+3. A conversation names the nodes from some depth to its end. Their costs and leaves are
    added up per conversation, and a second ROLLUP sums them over each subtree.
+
+Texts leave the first step as ids of 24 bytes. One task orders the ids of a whole conversation;
+they spill to disk if it is very long.
 """
 
 from __future__ import annotations
@@ -16,20 +18,18 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.operators.prefix import materialize, running
+from moodlake.operators.prefix import materialize
 
 # Positions that one row holds as columns.
 WIDTH = 8
-# Rows of one conversation whose running totals are taken in one window.
-STRETCH = 1024
 
 _TURNS = [f"t{i}" for i in range(1, WIDTH + 1)]
 _ROLLUP = f"""
 SELECT block, above, {", ".join(_TURNS)}, CAST({WIDTH} - bit_count(grouping_id()) AS INT) AS level,
-       min(conv_id) AS conv_id, {{measures}}
+       min(conv_id) AS conv_id, count(*) AS n_convs, {{measures}}
 FROM {{rows}} GROUP BY block, above, ROLLUP ({", ".join(_TURNS)})"""
 
 
@@ -42,14 +42,6 @@ def _turn_ids(turns: DataFrame) -> DataFrame:
                                     F.octet_length(text).cast("bigint").alias("n_bytes")).alias("id"))
 
 
-def _positions(ids: DataFrame) -> DataFrame:
-    """Add ``at``, each turn's place in its conversation from 0."""
-    order = [F.col("turn").asc_nulls_first(), F.col("id")]
-    dealt = materialize(ids.repartitionByRange("conv_id", *order).withColumn("part", F.spark_partition_id()), "turns")
-    placed = running(dealt, ["conv_id"], F.col("part"), False, order, {"at": F.lit(1)})
-    return placed.withColumn("at", F.col("at") - 1)
-
-
 def _mark(upto: str = str(WIDTH), start: str = "named_struct('a', 0L, 'b', 0L)") -> Column:
     """128 bits for the first ``upto`` turns of a row at their positions, added to ``start`` by exclusive or."""
     def half(seed: int) -> str:
@@ -59,31 +51,34 @@ def _mark(upto: str = str(WIDTH), start: str = "named_struct('a', 0L, 'b', 0L)")
 
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
-    """Columns conv_id, block, above, t1 to t8: a row for every eight turns, staged.
+    """Columns conv_id, block, above, t1 to t8, goes_on: a row for every eight turns, staged.
 
     ``above`` marks the node at which the row before it ended. Conversations of
     ``conversations`` (conv_id) without turns have one row without ids.
     """
-    placed = _positions(_turn_ids(turns)).select(
-        "conv_id", F.floor(F.col("at") / WIDTH).alias("block"), (F.col("at") % WIDTH).alias("slot"), "id")
+    ids = _turn_ids(turns)
     if conversations is not None:
-        empty = conversations.where("conv_id is not null").select("conv_id").distinct()
-        placed = placed.unionByName(empty.withColumn("block", F.lit(0)), allowMissingColumns=True)
-    rows = materialize(placed.groupBy("conv_id", "block").agg(
-        *[F.max(F.when(F.col("slot") == i, F.col("id"))).alias(t) for i, t in enumerate(_TURNS)]), "turn_blocks")
-    marked = rows.withColumns({"own": _mark(), "stretch": F.floor(F.col("block") / STRETCH)})
-    halves = {x: F.col("own")[x] for x in "ab"}
-    before = running(marked, ["conv_id"], F.col("stretch"), False, [F.col("block")], halves, "xor")
-    return materialize(before.select("conv_id", "block", F.expr("named_struct('a', a ^ own.a, 'b', b ^ own.b) AS above"), *_TURNS),
-                       "paths")
+        ids = ids.unionByName(conversations.where("conv_id is not null").select("conv_id"), allowMissingColumns=True)
+    order = Window.partitionBy("conv_id").orderBy(F.col("id").isNotNull(), F.col("turn").asc_nulls_first(), "id")
+    at = F.greatest(F.count("id").over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1, F.lit(0))
+    rows = ids.withColumn("at", at).groupBy("conv_id", F.expr(f"at div {WIDTH}").alias("block")).agg(
+        *[F.max(F.when(F.col("at") % WIDTH == i, F.col("id"))).alias(t) for i, t in enumerate(_TURNS)])
+    blocks = Window.partitionBy("conv_id").orderBy("block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.bit_xor(F.col("own")[x]).over(earlier), F.lit(0)).alias(x) for x in "ab"]
+    return materialize(rows.withColumn("own", _mark()).select(
+        "conv_id", "block", F.struct(*before).alias("above"), *_TURNS,
+        F.lead("block").over(blocks).isNotNull().alias("goes_on")), "paths")
 
 
 def _roll_up(paths: DataFrame, measures: str) -> DataFrame:
-    """All prefixes of all rows with their measures, each node once."""
+    """All prefixes of all rows, each node once, with its marks, its parent's, and what its last text costs."""
     rolled = paths.sparkSession.sql(_ROLLUP.replace("{measures}", measures), rows=paths)
     last = F.get(F.array(*_TURNS), F.col("level") - 1)
-    return (rolled.withColumns({"last": last, "depth": F.col("block") * WIDTH + F.col("level")})
-            .where("last is not null or depth = 0"))
+    rolled = rolled.withColumns({"last": last, "depth": F.col("block") * WIDTH + F.col("level")})
+    return rolled.where("last is not null or depth = 0").withColumns({
+        "node": _mark(start="above"), "parent": F.when(F.col("depth") > 0, _mark("level - 1", "above")),
+        "cost": (F.col("n_convs") - 1) * F.coalesce("last.n_bytes", F.lit(0))}).drop("last", "above", "block", *_TURNS)
 
 
 def build_trie(paths: DataFrame) -> DataFrame:
@@ -99,34 +94,32 @@ def build_trie(paths: DataFrame) -> DataFrame:
     same number all count, in the order of their digests. Rows without a conv_id are left
     out. Without conversations the result is empty. Other columns are ignored.
     """
-    rolled = _roll_up(paths, "count(*) AS n_convs")
-    nodes = materialize(rolled.select(
-        "conv_id", "depth", "n_convs", _mark(start="above").alias("node"),
-        F.when(F.col("depth") > 0, _mark("level - 1", "above")).alias("parent"),
-        ((F.col("n_convs") - 1) * F.coalesce("last.n_bytes", F.lit(0))).alias("cost")), "trie_nodes")
+    size = " + ".join(f"int({t} IS NOT NULL)" for t in _TURNS)
+    nodes = materialize(_roll_up(paths, f"max(if(goes_on, {WIDTH + 1}, {size})) AS longest").withColumn(
+        "leaf", (F.col("longest") == F.col("level")).cast("bigint")), "trie_nodes")
+    named = nodes.groupBy("conv_id").agg(
+        F.sum("cost").alias("own_cost"), F.sum("leaf").alias("own_leaves"), F.min("depth").alias("top"),
+        F.min_by("parent", "depth").alias("node"))
+    named = materialize(named.join(nodes.select("node", F.col("conv_id").alias("top_parent")), "node", "left")
+                        .drop("node"), "named_nodes")
+
+    summed = _roll_up(paths.join(named.select("conv_id", "own_cost", "own_leaves"), "conv_id", "left"),
+                      "sum(own_cost) AS below, sum(own_leaves) AS n_leaves")
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
         F.count("*").alias("n_children"))
-    nodes = materialize(nodes.join(children, "node", "left").fillna(0, ["n_children"]), "trie_family")
-
-    named = nodes.groupBy("conv_id").agg(
-        F.sum("cost").alias("cost"), F.sum((F.col("n_children") == 0).cast("bigint")).alias("leaves"),
-        F.min("depth").alias("depth"), F.min_by("parent", "depth").alias("parent"))
-    named = materialize(named, "named_nodes")
-    sums = _roll_up(paths.join(named.select("conv_id", "cost", "leaves"), "conv_id", "left"),
-                    "sum(cost) AS below, sum(leaves) AS n_leaves").select("conv_id", "depth", "below", "n_leaves")
-    tops = named.where("parent is not null").select("conv_id", "depth", F.col("parent").alias("node")).join(
-        nodes.select("node", F.col("conv_id").alias("top_parent")), "node").drop("node")
-    stretch = F.floor(F.col("depth") / STRETCH)
-    spent = running(nodes, ["conv_id"], stretch, False, [F.col("depth")], {"spent": F.col("cost")})
-    return spent.join(sums, ["conv_id", "depth"]).join(tops, ["conv_id", "depth"], "left").select(
-        "conv_id", "depth", F.when(F.col("depth") > 0, F.coalesce("top_parent", "conv_id")).alias("parent_conv_id"),
-        "n_convs", "n_children", "n_leaves",
-        (F.col("below") - F.col("spent") + F.col("cost")).alias("saved_tokens"), "node")
+    above = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    return (summed.join(children, "node", "left")
+            .withColumn("spent", F.coalesce(F.sum("cost").over(above), F.lit(0)))
+            .join(named.select("conv_id", "top", "top_parent"), "conv_id").select(
+        "conv_id", "depth", F.when(F.col("depth") == F.col("top"), F.col("top_parent")).otherwise(
+            F.col("conv_id")).alias("parent_conv_id"),
+        "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves",
+        (F.col("below") - F.col("spent")).alias("saved_tokens"), "node"))
 
 
 def conversation_ends(paths: DataFrame) -> DataFrame:
     """Columns conv_id, node: the node that is the whole of each conversation."""
-    return paths.groupBy("conv_id").agg(F.max_by(_mark(start="above"), "block").alias("node"))
+    return paths.where("not goes_on").select("conv_id", _mark(start="above").alias("node"))
 
 
 def ends_checksums(ends: DataFrame) -> DataFrame:

@@ -69,8 +69,7 @@ def test_trie_matches_plain_version(spark, turns):
     assert spark_trie(turns, silent) == plain_trie(conversations(), [0, 3, 99])
 
 
-def test_trie_splits_long_conversations(turns, monkeypatch):
-    monkeypatch.setattr(prefix_trie, "STRETCH", 2)
+def test_trie_without_silent_conversations(turns):
     assert spark_trie(turns) == plain_trie(conversations())
 
 
