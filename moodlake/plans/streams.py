@@ -11,6 +11,9 @@ key drains.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +26,17 @@ from moodlake.operators.tracking import TRACK_SCHEMA
 from moodlake.plans.medallion import landed_silver
 from moodlake.schemas import EVENT_FIELDS
 from moodlake.session import ensure_utc, run_folder
-from moodlake.sources.events import (landed_models, model_folder, read_event_batches,
-                                     write_event_batches)
+from moodlake.sources.events import read_event_batches, write_event_batches
 from moodlake.sources.tables import read_table
 from moodlake.streaming import pipeline, replay
 from moodlake.streaming.moods import frame_mood_stream
 from moodlake.streaming.stateful import end_marker, machine_stream
 
 
-def _land(spark: SparkSession, tables_dir: str, base: str) -> dict[str, str]:
-    """Write the detections as landed batch files; the folder of each model."""
-    det = read_table(spark, tables_dir, "detections")
-    write_event_batches(det, f"{base}/landing")
-    return {m: model_folder(f"{base}/landing", m) for m in landed_models(det)}
+def _land(spark: SparkSession, tables_dir: str, base: str) -> str:
+    """Write the detections as landed batch files, in a folder per model; the folder above those."""
+    write_event_batches(read_table(spark, tables_dir, "detections"), f"{base}/landing")
+    return f"{base}/landing"
 
 
 def event_batch_export(spark: SparkSession, tables_dir: str,
@@ -86,7 +87,7 @@ def medallion_streaming(spark: SparkSession, tables_dir: str,
     pipeline.run_to_end(pipeline.silver_stream(bronze), f"{base}/silver", f"{ck}/silver",
                         pipeline.SILVER_PARTITIONS)
     gold = medallion.windowed_gold(replay.counted_windows(landed_silver(spark, tables_dir)))
-    packed = pipeline.pack_by_layout(gold, pipeline.GOLD_PARTITIONS, "win_start", "day")
+    packed = pipeline.pack_by_layout(pipeline.mark_blank_sources(gold), pipeline.GOLD_PARTITIONS, "win_start", "day")
     packed.write.mode("errorifexists").partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
     return pipeline.read_gold(spark, f"{base}/gold", gold.schema)
 
@@ -105,11 +106,44 @@ def live_gold_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def resume_gold(spark: SparkSession, base: str) -> DataFrame:
     """Aggregate the files of ``base/silver`` that Gold has not seen, in order; the whole Gold table."""
     schema = spark.read.parquet(f"{base}/silver").schema
-    gold = pipeline.gold_stream(pipeline.table_stream(spark, f"{base}/silver", schema, max_files=1))
+    gold = pipeline.mark_blank_sources(
+        pipeline.gold_stream(pipeline.table_stream(spark, f"{base}/silver", schema, max_files=1)))
     pipeline.run_to_end(gold, f"{base}/gold", f"{base}/_checkpoints/gold", pipeline.GOLD_PARTITIONS)
     return pipeline.read_gold(spark, f"{base}/gold", gold.schema)
 
 
+def medallion_live(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   triggers: Sequence[str] = pipeline.TRIGGERS) -> DataFrame:
+    """Run all three layers live while files land, stop and resume them midway, and reconcile what they hold.
+
+    The layers start before the first file. Once Bronze has taken rows they are all
+    stopped, wherever each of them is; the later half of the files lands after they
+    have resumed. One row per model and camera says how many events landed, how many
+    Bronze and Silver hold, and how many the windows of Gold count.
+    """
+    ensure_utc(spark)
+    base = out_dir or run_folder(spark, "medallion_live")
+    det = read_table(spark, tables_dir, "detections")
+    middle = det.select(F.percentile_approx(F.unix_micros("landed_ts"), 0.5)).first()[0]
+    early = F.unix_micros("landed_ts") <= F.lit(middle)
+
+    queries = pipeline.start_medallion(spark, f"{base}/landing", base, triggers=triggers)
+    write_event_batches(det.filter(early), f"{base}/landing", mode="append")
+    pipeline.run_together(queries, until=lambda: middle is None or pipeline.rows_taken(queries[0]) > 0)
+    queries = pipeline.start_medallion(spark, f"{base}/landing", base, triggers=triggers)
+    write_event_batches(det.filter(~early), f"{base}/landing", mode="append")
+    pipeline.take_all(queries)
+
+    gold = pipeline.read_gold(spark, f"{base}/gold", medallion.gold_kpis(landed_silver(spark, tables_dir)).schema)
+    held = {"landed_rows": det, "bronze_rows": pipeline.read_bronze(spark, f"{base}/bronze"),
+            "silver_rows": pipeline.read_silver(spark, f"{base}/silver"), "gold_detections": gold}
+    counts = [rows.groupBy("model", "source_id").agg(
+        (F.sum("detections") if rows is gold else F.count("*")).alias(name)) for name, rows in held.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return together.groupBy("model", "source_id").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in held])
+
+
 def gold_restatement(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite Gold with the events that came too late for the stream; the rows that changed.
 

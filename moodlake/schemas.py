@@ -39,10 +39,6 @@ BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "10 seconds"
 GOLD_TRIGGER = "20 seconds"
 
-# Detector classes 0-8 in manifest order (the YOLO vocabulary).
-DETECTOR_CLASSES = ["happy", "sad", "angry", "neutral", "disgust", "surprise",
-                    "fear", "contempt", "sleepy"]
-
 # Label a frame gets when nobody is seen, and the label whose display
 # ordinal stands in for labels without display attributes.
 DEFAULT_MOOD = "neutral"

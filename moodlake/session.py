@@ -8,7 +8,6 @@ gets a fresh private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -85,14 +84,5 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_part(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def make_dirs(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_part(path), exist_ok=True)

@@ -61,8 +61,7 @@ def test_batch_files_hold_at_most_100_rows(spark, sf001):
 def test_bronze_restart_adds_no_rows(spark, sf001):
     base = tempfile.mkdtemp(prefix="bronze-")
     first = streams.bronze_landing(spark, sf001, out_dir=base).count()
-    landing = {m: f"{base}/landing/model={m}" for m in ("ViT", "YOLO")}
-    pipeline.run_to_end(pipeline.bronze_stream(spark, landing), f"{base}/bronze",
+    pipeline.run_to_end(pipeline.bronze_stream(spark, f"{base}/landing"), f"{base}/bronze",
                         f"{base}/_checkpoints/bronze", pipeline.BRONZE_PARTITIONS)
     assert pipeline.read_bronze(spark, f"{base}/bronze").count() == first
     assert first == read_table(spark, sf001, "detections").count()
@@ -236,3 +235,46 @@ def test_live_layers_lose_and_repeat_nothing_over_a_restart(spark, odd):
               silver_filter(det).select("ts_ms", "cls_name", "model"))
     gold = spark.read.parquet(f"{base}/gold")
     assert gold.count() == gold.select("source_id", "cls_name", "model", "win_start").distinct().count() > 0
+
+
+def test_bronze_keeps_events_of_unnamed_and_oddly_named_models(spark, odd):
+    """Made-up model names: null, empty, and one that folder names have to escape."""
+    det = read_table(spark, odd, "detections").limit(300).withColumn("model", F.expr(
+        "CASE det_idx WHEN 0 THEN NULL WHEN 1 THEN '' WHEN 2 THEN 'a/b=% 007' ELSE '007' END"))
+    det = materialize(det)
+    base = tempfile.mkdtemp(prefix="models-")
+    write_event_batches(det, f"{base}/landing")
+    pipeline.start_medallion(spark, f"{base}/landing", base, available_now=True)
+    named = F.coalesce("model", F.lit(""))
+    same_rows(pipeline.read_bronze(spark, f"{base}/bronze").groupBy(named).count(), det.groupBy(named).count())
+    same_rows(pipeline.read_silver(spark, f"{base}/silver").groupBy(named).count(),
+              silver_filter(det).groupBy(named).count())
+
+
+def test_live_layers_hold_what_landed(spark, odd):
+    """Started on nothing, stopped midway and resumed. Cameras with no name and an empty one stay apart."""
+    tables = tempfile.mkdtemp(prefix="cameras-")
+    det = read_table(spark, odd, "detections").withColumn("source_id", F.expr(
+        "CASE det_idx WHEN 0 THEN '' WHEN 1 THEN '007' WHEN 2 THEN '7' ELSE source_id END"))
+    det.write.parquet(f"{tables}/detections.parquet")
+    got = streams.medallion_live(spark, tables, triggers=["1 second"] * 3)
+    names = ["model", "source_id"]
+    want = det.groupBy(*names).agg(
+        F.count("*").alias("landed_rows"), F.count("*").alias("bronze_rows"),
+        F.count_if((F.col("conf") >= 0.35) & F.col("cls_name").isNotNull()).alias("silver_rows"))
+    got = materialize(got)
+    same_rows(got.drop("gold_detections"), want)
+    assert got.filter("gold_detections > 3 * silver_rows").isEmpty()
+    assert got.agg(F.sum("gold_detections")).first()[0] > 0
+
+
+def test_one_failed_layer_ends_the_run(spark, odd):
+    """Bronze and Silver stop once Gold fails, and the caller gets Gold's error."""
+    base = tempfile.mkdtemp(prefix="failing-")
+    queries = pipeline.start_medallion(spark, f"{base}/landing", base, triggers=["1 second"] * 3)
+    queries[2].stop()
+    broken = spark.readStream.format("rate").load().select(F.raise_error(F.lit("disk of Gold is gone")).alias("x"))
+    queries[2] = broken.writeStream.format("noop").option("checkpointLocation", f"{base}/broken").start()
+    with pytest.raises(Exception, match="disk of Gold is gone"):
+        pipeline.run_together(queries)
+    assert not any(query.isActive for query in queries)
