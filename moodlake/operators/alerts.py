@@ -63,41 +63,6 @@ class GapChain(Machine):
         return out
 
 
-class PersonLabels(Machine):
-    """A person's votes and alerts over all their observations.
-
-    With ``announce``, the first label and every change under a vote of up to
-    ``frames`` observations; else change and still alerts under full votes, whose
-    gaps the same chains keep as in batch.
-    """
-
-    def __init__(self, key: tuple, announce: bool = False, frames: int = VOTE_FRAMES,
-                 cooldown_ms: int = CHANGE_COOLDOWN_MS, persist_ms: int = PERSIST_MS):
-        self.key, self.announce, self.frames = key, announce, frames
-        self.cooldown_ms, self.persist_ms = cooldown_ms, persist_ms
-        self.parts: list[pd.DataFrame] = []
-
-    def feed(self, rows: pd.DataFrame) -> list[tuple]:
-        self.parts.append(rows)
-        return []
-
-    def finish(self) -> list[tuple]:
-        rows = pd.concat(self.parts, ignore_index=True)
-        labels = rows["cls_name"].tolist()
-        recent = (labels[max(0, i - self.frames):i] for i in range(1, len(labels) + 1))
-        rows["label"] = [max(sorted(set(votes)), key=votes.count) for votes in recent]
-        rows = rows if self.announce else rows.iloc[self.frames - 1:]
-        changed = rows["label"] != rows["label"].shift()
-        if self.announce:
-            return [row[:-1] for row in GapChain(self.key, 0, "is", "change").feed(rows[changed])]
-        out = GapChain(self.key, self.cooldown_ms, "is", "change").feed(rows[changed])
-        stretch = changed.cumsum()
-        held = rows["ts_ms"] - rows["ts_ms"].groupby(stretch).transform("first") >= self.persist_ms
-        for _, still in rows[held].groupby(stretch[held]):
-            out += GapChain(self.key, self.persist_ms, "still", "still").feed(still)
-        return out
-
-
 def alert_votes(detections: DataFrame, frames: int = VOTE_FRAMES) -> DataFrame:
     """Each observation's full vote as ``label``, its change flag and its stretch."""
     return held_votes(observations(detections), frames).select(

@@ -4,33 +4,32 @@ Landing and refining run as Structured Streaming queries over event files
 with a checkpoint per layer. The watermarked KPIs are the results the live
 Gold stream emits when each landing time is one micro-batch; they are
 computed by the replay in ``moodlake.streaming.replay``, which needs only the
-arrival time of each row. The stateful jobs run the per-key machines as
-streams over the landed tables, closed by an end-of-input marker so every
-key drains.
+arrival time of each row. The stateful jobs hold rows until their run's progress
+marks cover them, and then track, smooth and alert as in batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from moodlake.functions.boxes import anchor_centre, box_centre_floor
-from moodlake.operators import kpis, medallion
-from moodlake.operators.alerts import ALERT_SCHEMA, CHANGE_SCHEMA, PersonLabels
+from moodlake.operators import alerts, kpis, medallion
 from moodlake.operators.machines import AnchoredTracker, FollowingTracker
 from moodlake.operators.prefix import materialize
-from moodlake.operators.tracking import TRACK_SCHEMA
+from moodlake.operators.tracking import TRACK_SCHEMA, anchored_centres, following_centres
 from moodlake.plans.medallion import landed_silver
 from moodlake.schemas import EVENT_FIELDS
-from moodlake.session import ensure_utc, run_folder
+from moodlake.session import ensure_state_store, ensure_utc, run_folder
 from moodlake.sources.events import read_event_batches, write_event_batches
 from moodlake.sources.tables import read_table
 from moodlake.streaming import pipeline, replay
-from moodlake.streaming.moods import frame_mood_stream
-from moodlake.streaming.stateful import end_marker, machine_stream
+from moodlake.streaming.batches import read_batches
+from moodlake.streaming.moods import MOOD_SCHEMA, complete_moods, mood_rows
+from moodlake.streaming.stateful import END_OF_RUN, MARK_SCHEMA, complete_rows, start_batch_job, tracked_frames
 
 
 def _land(spark: SparkSession, tables_dir: str, base: str) -> str:
@@ -182,92 +181,96 @@ def latency_throughput_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return kpis.windowed_latency(replay.counted_windows(landed_silver(spark, tables_dir)))
 
 
-def _table_with_end(spark: SparkSession, tables_dir: str, name: str, base: str) -> DataFrame:
-    """A table read as a stream, with a folder beside it for the end-of-input marker."""
+def _table_as_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{base}/end")
-    return (pipeline.table_stream(spark, path, schema)
-            .unionByName(pipeline.table_stream(spark, f"{base}/end", schema)))
+    return pipeline.table_stream(spark, path, spark.read.parquet(path).schema)
 
 
-def _run_and_read(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
-    """Stream all input, then the marker: however many micro-batches there are, it comes last."""
-    pipeline.run_to_end(df, f"{base}/{name}", f"{base}/_checkpoints/{name}")
-    end_marker(spark, spark.read.parquet(f"{base}/end").schema).write.mode("append").parquet(f"{base}/end")
-    pipeline.run_to_end(df, f"{base}/{name}", f"{base}/_checkpoints/{name}")
-    return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+def _start_marks(spark: SparkSession, base: str) -> DataFrame:
+    """The progress marks written to ``base/marks`` as a stream; none so far."""
+    ensure_state_store(spark)
+    pipeline.make_folder(spark, f"{base}/marks")
+    return pipeline.table_stream(spark, f"{base}/marks", MARK_SCHEMA)
 
 
-def _observation_stream(det: DataFrame) -> DataFrame:
-    return det.filter(F.col("frame_id").isNotNull() & F.col("ts_ms").isNotNull()
-                      & F.col("person_id").isNotNull() & F.col("cls_name").isNotNull())
+def _end_runs(runs: DataFrame, base: str) -> None:
+    """Mark every run of a finished table as complete."""
+    ended = runs.select("run_id").distinct().withColumn("upto", F.lit(END_OF_RUN))
+    ended.write.mode("append").parquet(f"{base}/marks")
 
 
-def person_label_stream(detections: DataFrame, mode: str) -> DataFrame:
-    """Per-person smoothing as a stream: ``mode`` ``changes`` or ``alerts``."""
-    rows = _observation_stream(detections).withColumn("landed", F.unix_micros("landed_ts"))
-    return machine_stream(
-        rows, ["run_id", "person_id"], ["cls_name"], ["ts_ms", "frame_id", "det_idx"],
-        lambda key: PersonLabels(key, announce=mode == "changes"),
-        ALERT_SCHEMA if mode == "alerts" else CHANGE_SCHEMA,
-        prefer=["landed", "ts_ms", "cls_name", "person_id"])
+def person_rows(detections: DataFrame, marks: DataFrame) -> DataFrame:
+    """The labelled observations of a detection stream, each once its run's mark covers it."""
+    seen = detections.filter(F.col("ts_ms").isNotNull() & F.col("person_id").isNotNull()
+                             & F.col("cls_name").isNotNull())
+    return complete_rows(seen.select("run_id", "frame_id", "det_idx", "ts_ms", "person_id", "cls_name",
+                                     F.unix_micros("landed_ts").alias("landed_ts")), marks)
+
+
+def _run_people_job(spark: SparkSession, tables_dir: str, base: str,
+                    job: Callable[[DataFrame], DataFrame], schema: T.StructType) -> DataFrame:
+    """Stream all detections, then the marks that end their runs, through ``job``."""
+    rows = person_rows(_table_as_stream(spark, tables_dir, "detections"), _start_marks(spark, base))
+    for mark in (False, True):
+        if mark:
+            _end_runs(read_table(spark, tables_dir, "detections"), base)
+        start_batch_job(rows, job, f"{base}/out", f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return read_batches(spark, f"{base}/out", schema)
 
 
 def change_alerts_stream(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Change and still alerts as a stateful stream over landed detections."""
+    """Change and still alerts of every run once it is complete, as a stateful stream over landed detections."""
     base = out_dir or run_folder(spark, "change_alerts_stream")
-    det = _table_with_end(spark, tables_dir, "detections", base)
-    return _run_and_read(spark, person_label_stream(det, "alerts"), base, "alerts").select(
-        *[f.name for f in ALERT_SCHEMA.fields])
+    return _run_people_job(spark, tables_dir, base, alerts.person_alerts, alerts.ALERT_SCHEMA)
 
 
 def stream_label_changes(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """First smoothed label and every change per person, as a stateful stream."""
+    """First smoothed label and every change per person once their run is complete, as a stateful stream."""
     base = out_dir or run_folder(spark, "stream_label_changes")
-    det = _table_with_end(spark, tables_dir, "detections", base)
-    return _run_and_read(spark, person_label_stream(det, "changes"), base, "changes").select(
-        *[f.name for f in CHANGE_SCHEMA.fields])
+    return _run_people_job(spark, tables_dir, base, alerts.announced_changes, alerts.CHANGE_SCHEMA)
 
 
-def tracker_stream(boxes: DataFrame, anchored: bool) -> DataFrame:
+def tracker_stream(boxes: DataFrame, marks: DataFrame, anchored: bool) -> DataFrame:
     """A tracker per run over boxes arriving in any order."""
-    cx, cy = anchor_centre("box") if anchored else box_centre_floor("box")
-    rows = boxes.select("run_id", "frame_id", "det_idx", "ts_ms",
-                        cx.cast("double").alias("cx"), cy.cast("double").alias("cy"))
-    factory = AnchoredTracker if anchored else FollowingTracker
-    return machine_stream(rows, ["run_id"], ["cx", "cy"], ["frame_id", "det_idx"], factory, TRACK_SCHEMA)
+    rows = anchored_centres(boxes) if anchored else following_centres(boxes)
+    return tracked_frames(rows, marks, AnchoredTracker if anchored else FollowingTracker, TRACK_SCHEMA)
+
+
+def _run_tracker(spark: SparkSession, tables_dir: str, base: str, anchored: bool) -> DataFrame:
+    tracks = tracker_stream(_table_as_stream(spark, tables_dir, "boxes"), _start_marks(spark, base), anchored)
+    for mark in (False, True):
+        if mark:
+            _end_runs(read_table(spark, tables_dir, "boxes"), base)
+        pipeline.run_to_end(tracks, f"{base}/tracks", f"{base}/_checkpoint")
+    return spark.read.schema(TRACK_SCHEMA).parquet(f"{base}/tracks")
 
 
 def track_following_stream(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """The following tracker as a stateful stream over boxes."""
-    base = out_dir or run_folder(spark, "track_following_stream")
-    boxes = _table_with_end(spark, tables_dir, "boxes", base)
-    return _run_and_read(spark, tracker_stream(boxes, False), base, "tracks").select(
-        *[f.name for f in TRACK_SCHEMA.fields])
+    return _run_tracker(spark, tables_dir, out_dir or run_folder(spark, "track_following_stream"), False)
 
 
 def track_anchored_stream(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """The anchored tracker as a stateful stream over boxes."""
-    base = out_dir or run_folder(spark, "track_anchored_stream")
-    boxes = _table_with_end(spark, tables_dir, "boxes", base)
-    return _run_and_read(spark, tracker_stream(boxes, True), base, "tracks").select(
-        *[f.name for f in TRACK_SCHEMA.fields])
+    return _run_tracker(spark, tables_dir, out_dir or run_folder(spark, "track_anchored_stream"), True)
 
 
 def group_mood_stream(spark: SparkSession, tables_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Group mood per frame as a stream over frames and detections."""
     base = out_dir or run_folder(spark, "group_mood_stream")
-    frames = _table_with_end(spark, tables_dir, "frames", base)
-    det = pipeline.table_stream(spark, f"{tables_dir.rstrip('/')}/detections.parquet",
-                                read_table(spark, tables_dir, "detections").schema)
-    return _run_and_read(spark, frame_mood_stream(frames, det), base, "moods").select(
-        "run_id", "frame_id", "group_mood")
+    rows = mood_rows(*[_table_as_stream(spark, tables_dir, name) for name in ("frames", "detections")],
+                     _start_marks(spark, base))
+    for mark in (False, True):
+        if mark:
+            _end_runs(read_table(spark, tables_dir, "frames"), base)
+        start_batch_job(rows, complete_moods, f"{base}/out", f"{base}/_checkpoint",
+                        available_now=True).awaitTermination()
+    return read_batches(spark, f"{base}/out", MOOD_SCHEMA)
 
 
 # Reference SQL. Landing watermarks: the newest event time of all earlier

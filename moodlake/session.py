@@ -53,6 +53,12 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def ensure_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, which keyed map states need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(name, SESSION_DEFAULTS[name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodlake.operators.frames import frame_moods
 from moodlake.schemas import DEFAULT_MOOD
-from moodlake.streaming.stateful import complete_runs
+from moodlake.streaming.stateful import complete_rows
 
 MOOD_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -19,24 +17,14 @@ MOOD_SCHEMA = T.StructType([
 ])
 
 
-def frame_mood_stream(frames: DataFrame, detections: DataFrame,
-                      default: str = DEFAULT_MOOD) -> DataFrame:
-    """One ``(run_id, frame_id, group_mood)`` row per frame, once its run is complete.
-
-    ``frames`` and ``detections`` are streams; detections count as they are, repeats
-    included, with null labels ignored. The most frequent label wins, then the one
-    detected first, then the larger name.
-    """
-    seen = frames.select("run_id", "frame_id", F.lit(None).cast("int").alias("det_idx"),
-                         F.lit(None).cast("string").alias("cls_name"))
-    labelled = detections.filter(F.col("frame_id").isNotNull() & F.col("cls_name").isNotNull())
+def mood_rows(frames: DataFrame, detections: DataFrame, marks: DataFrame) -> DataFrame:
+    """Frames and their labels as one stream, each row once a mark covers its frame."""
+    labels = detections.where("cls_name is not null").select("run_id", "frame_id", "det_idx", "cls_name")
+    return complete_rows(frames.select("run_id", "frame_id").unionByName(labels, allowMissingColumns=True), marks)
 
-    def solve(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        is_frame = rows["cls_name"].isna()
-        counts = rows[~is_frame].groupby(["frame_id", "cls_name"])["det_idx"].agg(["size", "min"]).reset_index()
-        best = counts.sort_values(["size", "min", "cls_name"], ascending=[False, True, False]).drop_duplicates("frame_id")
-        moods = best.set_index("frame_id")["cls_name"]
-        found = rows.loc[is_frame, ["run_id", "frame_id"]]
-        yield found.assign(group_mood=found["frame_id"].map(moods).astype(object).fillna(default))
 
-    return complete_runs(seen.unionByName(labelled.select(seen.columns)), seen.columns, solve, MOOD_SCHEMA)
+def complete_moods(rows: DataFrame, default: str = DEFAULT_MOOD) -> DataFrame:
+    """One (run_id, frame_id, group_mood) row per frame among the complete rows of ``mood_rows``."""
+    frames = rows.where("cls_name is null").select("run_id", "frame_id")
+    return frames.join(frame_moods(rows), ["run_id", "frame_id"], "left").select(
+        "run_id", "frame_id", F.coalesce("mood", F.lit(default)).alias("group_mood"))

@@ -1,115 +1,161 @@
-"""Jobs over whole runs whose rows arrive in any order.
-
-Trackers, votes and group moods need a run's rows complete and in order, and
-no bound on disorder is safe: runs land hours late, frames after their
-detections. Each run's rows therefore wait in group state until the input's
-end marker says that nothing more can come, and are then solved exactly as in
-batch. Rows are appended to the state as they arrive, without reading it back, so
-a stopped stream resumes from its checkpoint with nothing lost or repeated.
+"""Answers about each run as soon as it is complete, while other runs still arrive.
+
+Trackers, votes and group moods need the rows of a run in order, and no fixed delay is
+safe: runs land hours late, frames after their detections. So a producer, or whoever
+watches its files, states the progress of a run: a mark (run_id, upto) says that all
+frames up to ``upto`` have arrived, and ``END_OF_RUN`` that the whole run has. Rows wait in
+keyed state, a few frames to a value, until a mark covers them. A stopped stream resumes
+from its checkpoint with nothing lost or repeated.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from moodlake.operators.scan import Machine, scan_partition
+from moodlake.operators.machines import FrameMachine
+from moodlake.operators.prefix import materialize
+from moodlake.streaming.batches import write_batch
 
-# The end-of-input marker: a control row whose far-future arrival time moves the
-# watermark past every waiting run. Its own key produces no output and keeps no state.
-END_RUN_ID = -1
-END_TS_MS = 7_258_118_400_000  # 2200-01-01T00:00:00Z, inside the range pandas holds
+MARK_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("upto", T.LongType())])
+END_OF_RUN = (1 << 63) - 1
 
-STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType())])
+# Frames whose rows wait in one state value, and keys that a run's rows are spread over.
+FRAMES = 64
+SLOTS = 16
 
 
-def complete_runs(stream: DataFrame, columns: Sequence[str],
-                  solve: Callable[[pd.DataFrame], Iterator[pd.DataFrame]],
-                  out_schema: T.StructType) -> DataFrame:
-    """Gather each ``run_id`` until the end marker, then emit ``solve`` of its rows.
+class WaitingRows(StatefulProcessor):
+    """Holds rows by stretches of frames and hands them on once a mark covers them.
 
-    ``columns`` must be numbers or strings; ``run_id`` is among them.
+    Rows that arrive after a mark has covered their frame are left out, because
+    what they belong to has been answered.
     """
-    columns = list(columns)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            rows = [row for part in state.get[0].splitlines() for row in json.loads(part)]
-            state.remove()
-            yield from solve(pd.DataFrame(rows, columns=columns))
-            return
-        parts = [pdf[columns].to_json(orient="values", double_precision=15) for pdf in batches]
-        if int(key[0]) != END_RUN_ID:
-            state.update(("\n".join([*(state.get if state.exists else ()), *parts]),))
-            state.setTimeoutTimestamp(END_TS_MS - 1)
-
-    return with_arrival_clock(stream).groupBy("run_id").applyInPandasWithState(
-        step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def machine_stream(stream: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                   order: Sequence[str], make_machine: Callable[[tuple], Machine],
-                   out_schema: T.StructType, prefer: Sequence[str] = ()) -> DataFrame:
-    """Run ``make_machine(key)`` per key over the complete runs of ``stream``, in ``order``.
-
-    A run's copies of one ``(frame_id, det_idx)`` count once, whatever their key; the
-    one with the smallest ``prefer`` values wins.
+
+    def __init__(self, schema: T.StructType):
+        self.columns = schema.names
+        self.whole = {f.name: "Int64" for f in schema.fields if isinstance(f.dataType, T.IntegralType)}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getMapState("waiting", "stretch bigint", "rows string")
+        self.covered = handle.getValueState("covered", "upto bigint")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        covered = self.covered.get()[0] if self.covered.exists() else -1
+        upto = covered
+        for batch in rows:
+            marks = batch["upto"].notna()
+            if marks.any():
+                upto = max(upto, *(int(mark) for mark in batch.loc[marks, "upto"].tolist()))
+            fresh = batch.loc[~marks & (batch["frame_id"] > covered), self.columns]
+            for stretch, some in fresh.groupby(fresh["frame_id"].astype("int64") // FRAMES):
+                self._keep(int(stretch), some)
+        if upto > covered:
+            self.covered.update((upto,))
+            for stretch in sorted(known[0] for known in self.waiting.keys()):
+                if stretch * FRAMES <= upto:
+                    yield from self._release(key, stretch, upto)
+
+    def _keep(self, stretch: int, rows: pd.DataFrame) -> None:
+        known = self.waiting.getValue((stretch,))[0] if self.waiting.containsKey((stretch,)) else ""
+        lines = rows.astype(self.whole).to_json(orient="records", lines=True, double_precision=15)
+        self.waiting.updateValue((stretch,), (known + lines.rstrip("\n") + "\n",))
+
+    def _release(self, key: tuple, stretch: int, upto: int) -> Iterator[pd.DataFrame]:
+        lines = self.waiting.getValue((stretch,))[0].splitlines()
+        rows = pd.DataFrame([json.loads(line) for line in lines], columns=self.columns, dtype=object)
+        self.waiting.removeKey((stretch,))
+        open_rows = rows[rows["frame_id"] > upto]
+        if len(open_rows):
+            self._keep(stretch, open_rows)
+        complete = rows[rows["frame_id"] <= upto]
+        if len(complete):
+            yield self.answer(key, complete)
+
+    def answer(self, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """What to emit for complete rows, which come in the order of their stretches."""
+        return rows
+
+    def close(self) -> None:
+        pass
+
+
+class _KeyedRows(WaitingRows):
+    def answer(self, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.assign(run_id=int(key[0]))[["run_id", *self.columns]]
+
+
+class TrackedFrames(WaitingRows):
+    """Person IDs for the frames of a run, each once it is complete; the tracker waits in the state."""
+
+    def __init__(self, schema: T.StructType, make_tracker: Callable[[tuple], FrameMachine], out_columns: Sequence[str]):
+        super().__init__(schema)
+        self.make_tracker, self.out_columns = make_tracker, list(out_columns)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.tracker = handle.getValueState("tracker", "memory binary")
+
+    def answer(self, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        tracker = self.make_tracker(key)
+        if self.tracker.exists():
+            vars(tracker).update(pickle.loads(self.tracker.get()[0]))
+        ordered = rows.sort_values(["frame_id", "det_idx"]).drop_duplicates(["frame_id", "det_idx"])
+        found = tracker.feed(ordered) + tracker.finish()
+        self.tracker.update((pickle.dumps(vars(tracker)),))
+        return pd.DataFrame(found, columns=self.out_columns)
+
+
+def _with_marks(rows: DataFrame, marks: DataFrame, slots: int) -> DataFrame:
+    """Rows and marks in one stream; a run's rows are dealt over ``slots`` keys by frame, and its marks reach all."""
+    dealt = rows.where("run_id is not null and frame_id is not null").withColumn(
+        "slot", (F.floor(F.col("frame_id") / FRAMES) % slots).cast("int"))
+    told = marks.where("run_id is not null and upto is not null").withColumn(
+        "slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    return dealt.unionByName(told, allowMissingColumns=True)
+
+
+def complete_rows(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of a stream, each once a mark of its run covers its frame.
+
+    Columns are numbers, strings and booleans, with run_id and frame_id, which rows need to be kept. All
+    rows that one mark completes come in the same micro-batch, so a batch job can
+    work on them, see ``start_batch_job``.
     """
-    identity = ["frame_id", "det_idx"]
+    held = rows.drop("run_id").schema
+    return _with_marks(rows, marks, SLOTS).groupBy("run_id", "slot").transformWithStateInPandas(
+        _KeyedRows(held), rows.select("run_id", *held.names).schema, "append", "none")
 
-    def solve(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        single = rows.sort_values([*identity, *prefer]).drop_duplicates(identity)
-        yield from scan_partition(iter([single.sort_values([*keys, *order])]), keys, make_machine,
-                                  out_schema.fieldNames())
 
-    return complete_runs(stream, list(dict.fromkeys([*keys, *columns, *order, *identity, *prefer])),
-                         solve, out_schema)
+def tracked_frames(centres: DataFrame, marks: DataFrame, make_tracker: Callable[[tuple], FrameMachine],
+                   out_schema: T.StructType) -> DataFrame:
+    """Person IDs of boxes (run_id, frame_id, det_idx, cx, cy), frame by frame as marks complete them."""
+    return _with_marks(centres, marks, 1).groupBy("run_id").transformWithStateInPandas(
+        TrackedFrames(centres.drop("run_id").schema, make_tracker, out_schema.names), out_schema, "append", "none")
 
 
-def with_arrival_clock(stream: DataFrame) -> DataFrame:
-    """Stamp rows with the arrival clock and put the watermark on it.
+def start_batch_job(complete: DataFrame, job: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                    trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Run a batch job on the complete rows of each micro-batch; ``read_batches`` gives its results.
 
-    The clock is the micro-batch time, so it never goes backwards and no row
-    falls behind the watermark; the end-of-input marker carries a far-future
-    clock instead, which releases every waiting key.
-    """
-    clock = (F.when(F.col("run_id") == F.lit(END_RUN_ID), F.timestamp_millis(F.lit(END_TS_MS)))
-             .otherwise(F.current_timestamp()))
-    return stream.withColumn("_clock", clock).withWatermark("_clock", "0 seconds")
-
-
-def _placeholder(dtype: T.DataType):
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return 0
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return 0.0
-    if isinstance(dtype, T.StringType):
-        return ""
-    if isinstance(dtype, T.ArrayType):
-        return [_placeholder(dtype.elementType)] * 4
-    if isinstance(dtype, T.BooleanType):
-        return False
-    return None
-
-
-def end_marker(spark, schema: T.StructType, ts_ms_col: str = "ts_ms") -> DataFrame:
-    """One end-of-input row in ``schema``: run ``END_RUN_ID`` at ``END_TS_MS``.
-
-    Appending it to a finished input lets a watermarked machine stream drain
-    every key; the marker's own key is discarded.
+    The rows are staged first, so the job may read them as often as it likes, and it
+    spreads a large run over tasks as it does in batch.
     """
-    values = []
-    for f in schema.fields:
-        if f.name == "run_id":
-            values.append(END_RUN_ID)
-        elif f.name == ts_ms_col:
-            values.append(END_TS_MS)
-        else:
-            values.append(_placeholder(f.dataType))
-    return spark.createDataFrame([tuple(values)], schema)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch, "complete_rows")
+        if not rows.isEmpty():
+            write_batch(job(rows), path, batch_id)
+
+    writer = complete.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(step)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()

@@ -16,10 +16,13 @@ from moodlake.operators.prefix import materialize
 from moodlake.plans import medallion as medallion_jobs
 from moodlake.plans import people, streams
 from moodlake.schemas import EVENT_FIELDS
+from moodlake.session import ensure_state_store
 from moodlake.sources.events import write_event_batches
 from moodlake.sources.tables import read_table
 from moodlake.streaming import pipeline
-from moodlake.streaming.stateful import end_marker
+from moodlake.streaming.batches import read_batches, write_batch
+from moodlake.streaming.moods import MOOD_SCHEMA, complete_moods, mood_rows
+from moodlake.streaming.stateful import END_OF_RUN, MARK_SCHEMA, start_batch_job
 from oracle import rows_of
 
 
@@ -74,32 +77,104 @@ def parts_by(df, column, n, folder):
         df.filter(F.pmod(F.xxhash64(column), F.lit(n)) == i).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_tracker_stream_restart_inside_runs_and_frames(spark, odd):
+def say(spark, base, marks):
+    """Append progress marks: pairs of a run and the frame up to which it has arrived."""
+    spark.createDataFrame(marks, MARK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/marks")
+
+
+def marks_of(spark, base):
+    ensure_state_store(spark)
+    return pipeline.table_stream(spark, f"{base}/marks", MARK_SCHEMA)
+
+
+@pytest.mark.parametrize("anchored", [False, True])
+def test_tracker_stream_restart_inside_runs_and_frames(spark, odd, anchored):
     """Boxes arrive scattered by detector index and frame; the stream stops halfway and resumes."""
     boxes = read_table(spark, odd, "boxes")
+    runs = [r[0] for r in boxes.select("run_id").distinct().collect()]
     base = tempfile.mkdtemp(prefix="tracks-")
     first, second = boxes.filter("det_idx % 2 = 1"), boxes.filter("det_idx % 2 = 0")
     parts_by(first, "frame_id", 2, f"{base}/in")
+    say(spark, base, [(run, -1) for run in runs])
     for more in (parts_by, None):
-        df = streams.tracker_stream(pipeline.table_stream(spark, f"{base}/in", boxes.schema, max_files=1), False)
+        df = streams.tracker_stream(pipeline.table_stream(spark, f"{base}/in", boxes.schema, max_files=1),
+                                    marks_of(spark, base), anchored)
         pipeline.run_to_end(df, f"{base}/out", f"{base}/ck")
+        assert spark.read.schema(df.schema).parquet(f"{base}/out").isEmpty() == bool(more)
         if more:
             more(second, "frame_id", 2, f"{base}/in")
-            end_marker(spark, boxes.schema).write.mode("append").parquet(f"{base}/in")
-    same_rows(spark.read.schema(df.schema).parquet(f"{base}/out"), tracking.track_following(boxes))
+            pipeline.run_to_end(df, f"{base}/out", f"{base}/ck")
+            say(spark, base, [(run, END_OF_RUN) for run in runs])
+    batch = tracking.track_anchored if anchored else tracking.track_following
+    same_rows(spark.read.schema(df.schema).parquet(f"{base}/out"), batch(boxes))
+
+
+@pytest.mark.parametrize("anchored", [False, True])
+def test_frames_are_tracked_as_they_complete(spark, odd, anchored):
+    """One run tells its progress in steps while another stays open; IDs go on where they were."""
+    boxes = read_table(spark, odd, "boxes")
+    busy, other = [r[0] for r in boxes.groupBy("run_id").count().orderBy(F.desc("count")).limit(2).collect()]
+    boxes = materialize(boxes.filter(F.col("run_id").isin(busy, other)))
+    frames = sorted(r[0] for r in boxes.filter(F.col("run_id") == busy).select("frame_id").distinct().collect())
+    want = (tracking.track_anchored if anchored else tracking.track_following)(boxes)
+    base = tempfile.mkdtemp(prefix="progress-")
+    boxes.write.parquet(f"{base}/in")
+    for upto in (frames[len(frames) // 3], frames[len(frames) // 2], frames[-1]):
+        say(spark, base, [(busy, upto)])
+        df = streams.tracker_stream(pipeline.table_stream(spark, f"{base}/in", boxes.schema),
+                                    marks_of(spark, base), anchored)
+        pipeline.run_to_end(df, f"{base}/out", f"{base}/ck")
+        same_rows(spark.read.schema(df.schema).parquet(f"{base}/out"),
+                  want.filter((F.col("run_id") == busy) & (F.col("frame_id") <= upto)))
 
 
-def test_alert_stream_in_landing_order(spark, odd):
+def test_a_finished_run_is_answered_while_others_are_open(spark, odd):
     """Late files and copies under another person change nothing, however the input is cut."""
     det = read_table(spark, odd, "detections")
     copied = det.union(det.filter("det_idx = 0").withColumns({
         "person_id": F.col("person_id") + 1, "landed_ts": F.col("landed_ts") + F.expr("interval 3 hours")}))
+    want = materialize(alerts.person_alerts(copied))
+    runs = [r[0] for r in want.select("run_id").distinct().orderBy("run_id").collect()]
     base = tempfile.mkdtemp(prefix="alerts-")
     parts_by(copied, "landed_ts", 4, f"{base}/in")
-    end_marker(spark, det.schema).write.mode("append").parquet(f"{base}/in")
-    df = streams.person_label_stream(pipeline.table_stream(spark, f"{base}/in", det.schema, max_files=1), "alerts")
-    pipeline.run_to_end(df, f"{base}/out", f"{base}/ck")
-    same_rows(spark.read.schema(df.schema).parquet(f"{base}/out"), alerts.person_alerts(copied))
+    early = runs[:len(runs) // 2]
+    assert early
+    for ended in ([], early, runs):
+        say(spark, base, [(run, END_OF_RUN) for run in ended] or [(runs[0], -1)])
+        rows = streams.person_rows(pipeline.table_stream(spark, f"{base}/in", det.schema), marks_of(spark, base))
+        start_batch_job(rows, alerts.person_alerts, f"{base}/out", f"{base}/ck", available_now=True).awaitTermination()
+        same_rows(read_batches(spark, f"{base}/out", alerts.ALERT_SCHEMA), want.filter(F.col("run_id").isin(ended)))
+
+
+def test_moods_of_complete_frames_come_out_once(spark):
+    """Made-up frames and labels; a label that comes after its frame was answered changes nothing."""
+    base = tempfile.mkdtemp(prefix="moods-")
+    frame, label = "run_id bigint, frame_id bigint", "run_id bigint, frame_id bigint, det_idx int, cls_name string"
+    spark.createDataFrame([(-1, f) for f in range(200)] + [(2, 0)], frame).write.parquet(f"{base}/frames")
+    seen = [(-1, 3, 0, "sad"), (-1, 3, 1, "happy"), (-1, 3, 2, "happy"), (-1, 150, 0, ""), (-1, 4, 0, None), (2, 0, 0, "sad")]
+    for rows, upto in [(seen, 99), ([(-1, 5, 0, "fear"), (-1, 160, 0, "fear")], 199), ([], 199)]:
+        spark.createDataFrame(rows, label).write.mode("append").parquet(f"{base}/labels")
+        say(spark, base, [(-1, upto)])
+        rows = mood_rows(pipeline.table_stream(spark, f"{base}/frames", spark.read.parquet(f"{base}/frames").schema),
+                         pipeline.table_stream(spark, f"{base}/labels", spark.read.parquet(f"{base}/labels").schema),
+                         marks_of(spark, base))
+        start_batch_job(rows, complete_moods, f"{base}/out", f"{base}/ck", available_now=True).awaitTermination()
+        found = read_batches(spark, f"{base}/out", MOOD_SCHEMA).collect()
+        moods = {3: "happy", 150: "", 160: "fear"}
+        assert sorted(map(tuple, found)) == [(-1, f, moods.get(f, "neutral")) for f in range(upto + 1)]
+
+
+def test_a_repeated_batch_is_written_once(spark):
+    """A batch tried again after it was written adds nothing; one that was cut off leaves nothing."""
+    base = tempfile.mkdtemp(prefix="batches-")
+    rows = spark.range(5)
+    write_batch(rows, f"{base}/out", 7)
+    write_batch(rows, f"{base}/out", 7)
+    write_batch(rows, f"{base}/out", 8)
+    os.remove(glob.glob(f"{base}/out/batch=8/*/_SUCCESS")[0])
+    assert read_batches(spark, f"{base}/out", rows.schema).count() == 5
+    write_batch(rows, f"{base}/out", 8)
+    assert read_batches(spark, f"{base}/out", rows.schema).count() == 10
 
 
 def test_live_gold_stream_equals_replay(spark, odd):
