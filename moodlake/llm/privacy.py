@@ -9,6 +9,8 @@ is itself a value in the texts, are drawn again. Everything is a column expressi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,14 @@ LETTERS = {"latin": "bcdfghjklmnpqrst", "cyrillic": "бвгдежзиклмно
 _HEX = "0123456789abcdef"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` refers to it.
+
+    Without this the expression of a surrogate would be copied into itself hundreds of times.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def kind_of(value: Column) -> Column:
     """Which pattern a found value fits."""
     kind = F.lit("name")
@@ -134,7 +144,11 @@ def _made_name(value: Column, key: Column, attempt: Column) -> Column:
 
     def made(word: Column, i: Column) -> Column:
         given = (F.size(words) == 2) & (i == 0)
-        stream = _stream(key, F.when(given, "given").otherwise("family"), F.lower(word), attempt)
+        digits = _stream(key, F.when(given, "given").otherwise("family"), F.lower(word), attempt)
+        return _let(_let(digits, lambda stream: spelled(word, given, stream)), lambda found: F.when(
+            word == F.upper(word), F.upper(found)).otherwise(F.initcap(found)))
+
+    def spelled(word: Column, given: Column, stream: Column) -> Column:
         found = F.lit(None).cast("string")
         for script, syllables in SYLLABLES.items():
             table = F.array(*map(F.lit, syllables.split()))
@@ -143,7 +157,7 @@ def _made_name(value: Column, key: Column, attempt: Column) -> Column:
             ending = F.when(female, ENDINGS[script][0]).otherwise(ENDINGS[script][1])
             whole = F.when(given, F.concat(F.substr(body, F.lit(1), F.lit(6)), ending)).otherwise(body)
             found = F.when(script_of(word) == script, whole).otherwise(found)
-        return F.when(word == F.upper(word), F.upper(found)).otherwise(F.initcap(found))
+        return found
 
     return F.concat(title, F.array_join(F.transform(words, made), " "))
 
@@ -151,7 +165,12 @@ def _made_name(value: Column, key: Column, attempt: Column) -> Column:
 def surrogate(kind: Column, value: Column, same: Column, key: str, attempt: Column) -> Column:
     """The keyed replacement of a value, in the value's own format."""
     secret, turn = F.lit(key), attempt.cast("string")
-    stream = _stream(secret, kind, same, turn)
+    return F.when(kind == "name", _made_name(value, secret, turn)).otherwise(
+        _let(_stream(secret, kind, same, turn), lambda stream: _refilled(kind, value, stream)))
+
+
+def _refilled(kind: Column, value: Column, stream: Column) -> Column:
+    """A value other than a name, written anew with the digits of ``stream``."""
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         F.conv(F.substr(stream, i * 2 + 1, F.lit(2)), 16, 10).cast("int") % 254 + 1).cast("string")), ".")
     kept = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+", 0)).when(
@@ -161,7 +180,7 @@ def surrogate(kind: Column, value: Column, same: Column, key: str, attempt: Colu
     inner = F.substr(value, F.length(kept) + 1, F.length(value) - F.length(kept) - F.length(tail))
     hexadecimal = F.substr(stream, F.lit(1), F.length(value))
     groups = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.substr(stream, i * 4 + 1, F.lit(4))), ":")
-    return (F.when(kind == "ip", octets).when(kind == "ipv6", groups).when(kind == "name", _made_name(value, secret, turn))
+    return (F.when(kind == "ip", octets).when(kind == "ipv6", groups)
             .when(value.rlike("^[0-9a-f]{32,128}$") & (kind == "secret"), hexadecimal)
             .when(value.rlike("^[0-9A-F]{32,128}$") & (kind == "secret"), F.upper(hexadecimal))
             .otherwise(F.concat(kept, _refill(inner, stream), tail)))
@@ -179,8 +198,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     drawn = known.groupBy("kind", "same").agg(F.min("value").alias("form")).withColumn("attempt", F.lit(0))
     while True:
         made = surrogate(F.col("kind"), F.col("form"), F.col("same"), key, F.col("attempt"))
-        drawn = materialize(drawn.select("kind", "same", "form", "attempt", identity(F.col("kind"), made).alias("code")),
-                            "draws")
+        drawn = materialize(drawn.select("kind", "same", "form", "attempt", _let(made, lambda new: identity(F.col("kind"), new)).alias("code")), "draws")
         shared = drawn.groupBy("kind", "code").agg(F.min("same").alias("owner"), F.count("*").alias("n")).where("n > 1")
         real = drawn.select("kind", F.col("same").alias("code"), F.lit(None).cast("string").alias("owner"))
         clash = materialize(shared.select("kind", "code", "owner").union(
