@@ -136,15 +136,21 @@ def _refill(value: Column, stream: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, step, lambda done: done["text"])
 
 
-def _made_name(value: Column, key: Column, attempt: Column) -> Column:
-    """Title kept; each name made of syllables, the given name with an ending of the title's gender."""
+def has_female_title(value: Column) -> Column:
+    return F.regexp_extract(value, f"^{_TITLE}", 0).rlike(rf"(?:^| )(?:{'|'.join(FEMALE)})\.? ")
+
+
+def _made_name(value: Column, female: Column, key: Column, attempt: Column) -> Column:
+    """Title kept; each name made of syllables, the given name with an ending of the person's gender.
+
+    Later attempts have longer names, so there are always enough.
+    """
     title = F.regexp_extract(value, f"^{_TITLE}", 0)
     words = F.split(F.regexp_replace(value, f"^{_TITLE}", ""), " ")
-    female = title.rlike(rf"(?:^| )(?:{'|'.join(FEMALE)})\.? ")
 
     def made(word: Column, i: Column) -> Column:
         given = (F.size(words) == 2) & (i == 0)
-        digits = _stream(key, F.when(given, "given").otherwise("family"), F.lower(word), attempt)
+        digits = _stream(key, F.when(given, "given").otherwise("family"), F.lower(word), attempt.cast("string"))
         return _let(_let(digits, lambda stream: spelled(word, given, stream)), lambda found: F.when(
             word == F.upper(word), F.upper(found)).otherwise(F.initcap(found)))
 
@@ -152,21 +158,21 @@ def _made_name(value: Column, key: Column, attempt: Column) -> Column:
         found = F.lit(None).cast("string")
         for script, syllables in SYLLABLES.items():
             table = F.array(*map(F.lit, syllables.split()))
-            body = F.concat(*[F.get(table, F.instr(F.lit(_HEX), F.substr(stream, F.lit(n), F.lit(1))) - 1)
-                              for n in range(1, 6)])
+            parts = F.transform(F.sequence(F.lit(1), attempt + 5), lambda n: F.get(
+                table, F.instr(F.lit(_HEX), F.substr(stream, n, F.lit(1))) - 1))
+            body = F.array_join(parts, "")
             ending = F.when(female, ENDINGS[script][0]).otherwise(ENDINGS[script][1])
-            whole = F.when(given, F.concat(F.substr(body, F.lit(1), F.lit(6)), ending)).otherwise(body)
+            whole = F.when(given, F.concat(F.substr(body, F.lit(1), attempt * 2 + 6), ending)).otherwise(body)
             found = F.when(script_of(word) == script, whole).otherwise(found)
         return found
 
     return F.concat(title, F.array_join(F.transform(words, made), " "))
 
 
-def surrogate(kind: Column, value: Column, same: Column, key: str, attempt: Column) -> Column:
-    """The keyed replacement of a value, in the value's own format."""
-    secret, turn = F.lit(key), attempt.cast("string")
-    return F.when(kind == "name", _made_name(value, secret, turn)).otherwise(
-        _let(_stream(secret, kind, same, turn), lambda stream: _refilled(kind, value, stream)))
+def surrogate(kind: Column, value: Column, same: Column, female: Column, key: str, attempt: Column) -> Column:
+    """The keyed replacement of a value, in the value's own format; ``female`` matters for names only."""
+    return F.when(kind == "name", _made_name(value, female, F.lit(key), attempt)).otherwise(
+        _let(_stream(F.lit(key), kind, same, attempt.cast("string")), lambda stream: _refilled(kind, value, stream)))
 
 
 def _refilled(kind: Column, value: Column, stream: Column) -> Column:
@@ -190,15 +196,18 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """(value, surrogate) for the distinct strings in ``values``, without collisions.
 
     All spellings of one identity share a draw. An identity draws again while a smaller one
-    has the same surrogate, or while its surrogate is an identity itself.
+    has the same surrogate, or while its surrogate is an identity itself. A person is female
+    if any spelling has a female title.
     """
     kind = kind_of(F.col("value"))
     known = materialize(values.select("value", kind.alias("kind")).withColumn(
         "same", identity(F.col("kind"), F.col("value"))), "entities")
-    drawn = known.groupBy("kind", "same").agg(F.min("value").alias("form")).withColumn("attempt", F.lit(0))
+    drawn = known.groupBy("kind", "same").agg(
+        F.min("value").alias("form"), F.max(has_female_title(F.col("value"))).alias("female")).withColumn(
+        "attempt", F.lit(0))
     while True:
-        made = surrogate(F.col("kind"), F.col("form"), F.col("same"), key, F.col("attempt"))
-        drawn = materialize(drawn.select("kind", "same", "form", "attempt", _let(made, lambda new: identity(F.col("kind"), new)).alias("code")), "draws")
+        made = surrogate(F.col("kind"), F.col("form"), F.col("same"), F.col("female"), key, F.col("attempt"))
+        drawn = materialize(drawn.select("kind", "same", "form", "female", "attempt", _let(made, lambda new: identity(F.col("kind"), new)).alias("code")), "draws")
         shared = drawn.groupBy("kind", "code").agg(F.min("same").alias("owner"), F.count("*").alias("n")).where("n > 1")
         real = drawn.select("kind", F.col("same").alias("code"), F.lit(None).cast("string").alias("owner"))
         clash = materialize(shared.select("kind", "code", "owner").union(
@@ -208,9 +217,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         again = drawn.join(clash, ["kind", "code"]).where("owner is null or owner <> same").select(
             "kind", "same", F.lit(1).alias("more")).distinct()
         drawn = drawn.join(again, ["kind", "same"], "left").select(
-            "kind", "same", "form", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt"))
-    made = surrogate(F.col("kind"), F.col("value"), F.col("same"), key, F.col("attempt"))
-    return known.join(drawn.select("kind", "same", "attempt"), ["kind", "same"]).select("value", made.alias("surrogate"))
+            "kind", "same", "form", "female", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt"))
+    made = surrogate(F.col("kind"), F.col("value"), F.col("same"), F.col("female"), key, F.col("attempt"))
+    return known.join(drawn.select("kind", "same", "female", "attempt"), ["kind", "same"]).select("value", made.alias("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -231,8 +240,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced = F.concat(F.array_join(F.zip_with(F.slice(between, F.lit(1), F.size(between) - 1), found,
                                                 lambda text, value: F.concat(text, F.coalesce(F.col("_new")[value], value))), ""),
                         F.element_at(between, -1))
-    return docs.withColumn("_text", digest).join(maps, "_text", "left").withColumn(
-        "text", F.when(F.col("_new").isNull(), F.col("text")).otherwise(replaced)).select(docs.columns)
+    theirs = F.struct(*docs.columns).alias("theirs")
+    changed = docs.select(theirs, "text", digest.alias("_text")).join(maps, "_text", "left").select("theirs", F.when(
+        F.col("_new").isNull(), F.col("text")).otherwise(replaced).alias("text"))
+    return changed.select(*[F.col("text") if name == "text" else F.col("theirs")[name].alias(name)
+                            for name in docs.columns])
 
 
 def private_documents(spark: SparkSession, tables_dir: str, key: str = "moodlake") -> DataFrame:

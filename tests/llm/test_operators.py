@@ -276,3 +276,25 @@ def test_pipeline_keeps_columns(spark, sf001):
         made = stage(spark, docs, sf001)
         assert made.columns == docs.columns
     assert corpus_pipeline.run(spark, sf001).count() > 0
+
+
+def test_one_person_has_one_surrogate_under_any_title(spark):
+    """Made-up people; a caller's columns keep their values, whatever their names."""
+    rows = [(1, "Mrs Ana Kent", "a"), (2, "Dr Ana Kent", "b"), (3, "my name is Ana Kent", "c"), (4, "Herr Jo Wu", "d"),
+            (5, "Dr ANA KENT", None), (None, "x " * 50_000 + "Mrs Ana Kent", "e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _text string")
+    found = {r.doc_id: (r.text, r._text) for r in privacy.replace_personal_data(docs, "k").collect()}
+    assert {key: kept for key, (_, kept) in found.items()} == {key: kept for key, _, kept in rows}
+    name = found[1][0].removeprefix("Mrs ")
+    assert name != "Ana Kent" and name.split()[0].endswith("na")
+    assert found[2][0] == f"Dr {name}" and found[3][0] == f"my name is {name}" and found[5][0] == f"Dr {name.upper()}"
+    assert found[None][0] == "x " * 50_000 + f"Mrs {name}"
+    assert found[4][0].split()[1].endswith("ron")
+
+
+def test_names_never_run_out(spark, monkeypatch):
+    """With one syllable to choose from, made-up names collide until their attempts differ in length."""
+    monkeypatch.setitem(privacy.SYLLABLES, "latin", " ".join(["ba"] * 16))
+    values = spark.createDataFrame([(f"Mr {name}",) for name in ("Alpha", "Bravo", "Carol", "Delta")], "value string")
+    made = [r.surrogate for r in privacy.assign_surrogates(values, "k").collect()]
+    assert len(set(made)) == 4
