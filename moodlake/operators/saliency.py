@@ -3,14 +3,15 @@
 Attention cells are ``(item_id, layer, head, i, j, weight)`` over T tokens, one
 class token plus ``s * s`` patches. Heads are averaged, each row is divided by
 its sum, and the layers are multiplied with the first on the left. Only row
-0 of the product is needed, so a row vector is carried through the layers:
-one join and one sum per layer, keyed by item, never a whole matrix product.
-Every step is keyed by item, so an item's work stays in one shuffle
-partition and items spread over the cluster.
+0 of the product is needed, so a row vector is carried through an item's layers
+in one fold, however many there are. An item has a few hundred tokens at most,
+and items spread over the cluster.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,22 +51,23 @@ def head_average(cells: DataFrame) -> DataFrame:
                        (F.col("a") / (F.sum("a").over(row_sum) + F.lit(EPS))).alias("a"))
 
 
-def rollout(cells: DataFrame, items: DataFrame, n_layers: int | None = None) -> DataFrame:
+def _fold_layers(cells: pa.Table) -> pa.Table:
+    """Row 0 of the product of one item's layers, the first on the left."""
+    step, i, j, a = (cells[name].to_numpy() for name in ("step", "i", "j", "a"))
+    tokens = int(max(i.max(), j.max())) + 1
+    row = np.zeros(tokens)
+    row[0] = 1.0
+    for layer in np.unique(step):
+        own = step == layer
+        row = np.bincount(j[own], weights=row[i[own]] * a[own], minlength=tokens)
+    return pa.table({"item_id": pa.repeat(cells["item_id"][0], tokens), "k": np.arange(tokens, dtype=np.int32), "v": row})
+
+
+def rollout(cells: DataFrame, items: DataFrame) -> DataFrame:
     """Attention rollout for the given ``items`` (``item_id, t, s``)."""
     usable = cells.join(items.select("item_id"), "item_id", "left_semi")
-    order = Window.partitionBy("item_id").orderBy("layer")
-    a = materialize(head_average(usable).withColumn("step", F.dense_rank().over(order)))
-    if n_layers is None:
-        n_layers = a.agg(F.max("step")).first()[0] or 0
-    v = a.filter((F.col("step") == 1) & (F.col("i") == 0)).select(
-        "item_id", F.col("j").alias("k"), F.col("a").alias("v"))
-    for step in range(2, n_layers + 1):
-        nxt = a.filter(F.col("step") == step).select(
-            "item_id", F.col("i").alias("k"), "j", F.col("a").alias("m"))
-        done = v.join(nxt.select("item_id").distinct(), "item_id", "left_anti")
-        v = (v.join(nxt, ["item_id", "k"])
-             .groupBy("item_id", F.col("j").alias("k")).agg(F.sum(F.col("v") * F.col("m")).alias("v"))
-             .unionByName(done))
+    v = head_average(usable).withColumnRenamed("layer", "step").groupBy("item_id").applyInArrow(
+        _fold_layers, "item_id bigint, k int, v double")
     patches = items.select("item_id", "s", F.explode(
         F.sequence(F.lit(0), F.col("s") * F.col("s") - 1)).alias("p"))
     full = (patches.join(v.withColumn("p", F.col("k") - 1).drop("k"), ["item_id", "p"], "left")
@@ -82,14 +84,14 @@ def gradient_saliency(grads: DataFrame) -> DataFrame:
                                   "score")
 
 
-def saliency_maps(cells: DataFrame, grads: DataFrame, n_layers: int | None = None) -> DataFrame:
+def saliency_maps(cells: DataFrame, grads: DataFrame) -> DataFrame:
     """Attention rollout where it maps to patches, else gradient saliency; ``method`` says which.
 
-    The mapped items and the averaged matrices are each checkpointed once,
-    so the attention cells are read twice however many layers there are.
+    The mapped items are staged, so the attention cells are read twice however many
+    layers there are.
     """
     items = materialize(attention_items(cells))
-    att = rollout(cells, items, n_layers).withColumn("method", F.lit("attention"))
+    att = rollout(cells, items).withColumn("method", F.lit("attention"))
     fallback = (gradient_saliency(grads.join(items.select("item_id"), "item_id", "left_anti"))
                 .withColumn("method", F.lit("gradient")))
     return att.unionByName(fallback)

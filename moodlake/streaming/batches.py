@@ -7,12 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-def _finished(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders under ``pattern`` that a job has written to the end."""
-    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(glob) or [])
+from moodlake.sources.tables import finished_folders
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -21,11 +16,11 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     An attempt that was cut off leaves a folder that ``read_batches`` passes over.
     """
     folder = f"{path}/batch={batch_id}"
-    if not _finished(rows.sparkSession, f"{folder}/*"):
+    if not finished_folders(rows.sparkSession, f"{folder}/*"):
         rows.write.parquet(f"{folder}/try={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows that ``write_batch`` has written under ``path``."""
-    folders = _finished(spark, f"{path}/batch=*/*")
+    folders = finished_folders(spark, f"{path}/batch=*/*")
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

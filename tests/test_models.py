@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from moodlake.operators import inference
@@ -102,22 +103,23 @@ def test_crop_schema_is_rgb():
     assert [f.name for f in inference.CROP_SCHEMA.fields][-2:] == ["n_channels", "data"]
 
 
-def test_rollout_of_items_with_one_two_and_three_layers(spark):
+@pytest.mark.parametrize("layers", [1, 4])
+def test_rollout_of_items_with_one_two_and_three_layers(spark, layers):
     """Every item gets the product of its own layers, computed here with NumPy."""
     import numpy as np
 
     from moodlake.operators import saliency
 
     rng = np.random.default_rng(5)
-    weights = {item: rng.random((item, 2, 5, 5)) for item in (1, 2, 3)}
+    weights = {item: rng.random((item * layers, 2, 5, 5)) for item in (1, 2, 3)}
     cells = [(item, *map(int, at), float(w)) for item, a in weights.items() for at, w in np.ndenumerate(a)]
     got = saliency.saliency_maps(
         spark.createDataFrame(cells, "item_id long, layer int, head int, i int, j int, weight double"),
         spark.createDataFrame([], "item_id long, channel int, y int, x int, grad double"))
     found = {(r.item_id, r.y, r.x): r.score for r in got.collect()}
-    for item, layers in weights.items():
+    for item, matrices in weights.items():
         product = np.eye(5)
-        for layer in layers.mean(axis=1):
+        for layer in matrices.mean(axis=1):
             product = product @ (layer / (layer.sum(axis=1, keepdims=True) + saliency.EPS))
         patches = product[0, 1:]
         want = (patches - patches.min()) / (patches.max() - patches.min() + saliency.EPS)
