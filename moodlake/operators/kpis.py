@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.operators.medallion import gold_projection, sliding_windows
+from moodlake.operators.medallion import sliding_windows
 from moodlake.schemas import WINDOW_SIZE, WINDOW_SIZE_MS, WINDOW_SLIDE
 
 GOLD_KEYS = ["source_id", "cls_name", "model"]
@@ -115,8 +115,3 @@ def rank_window_counts(counts: DataFrame, k: int = 3) -> DataFrame:
                          F.col("window.end").alias("win_end"), "source_id", "cls_name", "n")
     return rank_top_k(flat, ["win_start", "source_id"], k).select(
         "source_id", "win_start", "win_end", "cls_name", "n", "rank")
-
-
-def with_gold_projection(agg: DataFrame, measures: list[str],
-                         processed_ts: Column | None = None) -> DataFrame:
-    return gold_projection(agg, GOLD_KEYS, measures, processed_ts)

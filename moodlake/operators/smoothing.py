@@ -47,10 +47,6 @@ CHUNK_ROWS = 4096
 RANK_BUCKET_MS = 60_000
 
 
-def person_window() -> Window:
-    return Window.partitionBy(*PERSON).orderBy(*ORDER)
-
-
 def with_rank(obs: DataFrame) -> DataFrame:
     """Add ``k``, the 1-based position of each observation in its person's order."""
     bucket = F.floor(F.col("ts_ms") / F.lit(RANK_BUCKET_MS))

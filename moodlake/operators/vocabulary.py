@@ -18,8 +18,7 @@ def class_vocabulary(manifests: DataFrame) -> DataFrame:
 def decode_class(detections: DataFrame, manifests: DataFrame) -> DataFrame:
     """Add ``decoded_name``: the lower-cased name of ``cls_id`` in that model's vocabulary.
 
-    The vocabulary is broadcast after a row-count check, so the event side is
-    never shuffled.
+    The vocabulary has a few rows, so Spark broadcasts it and never shuffles the events.
     """
     vocab = (class_vocabulary(manifests).select(
         "model", "cls_id", F.lower("cls_name").alias("decoded_name")))
