@@ -1,14 +1,13 @@
-"""An interpolated modified Kneser-Ney bigram model over a whole corpus.
+"""An interpolated modified Kneser-Ney n-gram model over a whole corpus.
 
-Tasks count words and word pairs, merge equal ones, and send packed counts to
-buckets that follow the order of the keys. Each bucket writes its keys as a sorted
-array with the counts beside it, in the shared checkpoint folder. Workers map
-those files into memory, look up all pairs of many texts by binary search, and
-read only the pages they touch. The driver sees a dozen totals.
+A first pass counts the words and numbers them. A second one counts the longest
+n-grams; their buckets send what shorter ones need: how many different words stand
+before them, and how often each word follows them. Each bucket writes its n-grams as
+a sorted array of hashes with the counts beside it, in the shared checkpoint folder.
+Workers map those files into memory, look up the n-grams of many texts by binary
+search, and read only the pages they touch. The driver sees a dozen totals.
 
-A word is a 64-bit hash and word counts are exact. A pair keeps half of either hash, so
-that it fits one number: among five million words, about one in a thousand shares its
-pairs with another.
+An n-gram travels as the numbers of its words, in as few bytes as they need.
 """
 
 from __future__ import annotations
@@ -22,17 +21,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.llm.postings import SCHEMA, bucket_count, pack, unpack
+from moodlake.llm.postings import bucket_count
 from moodlake.llm.words import Words, mix, pieces
 from moodlake.session import local_part, run_folder
 from moodlake.sources.tables import read_table
 
+# Words that the model looks at, the predicted one included.
+ORDER = 3
 # Ends every text, and stands before its first word.
 END = mix(np.array([1], np.uint64))[0]
-PAIR, WORD, ONE, TWO, MORE, KINDS = range(6)
-FLUSH_TOKENS = 1 << 22
+# What is known of an n-gram: its own weight, and the summed weight of those that continue it
+# by one word, with how many of these weigh one, two and more.
+FIELDS = ("weight", "total", "one", "two", "more")
+FLUSH_TOKENS = 1 << 21
+# For every so many times that the rarest word of a context occurs, its followers spread over one more bucket.
+SPREAD_TOKENS = 1 << 18
+OPEN_FILES = 1 << 14
+PACKED = "bucket int, entries binary"
 _HALF = np.uint64(32)
-_LOW = np.uint64(0xFFFFFFFF)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -46,37 +53,105 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return found, ends
 
 
-def pair_keys(found: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; a text's first follows an end."""
-    before = np.r_[END, found[:-1]]
-    return (before >> _HALF << _HALF) | (found >> _HALF)
+def windows(values: np.ndarray, ends: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each token the values of the ``order`` last tokens, its own last; before a text stand ends."""
+    starts = np.r_[0, ends[:-1]]
+    place = np.arange(len(values)) - np.repeat(starts, ends - starts)
+    columns = [values]
+    for back in range(1, order):
+        before = np.r_[values[:back], values[:-back]][:len(values)]
+        columns.insert(0, np.where(place < back, values[-1], before))
+    return columns
 
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int32)
+def gram_keys(ids: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash per n-gram."""
+    keys = np.zeros(len(ids[0]), np.uint64)
+    for column in ids:
+        keys = mix(keys * _ODD + column.astype(np.uint64) + np.uint64(1))
+    return keys
 
 
-def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in ascending order, with their counts added up."""
+def squeeze(columns: list[np.ndarray]) -> bytes:
+    """Columns of whole numbers, each in as few bytes as its largest needs; equal bytes lie together."""
+    widths = [max(1, (int(c.max()).bit_length() + 7) // 8) for c in columns]
+    return bytes([len(widths), *widths]) + b"".join(
+        c.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() for c, width in zip(columns, widths))
+
+
+def stretch(data: bytes) -> list[np.ndarray]:
+    """The columns that were squeezed."""
+    widths = data[1:1 + data[0]]
+    n, at, columns = (len(data) - 1 - len(widths)) // sum(widths), 1 + len(widths), []
+    for width in widths:
+        full = np.zeros((n, 8), np.uint8)
+        full[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T
+        columns.append(full.reshape(-1).view("<u8"))
+        at += n * width
+    return columns
+
+
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
+
+
+def spread_bucket(ids: list[np.ndarray], keys: np.ndarray, rarest: np.ndarray, spread_tokens: int,
+                  buckets: int) -> np.ndarray:
+    """Buckets of the longest n-grams: one for all followers of a context, several for a frequent one."""
+    near = keys % (rarest // spread_tokens + 1).astype(np.uint64)
+    return (bucket_of(gram_keys(ids[:-1]), buckets) + near.astype(np.int64)) % buckets
+
+
+def send(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket with its entries, ordered by their first column."""
+    order = np.lexsort((columns[0], bucket))
+    found, first = np.unique(bucket[order], return_index=True)
+    bounds = [*first.tolist(), len(order)]
+    ranked = [c[order] for c in columns]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.int32()), pa.array([squeeze([c[i:j] for c in ranked]) for i, j in zip(bounds, bounds[1:])],
+                                               pa.binary())], names=["bucket", "entries"])
+
+
+def received(table: pa.Table) -> list[np.ndarray]:
+    return [np.concatenate(parts) for parts in zip(*map(stretch, table["entries"].to_pylist()))]
+
+
+def merge(keys: np.ndarray, same: list[np.ndarray], sums: list[np.ndarray]) -> tuple[np.ndarray, list, list]:
+    """Distinct keys in ascending order, with the columns they determine and their added-up sums."""
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
-    return keys[first], *(np.add.reduceat(c[order].astype(np.int64), first) if len(keys) else c for c in counts)
+    ranked = keys[order]
+    first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    return ranked[first], [c[order[first]] for c in same], [np.add.reduceat(c[order].astype(np.int64), first)
+                                                             for c in sums]
 
 
-def send_counts(kind: int, half: np.ndarray, counts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack 64-bit counts for the buckets of their half words."""
-    yield from pack(_bucket(half << _HALF, buckets), kind, counts, half, np.zeros(len(half)))
+def shorter_grams(ids: list[np.ndarray], weight: np.ndarray, end: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """What distinct n-grams say of those one word shorter: entries of ids, and their ``FIELDS``.
+
+    The n-gram without its first word gains one more word that it follows. At the start of
+    a text only ends come before, so there it keeps its count. The n-gram without its last
+    word gains a follower.
+    """
+    starts = (ids[1] == end) & (len(ids) > 2)
+    none = np.zeros(len(weight), np.int64)
+    follows = [np.where(starts, weight, 1), none, none, none, none]
+    leads = [none, weight, weight == 1, weight == 2, weight > 2]
+    return ([np.r_[a, b] for a, b in zip(ids[1:], ids[:-1])], [np.r_[a, b] for a, b in zip(follows, leads)])
 
 
-def counts_of(table: pa.Table, kind: int, wanted: np.ndarray) -> np.ndarray:
-    """The added-up counts of one kind for each wanted half word, zero where none was sent."""
-    counts, half, _ = unpack(table, kind)
-    half, counts = _summed(half, counts)
-    if not len(half):
-        return np.zeros(len(wanted), np.int64)
-    at = np.minimum(np.searchsorted(half, wanted), len(half) - 1)
-    return np.where(half[at] == wanted, counts[at], 0)
+def discounts(n: list[int]) -> np.ndarray:
+    """Discounts for weights of zero, one, two, and three or more, from how many weigh one to four.
+
+    Where these are too few for the estimates to lie between nothing and the weight itself,
+    half of the weight, up to 1.5, is taken off. A discount is never zero, so that something is left for the unseen.
+    """
+    if min(n) > 0:
+        y = n[0] / (n[0] + 2 * n[1])
+        found = [i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)]
+        if all(0 < d < i for i, d in enumerate(found, 1)):
+            return np.array([0.0, *found])
+    return np.array([0.0, 0.5, 1.0, 1.5])
 
 
 def _save(folder: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
@@ -85,160 +160,188 @@ def _save(folder: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
     for field, values in arrays.items():
         path = f"{folder}/{name}-{field}-{bucket}.npy"
         draft = f"{path}.{os.getpid()}"
+        if field != "key":
+            values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
         with open(draft, "wb") as out:
             np.save(out, values)
         os.replace(draft, path)
 
 
-def _times(counts: np.ndarray) -> list[int]:
-    """How many counts are one, two, three and four."""
-    return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
+class Tables:
+    """The sorted arrays in a folder, mapped into memory; a bucket without entries has no files."""
 
+    def __init__(self, folder: str, buckets: int) -> None:
+        self.folder, self.buckets = folder, buckets
+        self.load = lru_cache(maxsize=OPEN_FILES)(self._load)
 
-class Model:
-    """The sorted arrays of a trained model, mapped into memory."""
-
-    def __init__(self, folder: str, buckets: int, totals: dict[str, int]) -> None:
-        self.folder, self.buckets, self.totals = folder, buckets, totals
-        self.pair_discount = self._discounts("pairs")
-        self.word_discount = self._discounts("kinds")
-        self.load = lru_cache(maxsize=None)(lambda name, bucket: np.load(
-            f"{folder}/{name}-{bucket}.npy", mmap_mode="r"))
-
-    def _discounts(self, name: str) -> np.ndarray:
-        """Discounts for counts of zero, one, two, and three or more."""
-        n = [self.totals[f"{name}{i}"] for i in range(1, 5)]
-        y = n[0] / max(1, n[0] + 2 * n[1])
-        return np.array([0.0, *(min(i, max(0.0, i - (i + 1) * y * n[i] / max(1, n[i - 1]))) for i in (1, 2, 3))])
-
-    def find(self, keys: np.ndarray, table: str, *fields: str, shift: int = 0) -> list[np.ndarray]:
-        """Values of sorted keys, zero where the model has none."""
+    def _load(self, name: str, bucket: int) -> np.ndarray | None:
+        path = f"{self.folder}/{name}-{bucket}.npy"
+        return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+
+    def find(self, table: str, keys: np.ndarray, fields: tuple[str, ...],
+             bucket: np.ndarray | None = None) -> list[np.ndarray]:
+        """Fields of the keys, zero where the table has none."""
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        target = bucket_of(keys, self.buckets) if bucket is None else bucket[first]
+        order = np.argsort(target, kind="stable")
         found = [np.zeros(len(keys), np.int64) for _ in fields]
-        target = _bucket(keys if not shift else keys << np.uint64(shift), self.buckets)
-        for bucket in np.unique(target).tolist():
-            low, high = np.searchsorted(target, [bucket, bucket + 1])
-            known = self.load(f"{table}-key", bucket)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys[low:high]), len(known) - 1)
-                hit = known[at] == keys[low:high]
-                for out, field in zip(found, fields):
-                    out[low:high] = np.where(hit, self.load(f"{table}-{field}", bucket)[at], 0)
-        return found
-
-    def score(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers, starts = np.unique(target[order], return_index=True)
+        for number, low, high in zip(numbers.tolist(), starts, [*starts[1:], len(order)]):
+            known = self.load(f"{table}-key", number)
+            if known is None:
+                continue
+            part = order[low:high]
+            at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
+            hit = known[at] == keys[part]
+            for out, field in zip(found, fields):
+                out[part[hit]] = self.load(f"{table}-{field}", number)[at[hit]]
+        return [out[place] for out in found]
+
+
+class Model:
+    """A trained model: its tables and the totals over them."""
+
+    def __init__(self, folder: str, buckets: int, order: int, spread_tokens: int, totals: dict[str, int]) -> None:
+        self.tables, self.order, self.spread_tokens = Tables(folder, buckets), order, spread_tokens
+        self.totals = totals
+        self.discount = [discounts([totals[f"n{k}_{i}"] for i in range(1, 5)]) for k in range(1, order + 1)]
+
+    def score(self, found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: its training count, its log10 unigram estimate and its log10 model probability."""
-        words, place = np.unique(found, return_inverse=True)
-        count, one, two, more, kinds = self.find(words, "words", "count", "one", "two", "more", "kinds")
-        t, d = self.totals, self.word_discount
-        every = max(1, t["kinds"])
-        spare = (d[1] * t["kinds1"] + d[2] * t["kinds2"] + d[3] * (t["known"] - t["kinds1"] - t["kinds2"])) / every
-        alone = np.maximum(kinds - d[np.minimum(kinds, 3)], 0) / every + (spare or 1.0) / (t["known"] + 1)
-        d = self.pair_discount
-        left = np.where(count > 0, (d[1] * one + d[2] * two + d[3] * more) / np.maximum(count, 1), 1.0)
-        pairs, pair_place = np.unique(pair_keys(found), return_inverse=True)
-        times = self.find(pairs, "pairs", "count")[0][pair_place]
-        before = np.r_[np.searchsorted(words, END), place[:-1]]
-        chance = (np.maximum(times - d[np.minimum(times, 3)], 0) / np.maximum(count[before], 1)
-                  + left[before] * alone[place])
-        base = np.log10((count + 1) / (t["tokens"] + t["known"] + 1))
-        return count[place], base[place], np.log10(chance)
-
-
-def train(docs: DataFrame) -> Model:
-    """Count the words and pairs of all texts; a null text is only an end."""
+        t = self.totals
+        ids, count = self.tables.find("words", found, ("id", "count"))
+        grams = windows(ids, ends, self.order)
+        chance = np.full(len(found), 1 / (t["known"] + 1))
+        for k, discount in enumerate(self.discount, 1):
+            part = grams[-k:]
+            keys, bucket = gram_keys(part), None
+            if k == self.order:
+                rarest = np.minimum.reduce(windows(count, ends, k)[:-1])
+                bucket = spread_bucket(part, keys, rarest, self.spread_tokens, self.tables.buckets)
+            weight, = self.tables.find(f"grams{k}", keys, FIELDS[:1], bucket)
+            if k == 1:
+                total, one, two, more = (np.array([t[name]]) for name in FIELDS[1:])
+            else:
+                total, one, two, more = self.tables.find(f"grams{k - 1}", gram_keys(part[:-1]), FIELDS[1:])
+            every = np.maximum(total, 1)
+            left = np.where(total > 0, (discount[1] * one + discount[2] * two + discount[3] * more) / every, 1.0)
+            chance = (weight - discount[np.minimum(weight, 3)]) / every + left * chance
+        return count, np.log10((count + 1) / (t["tokens"] + t["known"] + 1)), np.log10(chance)
+
+
+def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKENS) -> Model:
+    """Count the n-grams of all texts, of two words at least; a null text is only an end."""
+    if order < 2:
+        raise ValueError("a model needs an order of two or more")
     buckets = bucket_count(docs)
     folder = local_part(run_folder(docs.sparkSession, "language_model"))
     if "://" in folder:
         raise ValueError(f"workers cannot map files of {folder} into memory; the checkpoint folder must be mounted")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            found = np.concatenate(held)
-            held.clear()
-            for kind, keys in ((WORD, found), (PAIR, pair_keys(found))):
-                keys, times = np.unique(keys, return_counts=True)
-                yield from pack(_bucket(keys, buckets), kind, np.empty(len(keys), np.int8), keys, times)
-
-        for batch in batches:
-            for words in pieces(batch["text"], fold_case=True):
-                held.append(tokens(words)[0])
-                if sum(map(len, held)) >= FLUSH_TOKENS:
-                    yield from flush()
-        if held:
-            yield from flush()
-
-    def pair_table(key: tuple, table: pa.Table) -> pa.Table:
-        _, keys, times = unpack(table, PAIR)
-        keys, times = _summed(keys, times)
-        _save(folder, "pairs", key[0].as_py(), key=keys, count=times.astype(np.uint32))
-        left, one, two, more = _summed(keys >> _HALF, times == 1, times == 2, times > 2)
-        right, kinds = _summed(keys & _LOW, np.ones(len(keys), np.int64))
-        rows = [row for kind, half, n in ((ONE, left, one), (TWO, left, two), (MORE, left, more), (KINDS, right, kinds))
-                for row in send_counts(kind, half[n > 0], n[n > 0], buckets)]
-        words = table.filter(np.equal(table["kind"].to_numpy(), WORD)).cast(pa.schema(
-            [(f.name, f.type) for f in _PACKED]))
-        return pa.concat_tables([words, pa.Table.from_batches(rows, words.schema)])
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, _ in _held(batches):
+            keys, times = np.unique(found, return_counts=True)
+            yield send(bucket_of(keys, buckets), [keys, times])
 
     def word_table(key: tuple, table: pa.Table) -> pa.Table:
-        _, keys, times = unpack(table, WORD)
-        keys, times = _summed(keys, times)
-        stats = {name: counts_of(table, kind, keys >> _HALF) for name, kind in
-                 (("one", ONE), ("two", TWO), ("more", MORE), ("kinds", KINDS))}
-        _save(folder, "words", key[0].as_py(), key=keys, count=times, **stats)
-        seen = dict(zip(("kinds1", "kinds2", "kinds3", "kinds4"), _times(stats["kinds"])))
-        return pa.table({name: [int(value)] for name, value in (
-            {"tokens": times.sum(), "known": len(keys), "kinds": stats["kinds"].sum()} | seen).items()})
-
-    names = ["tokens", "known", "kinds", *(f"kinds{i}" for i in range(1, 5))]
-    followers = docs.select("text").mapInArrow(count, SCHEMA).groupBy("bucket").applyInArrow(pair_table, SCHEMA)
-    totals = followers.groupBy("bucket").applyInArrow(word_table, ", ".join(f"{n} bigint" for n in names)).agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).first().asDict()
-
-    def absent(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count how often pairs occur once to four times, and give buckets without keys empty arrays."""
+        bucket = key[0].as_py()
+        keys, times = received(table)
+        keys, _, (times,) = merge(keys, [], [times])
+        _save(folder, "words", bucket, key=keys, count=times, id=np.arange(len(keys)) * buckets + bucket + 1)
+        return pa.table({"tokens": [int(times.sum())], "known": [len(keys)]})
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = Tables(folder, buckets)
+        for found, ends in _held(batches):
+            ids, count = tables.find("words", found, ("id", "count"))
+            grams = windows(ids, ends, order)
+            rarest = np.minimum.reduce(windows(count, ends, order)[:-1])
+            keys, (rarest, *grams), times = merge(gram_keys(grams), [rarest, *grams], [np.ones(len(found), np.int8)])
+            yield send(spread_bucket(grams, keys, rarest, spread_tokens, buckets), grams + times)
+
+    def gram_table(size: int):
+        def build(key: tuple, table: pa.Table) -> pa.Table:
+            columns = received(table)
+            keys, ids, sums = merge(gram_keys(columns[:size]), columns[:size], columns[size:])
+            _save(folder, f"grams{size}", key[0].as_py(), key=keys, **dict(zip(FIELDS, sums)))
+            real = sums[0] > 0
+            if size == 1 or not real.any():
+                return pa.table({"bucket": pa.array([], pa.int32()), "entries": pa.array([], pa.binary())})
+            ids, sums = shorter_grams([c[real] for c in ids], sums[0][real], end)
+            keys, ids, sums = merge(gram_keys(ids), ids, sums)
+            return pa.Table.from_batches([send(bucket_of(keys, buckets), ids + sums)])
+        return build
+
+    def tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many n-grams of each size weigh one to four, and the summed weight of single words."""
+        tables = Tables(folder, buckets)
         for batch in rows:
             for bucket in batch["id"].to_pylist():
-                for name, fields in (("pairs", ("count",)), ("words", ("count", "one", "two", "more", "kinds"))):
-                    if not os.path.exists(f"{folder}/{name}-key-{bucket}.npy"):
-                        _save(folder, name, bucket, key=np.empty(0, np.uint64),
-                              **{field: np.empty(0, np.int64) for field in fields})
-                times = _times(np.load(f"{folder}/pairs-count-{bucket}.npy", mmap_mode="r"))
-                yield pa.RecordBatch.from_pydict({f"pairs{i}": [n] for i, n in enumerate(times, 1)})
-
-    pairs = [f"pairs{i}" for i in range(1, 5)]
-    totals |= docs.sparkSession.range(buckets).mapInArrow(absent, ", ".join(f"{n} bigint" for n in pairs)).agg(
-        *[F.sum(n).alias(n) for n in pairs]).first().asDict()
-    return Model(folder, buckets, totals)
-
-
-_PACKED = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("ids", pa.binary()),
-                     ("vals", pa.binary()), ("places", pa.binary())])
-
-
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+                seen = {}
+                for size in range(1, order + 1):
+                    weight = tables.load(f"grams{size}-weight", bucket)
+                    weight = np.empty(0, np.int64) if weight is None else weight
+                    seen |= {f"n{size}_{n}": int((weight == n).sum()) for n in range(1, 5)}
+                    if size == 1:
+                        seen |= {"total": int(weight.sum(dtype=np.int64)), "one": seen["n1_1"], "two": seen["n1_2"],
+                                 "more": int((weight > 2).sum())}
+                yield pa.RecordBatch.from_pydict({name: [seen[name]] for name in names})
+
+    def summed(counts: DataFrame) -> dict[str, int]:
+        return counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts.columns]).first().asDict()
+
+    texts = docs.select("text")
+    totals = summed(texts.mapInArrow(count_words, PACKED).groupBy("bucket").applyInArrow(
+        word_table, "tokens bigint, known bigint"))
+    end = int(Tables(folder, buckets).find("words", np.array([END]), ("id",))[0][0])
+    grams = texts.mapInArrow(count_grams, PACKED)
+    for size in range(order, 0, -1):
+        grams = grams.groupBy("bucket").applyInArrow(gram_table(size), PACKED)
+    grams.agg(F.count("entries")).first()
+    names = [*(f"n{size}_{n}" for size in range(1, order + 1) for n in range(1, 5)), *FIELDS[1:]]
+    totals |= summed(docs.sparkSession.range(buckets).mapInArrow(tally, ", ".join(f"{n} bigint" for n in names)))
+    return Model(folder, buckets, order, spread_tokens, totals)
+
+
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of many texts at once, with the texts' ends."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
+    for batch in batches:
+        for words in pieces(batch["text"], fold_case=True):
+            found, ends = tokens(words)
+            held.append((found, ends + size))
+            size += len(found)
+            if size >= FLUSH_TOKENS:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER,
+                    spread_tokens: int = SPREAD_TOKENS) -> DataFrame:
     """Train on the rows that are not ``held_out`` and score all rows.
 
     Columns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     Words are split at ASCII white space, without regard to the case of A-Z; each
     text ends with one more token. ``n_known`` counts tokens seen in training,
     ``base_score`` is the log10 probability under add-one unigrams and ``score``
-    under the bigram model; perplexity is ``10 ** (-score / n_tokens)``. A null text
+    under the model of ``order`` words; perplexity is ``10 ** (-score / n_tokens)``. A null text
     is empty: its one token is the end. Repeated rows count and are scored each time;
     a null doc_id stays null. Without training texts every token is equally likely.
     Other columns are ignored. The checkpoint folder must be mounted on all workers.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    trained = train(rows.where("not held_out"))
-    made = (trained.folder, trained.buckets, trained.totals)
+    trained = train(rows.where("not held_out"), order, spread_tokens)
+    made = (trained.tables.folder, trained.tables.buckets, order, spread_tokens, trained.totals)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*made)
         for batch in batches:
             for words in pieces(batch["text"], fold_case=True):
                 found, ends = tokens(words)
-                count, base, chance = model.score(found)
+                count, base, chance = model.score(found, ends)
                 starts = np.r_[0, ends[:-1]]
                 part = batch.slice(words.rows.start, len(words.rows))
                 yield pa.RecordBatch.from_pydict({

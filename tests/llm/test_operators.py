@@ -127,14 +127,63 @@ def test_language_model_is_a_distribution_and_beats_unigrams(spark):
     assert sum(10 ** r.score for r in first) < 1.0
 
 
-def test_follower_counts_may_be_large():
+def plain_scores(trained, texts, order):
+    """Interpolated modified Kneser-Ney as in the textbook, with one dictionary per size of n-gram."""
+    def grams(words, size):
+        padded = ["</s>"] * (size - 1) + words + ["</s>"]
+        return [tuple(padded[i:i + size]) for i in range(len(words) + 1)]
+
+    weights = {order: Counter(g for words in trained for g in grams(words, order))}
+    for size in range(order - 1, 0, -1):
+        weights[size] = Counter()
+        for gram, times in weights[size + 1].items():
+            weights[size][gram[1:]] += times if size > 1 and gram[1] == "</s>" else 1
+    taken, followers = {}, {}
+    for size, found in weights.items():
+        taken[size] = language_model.discounts([sum(w == n for w in found.values()) for n in range(1, 5)])
+        for gram, weight in found.items():
+            followers.setdefault(gram[:-1], []).append(weight)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(weights[1]) + 1)
+        discount, after = taken[len(gram)], followers.get(gram[:-1])
+        if not after:
+            return chance(gram[1:])
+        weight = weights[len(gram)][gram]
+        spare = sum(discount[min(w, 3)] for w in after)
+        return (weight - discount[min(weight, 3)] + spare * chance(gram[1:])) / sum(after)
+
+    return [sum(math.log10(chance(g)) for g in grams(words, order)) for words in texts]
+
+
+@pytest.mark.parametrize("order, spread_tokens", [(2, 1 << 18), (3, 1 << 18), (3, 5), (4, 50)])
+def test_language_model_matches_plain_kneser_ney(spark, order, spread_tokens):
+    """Made-up texts, some repeated, some empty; small spreads put a context's followers into several buckets."""
+    rows = [(i, sentence(i % 23) if i % 5 else "the same words again") for i in range(150)]
+    rows += [(150, None), (151, "never seen"), (152, "the same never")]
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                            F.col("doc_id") % 4 == 3, order, spread_tokens).collect()
+    texts = {i: (text or "").lower().split() for i, text in rows}
+    trained = [words for i, words in texts.items() if i % 4 != 3]
+    expected = dict(zip(texts, plain_scores(trained, texts.values(), order)))
+    assert {r.doc_id: r.score for r in scored} == pytest.approx(expected)
+
+
+def test_scores_stay_finite_where_all_counts_are_high(spark):
+    """Made-up texts of four copies each leave no pair that occurs once, twice or three times."""
+    rows = [(i, f"{a} {b}") for i, (a, b) in enumerate([*[("aa", "bb"), ("cc", "dd"), ("ee", "ff")] * 4, ("gg", "hh")])]
+    docs = spark.createDataFrame([*rows, (99, "aa dd ff")], "doc_id bigint, text string")
+    scored = by_id(language_model.score_documents(docs, F.col("doc_id") == 99))
+    assert all(math.isfinite(row[-1]) for row in scored.values())
+    assert scored[99][-1] < scored[0][-1]
+
+
+def test_packed_counts_may_be_large():
     """Made-up counts beyond what 32 bits hold."""
-    half, many = np.array([3, 7], np.uint64), np.array([1 << 40, 5])
-    sent = pa.Table.from_batches([*language_model.send_counts(language_model.ONE, half, many, 1),
-                                  *language_model.send_counts(language_model.TWO, half[:1], many[1:], 1)])
-    wanted = np.array([3, 5, 7, 9], np.uint64)
-    assert language_model.counts_of(sent, language_model.ONE, wanted).tolist() == [1 << 40, 0, 5, 0]
-    assert language_model.counts_of(sent, language_model.TWO, wanted).tolist() == [5, 0, 0, 0]
+    columns = [np.array([3, 7, 1 << 63], np.uint64), np.array([1 << 40, 0, 5])]
+    assert [c.tolist() for c in language_model.stretch(language_model.squeeze(columns))] == [
+        c.tolist() for c in columns]
 
 
 def test_quality_measures_and_exact_bounds(docs):
