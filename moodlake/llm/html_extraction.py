@@ -32,6 +32,9 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "tr", "
 HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = CONTAINERS | HEADLINES | {"p", "li", "ul", "ol", "dl", "dt", "dd", "pre",
                                    "blockquote", "figure", "figcaption", "th", "hr", "address", "details", "summary"}
+# Lists, paragraphs and the like: left out with all they hold if they are named like noise.
+PARTS = BLOCKS - CONTAINERS - HEADLINES - {"hr"}
+ITEMS = {"li", "dt", "dd"}
 # Never part of the article; a header is, if it stands inside one.
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "header", "head"}
 _NOISE = (r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notice|popup|modal|nav[a-z]*|menu|"
@@ -211,9 +214,21 @@ def read_page(source: str) -> Page:
             in_link = not token[2]
         if name in BLOCKS or name in ASIDE:
             close_block(name if token[2] else "")
-        if name not in CONTAINERS and name not in ASIDE:
+        if name in BLOCKS and stack and not token[2] and (
+                stack[-1][0] == "p" or name in ITEMS and stack[-1][0] in ITEMS):
+            pop()
+        if name in PARTS and not token[2]:
+            noisy = is_noise(names(token[4]))
+            if hidden or noisy:
+                stack.append((name, None, noisy))
+                hidden += noisy
+            continue
+        if name not in CONTAINERS and name not in ASIDE and name not in PARTS:
             continue
         if token[2]:
+            if name in PARTS - {"p"} and all(tag != name for tag, _, _ in stack):
+                while stack and stack[-1][0] in PARTS:
+                    pop()
             if any(tag == name for tag, _, _ in stack):
                 while stack[-1][0] != name:
                     pop()
@@ -270,6 +285,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by a line feed; white space inside a block becomes one space. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out,
+    also as lists or paragraphs inside the article,
     unless the article itself stands in them.
     A null or empty page has an empty text. Pages without a host vote together. Repeated
     pages vote and are extracted each time; null ids and addresses stay null. Other columns

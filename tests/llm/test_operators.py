@@ -254,6 +254,18 @@ def test_headline_and_sections_beside_the_body_are_kept(page):
     assert read.text(read.best().path).split("\n") == ["Title", "Lead.", long.strip(), "One more section."]
 
 
+@pytest.mark.parametrize("noise", [
+    "<ul class='share-links'><li>Share<ul><li>Mail</li></ul></li><li>Post</li></ul>", "<ul class=menu><li>Home<li>News</ul>",
+    "<p class='advert'>Buy now</p>", "<p class='cookie-notice'>We store crumbs", "<ol><li class=ad>Buy<p>now</ol>",
+    "<dl class='related'><dt>More</dt><dd><p>Old news</p></dd></dl>"])
+def test_noise_inside_an_article_is_left_out(noise):
+    """Made-up pages with lists and paragraphs that are no part of the article, some of them never closed."""
+    lines = [sentence(20) for _ in range(4)]
+    page = (f"<body><article><h1 class='page-header'>{lines[0]}</h1><p>{lines[1]}</p>{noise}<p>{lines[2]}</p>"
+            f"<ul><li>{lines[3]}</li></ul></article></body>")
+    assert html_extraction.read_page(page).text(None).split("\n") == lines
+
+
 def test_surrogates(spark):
     """Names, numbers and addresses are made up."""
     rows = [(0, "Mail Ana@corp.example.com or ana@corp.example.com"), (1, "Mrs Ana Kent met Mr Kent at 10.1.2.3."),
