@@ -12,18 +12,16 @@ An n-gram travels as the numbers of its words, in as few bytes as they need.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlake.llm.hash_tables import Tables, bucket_of, mounted_folder, save
 from moodlake.llm.postings import bucket_count
 from moodlake.llm.words import Words, mix, pieces
-from moodlake.session import local_part, run_folder
 from moodlake.sources.tables import read_table
 
 # Words that the model looks at, the predicted one included.
@@ -36,9 +34,7 @@ FIELDS = ("weight", "total", "one", "two", "more")
 FLUSH_TOKENS = 1 << 21
 # For every so many times that the rarest word of a context occurs, its followers spread over one more bucket.
 SPREAD_TOKENS = 1 << 18
-OPEN_FILES = 1 << 14
 PACKED = "bucket int, entries binary"
-_HALF = np.uint64(32)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,10 +87,6 @@ def stretch(data: bytes) -> list[np.ndarray]:
     return columns
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
-
-
 def spread_bucket(ids: list[np.ndarray], keys: np.ndarray, rarest: np.ndarray, spread_tokens: int,
                   buckets: int) -> np.ndarray:
     """Buckets of the longest n-grams: one for all followers of a context, several for a frequent one."""
@@ -154,50 +146,6 @@ def discounts(n: list[int]) -> np.ndarray:
     return np.array([0.0, 0.5, 1.0, 1.5])
 
 
-def _save(folder: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
-    """Write arrays under their final names only once complete; a repeated task writes the same."""
-    os.makedirs(folder, exist_ok=True)
-    for field, values in arrays.items():
-        path = f"{folder}/{name}-{field}-{bucket}.npy"
-        draft = f"{path}.{os.getpid()}"
-        if field != "key":
-            values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
-        with open(draft, "wb") as out:
-            np.save(out, values)
-        os.replace(draft, path)
-
-
-class Tables:
-    """The sorted arrays in a folder, mapped into memory; a bucket without entries has no files."""
-
-    def __init__(self, folder: str, buckets: int) -> None:
-        self.folder, self.buckets = folder, buckets
-        self.load = lru_cache(maxsize=OPEN_FILES)(self._load)
-
-    def _load(self, name: str, bucket: int) -> np.ndarray | None:
-        path = f"{self.folder}/{name}-{bucket}.npy"
-        return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
-    def find(self, table: str, keys: np.ndarray, fields: tuple[str, ...],
-             bucket: np.ndarray | None = None) -> list[np.ndarray]:
-        """Fields of the keys, zero where the table has none."""
-        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        target = bucket_of(keys, self.buckets) if bucket is None else bucket[first]
-        order = np.argsort(target, kind="stable")
-        found = [np.zeros(len(keys), np.int64) for _ in fields]
-        numbers, starts = np.unique(target[order], return_index=True)
-        for number, low, high in zip(numbers.tolist(), starts, [*starts[1:], len(order)]):
-            known = self.load(f"{table}-key", number)
-            if known is None:
-                continue
-            part = order[low:high]
-            at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
-            hit = known[at] == keys[part]
-            for out, field in zip(found, fields):
-                out[part[hit]] = self.load(f"{table}-{field}", number)[at[hit]]
-        return [out[place] for out in found]
-
-
 class Model:
     """A trained model: its tables and the totals over them."""
 
@@ -234,9 +182,7 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
     if order < 2:
         raise ValueError("a model needs an order of two or more")
     buckets = bucket_count(docs)
-    folder = local_part(run_folder(docs.sparkSession, "language_model"))
-    if "://" in folder:
-        raise ValueError(f"workers cannot map files of {folder} into memory; the checkpoint folder must be mounted")
+    folder = mounted_folder(docs.sparkSession, "language_model")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, _ in _held(batches):
@@ -247,7 +193,7 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
         bucket = key[0].as_py()
         keys, times = received(table)
         keys, _, (times,) = merge(keys, [], [times])
-        _save(folder, "words", bucket, key=keys, count=times, id=np.arange(len(keys)) * buckets + bucket + 1)
+        save(folder, "words", bucket, key=keys, count=times, id=np.arange(len(keys)) * buckets + bucket + 1)
         return pa.table({"tokens": [int(times.sum())], "known": [len(keys)]})
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +209,7 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
         def build(key: tuple, table: pa.Table) -> pa.Table:
             columns = received(table)
             keys, ids, sums = merge(gram_keys(columns[:size]), columns[:size], columns[size:])
-            _save(folder, f"grams{size}", key[0].as_py(), key=keys, **dict(zip(FIELDS, sums)))
+            save(folder, f"grams{size}", key[0].as_py(), key=keys, **dict(zip(FIELDS, sums)))
             real = sums[0] > 0
             if size == 1 or not real.any():
                 return pa.table({"bucket": pa.array([], pa.int32()), "entries": pa.array([], pa.binary())})

@@ -222,6 +222,47 @@ def test_leaks_with_edits(docs):
     assert {tuple(r) for r in found.collect()} == {(50, 1, 2), (51, 1, 0)}
 
 
+def plain_edits(item, text):
+    """Fewest edits between the item and any run of whole words, by the table of all distances."""
+    bound = [i for i in range(len(text) + 1) if i in (0, len(text)) or not (text[i - 1].isalnum() and text[i].isalnum())]
+    best = len(item)
+    for start in bound:
+        row = list(range(len(item) + 1))
+        for end, letter in enumerate(text[start:], start + 1):
+            last, row[0] = row[0], row[0] + 1
+            for i, other in enumerate(item, 1):
+                last, row[i] = row[i], min(row[i] + 1, row[i - 1] + 1, last + (letter != other))
+            if end in bound:
+                best = min(best, row[-1])
+    return best
+
+
+def test_leaks_match_a_plain_scan(spark):
+    """Made-up items of 1 to 90 characters, hidden in texts with a few letters changed, lost or added."""
+    draw = random.Random(5)
+    items = ["a", "the cat", "an apple", *(sentence(n).lower() for n in (3, 4, 5, 7, 8, 10, 14, 18))]
+    texts = ["banana", "breathe cattle", "a banana", "see the cat.", "(an apple)", ""]
+    for item in items[3:]:
+        for edits in range(7):
+            letters = list(item)
+            for _ in range(edits):
+                at = draw.randrange(len(letters))
+                letters[at:at + 1] = draw.choice([[], ["x"], [letters[at], "y"]])
+            texts.append(f"{sentence(4).lower()} {''.join(letters)}{draw.choice(['', 's', '!'])} {sentence(3).lower()}")
+    expected = {(d, i, edits) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if (edits := plain_edits(item, " ".join(text.split()))) <= len(item) // 16}
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    assert {tuple(row) for row in found.collect()} == expected
+    assert (2, 0, 0) in expected and not {d for d, *_ in expected} & {0, 1}
+
+
+def test_leaks_in_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "我们说世界和平很重要。"), (None, "世界和平")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "世界和平"), (None, "重要")], "item_id bigint, text string")
+    assert {tuple(row) for row in decontamination.find_leaks(docs, items).collect()} == {(1, 7, 0), (None, 7, 0)}
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title><body><nav><a href=x>menu</a></nav><div class=ad-1>buy</div><div class='post-{0}'>"
             "<h1>A &amp; B</h1><p>First  part<br>goes on, long enough.<p>Second.<script>var a='<p>'</script></div>"
