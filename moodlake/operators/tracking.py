@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodlake.functions.boxes import anchor_centre, box_centre_floor
-from moodlake.operators.machines import AnchoredTracker, FollowingTracker
+from moodlake.operators.machines import AnchoredPiece, FollowingTracker
+from moodlake.operators.prefix import materialize, running
 from moodlake.operators.scan import sorted_scan
 from moodlake.schemas import ANCHOR_MAX_DIST, FOLLOW_MAX_DIST
 
@@ -77,10 +78,79 @@ def track_following(boxes: DataFrame, max_dist: float = FOLLOW_MAX_DIST) -> Data
                        lambda key: FollowingTracker(key, max_dist), TRACK_SCHEMA)
 
 
-def track_anchored(boxes: DataFrame, max_dist: float = ANCHOR_MAX_DIST) -> DataFrame:
-    """Person IDs by greedy matching to each track's first centre; IDs only grow."""
-    return sorted_scan(anchored_centres(boxes), ["run_id"], ["frame_id", "det_idx"],
-                       lambda key: AnchoredTracker(key, max_dist), TRACK_SCHEMA)
+PIECE_SCHEMA = T.StructType([
+    T.StructField("part", T.StringType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("piece", T.LongType()),
+    T.StructField("frame_id", T.LongType()),
+    T.StructField("det_idx", T.IntegerType()),
+    T.StructField("place", T.IntegerType()),
+    T.StructField("first_frame", T.LongType()),
+    T.StructField("first_place", T.IntegerType()),
+])
+
+
+def _with_lead_in(pieces: DataFrame) -> DataFrame:
+    """The chunks that each piece reads: its own, and the one before them."""
+    following = F.lead("piece").over(Window.partitionBy("run_id").orderBy("chunk"))
+    lead_in = pieces.withColumn("next", following).where("next <> piece")
+    return pieces.unionByName(lead_in.select("run_id", "chunk", F.col("next").alias("piece")))
+
+
+def _false_starts(scanned: DataFrame) -> DataFrame:
+    """Pieces that began with other tracks than the piece before them ended with."""
+    frame = ["run_id", "frame_id", "place"]
+    ends = scanned.where("part = 'end'").select(
+        *frame, F.col("first_frame").alias("true_frame"), F.col("first_place").alias("true_place"))
+    return (scanned.where("part = 'lead'").join(ends, frame)
+            .where("first_frame <> true_frame or first_place <> true_place")
+            .select("run_id", "piece").distinct())
+
+
+def anchored_pieces(centres: DataFrame, max_dist: float, chunk: int) -> DataFrame:
+    """Every box with the first box of its track, from pieces of runs scanned side by side.
+
+    A piece is a chunk of ``chunk`` frame numbers. Its scan starts one chunk early,
+    without tracks; by its first own frame it usually follows the tracks that a scan of
+    the whole run would. Where it does not, because somebody stood still for all of the
+    lead-in, the piece is joined to the one before it and the two are scanned again as
+    one. At worst a run ends up as a single piece, scanned in one task.
+    """
+    centres = centres.withColumn("chunk", F.floor(F.col("frame_id") / F.lit(chunk)))
+
+    def scan(reads: DataFrame) -> DataFrame:
+        return materialize(sorted_scan(
+            centres.join(reads, ["run_id", "chunk"]), ["run_id", "piece"], ["frame_id", "det_idx", "cx", "cy"],
+            lambda key: AnchoredPiece(key, int(key[1]) * chunk, max_dist), PIECE_SCHEMA), "pieces")
+
+    pieces = materialize(centres.select("run_id", "chunk", F.col("chunk").alias("piece")).distinct(), "chunks")
+    scanned = scan(_with_lead_in(pieces))
+    while not (wrong := materialize(_false_starts(scanned), "false_starts")).isEmpty():
+        stands = F.when(F.col("wrong").isNull(), F.col("piece"))
+        joined = F.last(stands, ignorenulls=True).over(Window.partitionBy("run_id").orderBy("chunk"))
+        regrouped = materialize(pieces.join(wrong.withColumn("wrong", F.lit(True)), ["run_id", "piece"], "left")
+                                .select("run_id", "chunk", "piece", joined.alias("joined")), "regrouped")
+        grown = regrouped.where("joined <> piece").select("run_id", F.col("joined").alias("piece")).distinct()
+        stale = regrouped.join(grown.withColumnRenamed("piece", "joined"), ["run_id", "joined"])
+        pieces = regrouped.select("run_id", "chunk", F.col("joined").alias("piece"))
+        again = scan(_with_lead_in(pieces).join(grown, ["run_id", "piece"]))
+        scanned = scanned.join(stale, ["run_id", "piece"], "left_anti").unionByName(again)
+    return scanned.where("part = 'own'")
+
+
+def track_anchored(boxes: DataFrame, max_dist: float = ANCHOR_MAX_DIST, chunk: int = SEGMENT_CHUNK) -> DataFrame:
+    """Person IDs by greedy matching to each track's first centre; IDs only grow.
+
+    A person's ID is the number of tracks that began in the run up to theirs, which
+    is counted once the tracks are known, so long runs are tracked by many tasks.
+    """
+    tracked = anchored_pieces(anchored_centres(boxes), max_dist, chunk)
+    firsts = tracked.where("frame_id = first_frame and place = first_place").select(
+        "run_id", "first_frame", "first_place")
+    people = running(firsts, ["run_id"], F.floor(F.col("first_frame") / F.lit(chunk)), False,
+                     [F.col("first_frame"), F.col("first_place")], {"person_id": F.lit(1)})
+    return tracked.join(people, ["run_id", "first_frame", "first_place"]).select(
+        "run_id", "frame_id", "det_idx", F.col("person_id").cast("int").alias("person_id"))
 
 
 def track_candidates(boxes: DataFrame, max_dist: float = FOLLOW_MAX_DIST) -> DataFrame:

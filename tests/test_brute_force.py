@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from moodlake.operators.alerts import person_alerts
@@ -82,6 +83,11 @@ def test_anchored_tracker_matches_plain_loop(spark, odd):
     assert _as_dict(track_anchored(read_table(spark, odd, "boxes"))) == anchored_ids(odd)
 
 
+@pytest.mark.parametrize("chunk", [16, 200])
+def test_anchored_ids_do_not_depend_on_how_runs_are_cut(spark, odd, chunk):
+    assert _as_dict(track_anchored(read_table(spark, odd, "boxes"), chunk=chunk)) == anchored_ids(odd)
+
+
 def plain_alerts(tables: str) -> Counter:
     det = pd.read_parquet(f"{tables}/detections.parquet")
     det = det.dropna(subset=["frame_id", "ts_ms", "person_id", "cls_name"])

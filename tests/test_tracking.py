@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from moodlake.operators.tracking import track_anchored, track_candidates, track_following
+from moodlake.operators.tracking import (anchored_centres, anchored_pieces, track_anchored, track_candidates,
+                                         track_following)
 
 BOX_SCHEMA = "run_id bigint, frame_id bigint, det_idx int, box array<double>, img_w int, img_h int"
 
@@ -72,3 +73,26 @@ def test_candidates_are_strictly_closer(spark):
             (1, 1, 1, [99.0, 0.0, 10.0, 10.0], 640, 480)]
     out = track_candidates(spark.createDataFrame(rows, BOX_SCHEMA)).collect()
     assert [(r.det_idx, r.prev_det_idx, r.dist) for r in out] == [(1, 0, 99.0)]
+
+
+def test_long_runs_are_tracked_in_pieces(spark):
+    """Run 1: people pass by. Run 2: one stands still all along while others pass. Run 3: long gaps."""
+    rows = []
+    for fid in range(200):
+        passing = [float(fid % 20 * 50), 100.0, 60.0, 60.0]
+        rows += [(1, fid, 0, passing, 1280, 720),
+                 (2, fid, 0, [600.0 + fid % 7, 600.0, 60.0, 60.0], 1280, 720), (2, fid, 1, passing, 1280, 720),
+                 (3, fid * 37, 0, passing, 1280, 720)]
+    boxes = spark.createDataFrame(rows, BOX_SCHEMA)
+    whole = _ids(track_anchored(boxes, chunk=100_000))
+    assert _ids(track_anchored(boxes, chunk=25)) == whole
+    assert {whole[(2, fid, 0)] for fid in range(200)} == {1}
+    pieces = anchored_pieces(anchored_centres(boxes), 120.0, 25).groupBy("run_id").agg(
+        F.countDistinct("piece").alias("n"))
+    counts = {r.run_id: r.n for r in pieces.collect()}
+    # The second chunk's lead-in is the run's true start; all later ones of run 2 miss the still person's first box.
+    assert counts[1] == 8 and counts[2] == 2
+
+
+def test_no_boxes_no_tracks(spark):
+    assert track_anchored(spark.createDataFrame([], BOX_SCHEMA)).count() == 0
