@@ -114,7 +114,8 @@ def anchored_pieces(centres: DataFrame, max_dist: float, chunk: int) -> DataFram
     without tracks; by its first own frame it usually follows the tracks that a scan of
     the whole run would. Where it does not, because somebody stood still for all of the
     lead-in, the piece is joined to the one before it and the two are scanned again as
-    one. At worst a run ends up as a single piece, scanned in one task.
+    one. Each time this happens, twice as many of the chunks that follow are joined too,
+    so the scans stay few; at worst a run ends up as a single piece, scanned in one task.
     """
     centres = centres.withColumn("chunk", F.floor(F.col("frame_id") / F.lit(chunk)))
 
@@ -125,11 +126,14 @@ def anchored_pieces(centres: DataFrame, max_dist: float, chunk: int) -> DataFram
 
     pieces = materialize(centres.select("run_id", "chunk", F.col("chunk").alias("piece")).distinct(), "chunks")
     scanned = scan(_with_lead_in(pieces))
+    along, reach = Window.partitionBy("run_id").orderBy("chunk"), 1
     while not (wrong := materialize(_false_starts(scanned), "false_starts")).isEmpty():
-        stands = F.when(F.col("wrong").isNull(), F.col("piece"))
-        joined = F.last(stands, ignorenulls=True).over(Window.partitionBy("run_id").orderBy("chunk"))
-        regrouped = materialize(pieces.join(wrong.withColumn("wrong", F.lit(True)), ["run_id", "piece"], "left")
-                                .select("run_id", "chunk", "piece", joined.alias("joined")), "regrouped")
+        near = F.max("wrong").over(along.rowsBetween(1 - reach, 0))
+        marked = (pieces.join(wrong.withColumn("wrong", F.lit(True)), ["run_id", "piece"], "left")
+                  .withColumn("stands", F.when(near.isNull() & (F.col("chunk") == F.col("piece")), F.col("piece"))))
+        regrouped = materialize(marked.select(
+            "run_id", "chunk", "piece", F.last("stands", ignorenulls=True).over(along).alias("joined")), "regrouped")
+        reach *= 2
         grown = regrouped.where("joined <> piece").select("run_id", F.col("joined").alias("piece")).distinct()
         stale = regrouped.join(grown.withColumnRenamed("piece", "joined"), ["run_id", "joined"])
         pieces = regrouped.select("run_id", "chunk", F.col("joined").alias("piece"))
