@@ -1,7 +1,8 @@
 """Sorted hash arrays in the shared checkpoint folder, mapped into memory by workers.
 
 Each bucket of keys is a set of files, one for the keys and one for each field beside
-them. A lookup is a binary search, which reads only the pages it touches.
+them. A lookup is a binary search, which reads only the pages it touches. Most counts
+are small, so a field takes one byte per key, and its few large values have a file of their own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 from moodlake.session import local_part, run_folder
 
 OPEN_FILES = 1 << 14
+# Stands in a field of bytes for a value that is kept apart.
+LARGE = 255
 _HALF = np.uint64(32)
 
 
@@ -30,14 +33,26 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
 
 
+def by_bucket(bucket: np.ndarray, buckets: int) -> np.ndarray:
+    """The order that groups entries by bucket and otherwise leaves them as they are."""
+    return np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+
+
 def save(folder: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
     """Write arrays under their final names only once complete; a repeated task writes the same."""
     os.makedirs(folder, exist_ok=True)
-    for field, values in arrays.items():
+    files = dict(arrays)
+    for field in arrays.keys() - {"key"}:
+        values = arrays[field]
+        large = np.flatnonzero(values >= LARGE)
+        if 0 < len(large) <= len(values) // 32:
+            files[field] = np.minimum(values, LARGE).astype(np.uint8)
+            files[f"{field}_large"] = np.stack([large, values[large].astype(np.int64)])
+        else:
+            files[field] = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    for field, values in files.items():
         path = f"{folder}/{name}-{field}-{bucket}.npy"
         draft = f"{path}.{os.getpid()}"
-        if field != "key":
-            values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
         with open(draft, "wb") as out:
             np.save(out, values)
         os.replace(draft, path)
@@ -54,21 +69,39 @@ class Tables:
         path = f"{self.folder}/{name}-{bucket}.npy"
         return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
+    def values(self, column: str, bucket: int, at: np.ndarray | None = None) -> np.ndarray:
+        """A field's values at these places of a bucket, or all of them; none if the bucket has no files."""
+        known = self.load(column, bucket)
+        if known is None:
+            return np.empty(0, np.int64)
+        at = np.arange(len(known)) if at is None else at
+        found = known[at].astype(np.int64)
+        large = self.load(f"{column}_large", bucket) if known.dtype == np.uint8 else None
+        if large is not None:
+            hidden = np.flatnonzero(found == LARGE)
+            found[hidden] = large[1][np.searchsorted(large[0], at[hidden])]
+        return found
+
     def find(self, table: str, keys: np.ndarray, fields: tuple[str, ...],
              bucket: np.ndarray | None = None) -> list[np.ndarray]:
         """Fields of the keys, zero where the table has none."""
-        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        target = bucket_of(keys, self.buckets) if bucket is None else bucket[first]
-        order = np.argsort(target, kind="stable")
+        order = np.argsort(keys)
+        if bucket is None:
+            target = bucket_of(keys[order], self.buckets)
+        else:
+            order = order[by_bucket(bucket[order], self.buckets)]
+            target = bucket[order]
+        ranked = keys[order]
         found = [np.zeros(len(keys), np.int64) for _ in fields]
-        numbers, starts = np.unique(target[order], return_index=True)
-        for number, low, high in zip(numbers.tolist(), starts, [*starts[1:], len(order)]):
+        starts = np.flatnonzero(np.diff(target, prepend=-1)).tolist()
+        for low, high in zip(starts, [*starts[1:], len(order)]):
+            number = int(target[low])
             known = self.load(f"{table}-key", number)
             if known is None:
                 continue
-            part = order[low:high]
-            at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
-            hit = known[at] == keys[part]
+            at = np.minimum(np.searchsorted(known, ranked[low:high]), len(known) - 1)
+            hit = known[at] == ranked[low:high]
+            at, place = at[hit], order[low:high][hit]
             for out, field in zip(found, fields):
-                out[part[hit]] = self.load(f"{table}-{field}", number)[at[hit]]
-        return [out[place] for out in found]
+                out[place] = self.values(f"{table}-{field}", number, at)
+        return found

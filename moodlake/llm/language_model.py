@@ -7,7 +7,8 @@ a sorted array of hashes with the counts beside it, in the shared checkpoint fol
 Workers map those files into memory, look up the n-grams of many texts by binary
 search, and read only the pages they touch. The driver sees a dozen totals.
 
-An n-gram travels as the numbers of its words, in as few bytes as they need.
+An n-gram travels as the numbers of its words, compressed; frequent words have small numbers.
+Texts are looked up many at a time, since each lookup visits every bucket.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.llm.hash_tables import Tables, bucket_of, mounted_folder, save
+from moodlake.llm.hash_tables import Tables, bucket_of, by_bucket, mounted_folder, save
 from moodlake.llm.postings import bucket_count
 from moodlake.llm.words import Words, mix, pieces
 from moodlake.sources.tables import read_table
@@ -32,10 +33,13 @@ END = mix(np.array([1], np.uint64))[0]
 # by one word, with how many of these weigh one, two and more.
 FIELDS = ("weight", "total", "one", "two", "more")
 FLUSH_TOKENS = 1 << 21
+# Text per bucket; a bucket's n-grams must fit into a task several times over.
+BUCKET_BYTES = 4 << 20
 # For every so many times that the rarest word of a context occurs, its followers spread over one more bucket.
 SPREAD_TOKENS = 1 << 18
 PACKED = "bucket int, entries binary"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_CODEC = "zstd"
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -69,22 +73,29 @@ def gram_keys(ids: list[np.ndarray]) -> np.ndarray:
 
 
 def squeeze(columns: list[np.ndarray]) -> bytes:
-    """Columns of whole numbers, each in as few bytes as its largest needs; equal bytes lie together."""
+    """Columns of whole numbers, compressed; the first one ascends and is kept as its steps.
+
+    Each takes as few bytes as its largest number needs, and bytes of equal rank lie together.
+    """
+    columns = [np.diff(columns[0], prepend=columns[0].dtype.type(0)), *columns[1:]]
     widths = [max(1, (int(c.max()).bit_length() + 7) // 8) for c in columns]
-    return bytes([len(widths), *widths]) + b"".join(
+    data = b"".join(
         c.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() for c, width in zip(columns, widths))
+    return bytes([len(widths), *widths]) + len(data).to_bytes(8, "little") + pa.compress(data, _CODEC, asbytes=True)
 
 
 def stretch(data: bytes) -> list[np.ndarray]:
     """The columns that were squeezed."""
-    widths = data[1:1 + data[0]]
-    n, at, columns = (len(data) - 1 - len(widths)) // sum(widths), 1 + len(widths), []
+    widths, start = data[1:1 + data[0]], data[0] + 9
+    size = int.from_bytes(data[start - 8:start], "little")
+    data = pa.decompress(data[start:], size, _CODEC, asbytes=True)
+    n, at, columns = size // sum(widths), 0, []
     for width in widths:
         full = np.zeros((n, 8), np.uint8)
         full[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T
         columns.append(full.reshape(-1).view("<u8"))
         at += n * width
-    return columns
+    return [np.cumsum(columns[0], dtype=np.uint64), *columns[1:]]
 
 
 def spread_bucket(ids: list[np.ndarray], keys: np.ndarray, rarest: np.ndarray, spread_tokens: int,
@@ -96,9 +107,10 @@ def spread_bucket(ids: list[np.ndarray], keys: np.ndarray, rarest: np.ndarray, s
 
 def send(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row per bucket with its entries, ordered by their first column."""
-    order = np.lexsort((columns[0], bucket))
-    found, first = np.unique(bucket[order], return_index=True)
-    bounds = [*first.tolist(), len(order)]
+    order = np.argsort(columns[0])
+    order = order[by_bucket(bucket[order], int(bucket.max()))]
+    first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    found, bounds = bucket[order[first]], [*first.tolist(), len(order)]
     ranked = [c[order] for c in columns]
     return pa.RecordBatch.from_arrays(
         [pa.array(found, pa.int32()), pa.array([squeeze([c[i:j] for c in ranked]) for i, j in zip(bounds, bounds[1:])],
@@ -111,7 +123,7 @@ def received(table: pa.Table) -> list[np.ndarray]:
 
 def merge(keys: np.ndarray, same: list[np.ndarray], sums: list[np.ndarray]) -> tuple[np.ndarray, list, list]:
     """Distinct keys in ascending order, with the columns they determine and their added-up sums."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranked = keys[order]
     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
     return ranked[first], [c[order[first]] for c in same], [np.add.reduceat(c[order].astype(np.int64), first)
@@ -159,21 +171,27 @@ class Model:
         t = self.totals
         ids, count = self.tables.find("words", found, ("id", "count"))
         grams = windows(ids, ends, self.order)
+        starts = np.r_[0, ends[:-1]]
         chance = np.full(len(found), 1 / (t["known"] + 1))
+        total, one, two, more = (np.array([t[name]]) for name in FIELDS[1:])
         for k, discount in enumerate(self.discount, 1):
-            part = grams[-k:]
-            keys, bucket = gram_keys(part), None
+            keys = gram_keys(grams[-k:])
             if k == self.order:
                 rarest = np.minimum.reduce(windows(count, ends, k)[:-1])
-                bucket = spread_bucket(part, keys, rarest, self.spread_tokens, self.tables.buckets)
-            weight, = self.tables.find(f"grams{k}", keys, FIELDS[:1], bucket)
-            if k == 1:
-                total, one, two, more = (np.array([t[name]]) for name in FIELDS[1:])
+                bucket = spread_bucket(grams, keys, rarest, self.spread_tokens, self.tables.buckets)
+                weight, = self.tables.find(f"grams{k}", keys, FIELDS[:1], bucket)
             else:
-                total, one, two, more = self.tables.find(f"grams{k - 1}", gram_keys(part[:-1]), FIELDS[1:])
+                before_text = gram_keys([ids[-1:]] * k)
+                weight, *follow = self.tables.find(f"grams{k}", np.r_[keys, before_text], FIELDS)
+                weight = weight[:-1]
             every = np.maximum(total, 1)
             left = np.where(total > 0, (discount[1] * one + discount[2] * two + discount[3] * more) / every, 1.0)
             chance = (weight - discount[np.minimum(weight, 3)]) / every + left * chance
+            if k < self.order:
+                # The n-gram that ends at one word is the context of the next.
+                total, one, two, more = (np.r_[f[-1], f[:-2]] for f in follow)
+                for values, f in zip((total, one, two, more), follow):
+                    values[starts] = f[-1]
         return count, np.log10((count + 1) / (t["tokens"] + t["known"] + 1)), np.log10(chance)
 
 
@@ -181,11 +199,11 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
     """Count the n-grams of all texts, of two words at least; a null text is only an end."""
     if order < 2:
         raise ValueError("a model needs an order of two or more")
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, BUCKET_BYTES)
     folder = mounted_folder(docs.sparkSession, "language_model")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, _ in _held(batches):
+        for _, found, _ in _held(batches):
             keys, times = np.unique(found, return_counts=True)
             yield send(bucket_of(keys, buckets), [keys, times])
 
@@ -193,12 +211,14 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
         bucket = key[0].as_py()
         keys, times = received(table)
         keys, _, (times,) = merge(keys, [], [times])
-        save(folder, "words", bucket, key=keys, count=times, id=np.arange(len(keys)) * buckets + bucket + 1)
+        rank = np.empty(len(keys), np.int64)
+        rank[np.argsort(-times, kind="stable")] = np.arange(len(keys))
+        save(folder, "words", bucket, key=keys, count=times, id=rank * buckets + bucket + 1)
         return pa.table({"tokens": [int(times.sum())], "known": [len(keys)]})
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = Tables(folder, buckets)
-        for found, ends in _held(batches):
+        for _, found, ends in _held(batches):
             ids, count = tables.find("words", found, ("id", "count"))
             grams = windows(ids, ends, order)
             rarest = np.minimum.reduce(windows(count, ends, order)[:-1])
@@ -225,8 +245,7 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
             for bucket in batch["id"].to_pylist():
                 seen = {}
                 for size in range(1, order + 1):
-                    weight = tables.load(f"grams{size}-weight", bucket)
-                    weight = np.empty(0, np.int64) if weight is None else weight
+                    weight = tables.values(f"grams{size}-weight", bucket)
                     seen |= {f"n{size}_{n}": int((weight == n).sum()) for n in range(1, 5)}
                     if size == 1:
                         seen |= {"total": int(weight.sum(dtype=np.int64)), "one": seen["n1_1"], "two": seen["n1_2"],
@@ -249,20 +268,26 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
     return Model(folder, buckets, order, spread_tokens, totals)
 
 
-def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tokens of many texts at once, with the texts' ends."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Many rows at once: their other columns, the tokens of their texts, and the texts' ends."""
+    held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
     size = 0
+
+    def together() -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        rows, found, ends = zip(*held)
+        return pa.Table.from_batches(rows), np.concatenate(found), np.concatenate(ends)
+
     for batch in batches:
+        others = batch.select([name for name in batch.schema.names if name != "text"])
         for words in pieces(batch["text"], fold_case=True):
             found, ends = tokens(words)
-            held.append((found, ends + size))
+            held.append((others.slice(words.rows.start, len(words.rows)), found, ends + size))
             size += len(found)
             if size >= FLUSH_TOKENS:
-                yield tuple(map(np.concatenate, zip(*held)))
+                yield together()
                 held, size = [], 0
     if held:
-        yield tuple(map(np.concatenate, zip(*held)))
+        yield together()
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER,
@@ -284,17 +309,14 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER,
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*made)
-        for batch in batches:
-            for words in pieces(batch["text"], fold_case=True):
-                found, ends = tokens(words)
-                count, base, chance = model.score(found, ends)
-                starts = np.r_[0, ends[:-1]]
-                part = batch.slice(words.rows.start, len(words.rows))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": ends - starts,
-                    "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
-                    "train_tokens": np.full(len(ends), model.totals["tokens"]),
-                    "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(chance, starts)})
+        for part, found, ends in _held(batches):
+            count, base, chance = model.score(found, ends)
+            starts = np.r_[0, ends[:-1]]
+            yield from pa.table({
+                "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": ends - starts,
+                "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+                "train_tokens": np.full(len(ends), model.totals["tokens"]),
+                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(chance, starts)}).to_batches()
 
     return rows.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                   "train_tokens bigint, base_score double, score double")

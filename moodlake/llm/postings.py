@@ -31,10 +31,10 @@ FLUSH_ENTRIES = 1 << 19
 ASK, WITNESS, KNOWN, FACT = range(4)
 
 
-def bucket_count(docs: DataFrame) -> int:
+def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
     """Number of buckets for these texts, in proportion to their bytes."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return int(total // BUCKET_BYTES) + 8
+    return int(total // bucket_bytes) + 8
 
 
 def pack(bucket: np.ndarray, kind: int, ids: np.ndarray, vals: np.ndarray,

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moodlake.llm import (bpe_codec, chat_format, decontamination, html_extraction, language_model, ngram_join,
+from moodlake.llm import (bpe_codec, chat_format, decontamination, hash_tables, html_extraction, language_model, ngram_join,
                           privacy, quality_rules, substring_dedup, token_counts)
 from moodlake.llm.bpe_file import tokenizer_path
 
@@ -186,6 +186,24 @@ def test_packed_counts_may_be_large():
         c.tolist() for c in columns]
 
 
+def test_texts_are_looked_up_together():
+    """Made-up short texts in many batches: they are scored at once, since every lookup visits all buckets."""
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": ["one two"]}) for i in range(50)]
+    (rows, found, ends), = language_model._held(iter(batches))
+    assert rows["doc_id"].to_pylist() == list(range(50))
+    assert (len(found), ends.tolist()) == (150, list(range(3, 151, 3)))
+
+
+def test_a_few_large_counts_are_kept_apart(tmp_path):
+    """Made-up counts: most fit in a byte, and those that do not come back whole."""
+    keys, counts = np.arange(1000, dtype=np.uint64), np.arange(1000) % 250
+    counts[[3, 500]] = 255, 1 << 40
+    hash_tables.save(str(tmp_path), "grams", 0, key=keys, weight=counts)
+    tables = hash_tables.Tables(str(tmp_path), 1)
+    assert tables.load("grams-weight", 0).dtype == np.uint8
+    assert tables.find("grams", keys[::-1], ("weight",))[0].tolist() == counts[::-1].tolist()
+
+
 def test_quality_measures_and_exact_bounds(docs):
     empty = docs.sparkSession.createDataFrame([], "doc_id bigint, quality int")
     judged = by_id(quality_rules.judge_documents(docs, empty))
