@@ -353,3 +353,25 @@ def test_one_failed_layer_ends_the_run(spark, odd):
     with pytest.raises(Exception, match="disk of Gold is gone"):
         pipeline.run_together(queries)
     assert not any(query.isActive for query in queries)
+
+
+def test_a_history_lands_in_few_files(spark, sf001):
+    """Landing a whole table makes a file per task and model, not one per 100 rows."""
+    base = tempfile.mkdtemp(prefix="history-")
+    tables = tempfile.mkdtemp(prefix="tables-")
+    det = read_table(spark, sf001, "detections")
+    det.union(det).union(det).union(det).write.parquet(f"{tables}/detections.parquet")
+    assert streams.bronze_landing(spark, tables, out_dir=base).count() == 4 * det.count()
+    files = glob.glob(f"{base}/landing/model=*/*.json")
+    assert any(sum(1 for _ in open(f, encoding="utf-8")) > 100 for f in files)
+
+
+def test_small_layers_are_written_by_all_tasks(spark):
+    """Made-up cameras with a row each: few bytes, but a folder each, which several tasks make."""
+    rows = spark.range(200).selectExpr("'cam-' || id AS source_id", "'happy' AS cls_name", "'ViT' AS model",
+                                       "timestamp_seconds(id) AS win_start")
+    packed = pipeline.pack_by_layout(rows, pipeline.GOLD_PARTITIONS, "win_start", pipeline.GOLD_FILE_HOURS)
+    base = tempfile.mkdtemp(prefix="folders-")
+    packed.write.partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
+    tasks = {os.path.basename(f).split("-")[1] for f in glob.glob(f"{base}/gold/*/*/*/*.parquet")}
+    assert len(tasks) > 1
