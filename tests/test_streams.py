@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from moodlake.operators import alerts, tracking
 from moodlake.operators.medallion import silver_filter
@@ -18,7 +19,7 @@ from moodlake.plans import people, streams
 from moodlake.schemas import EVENT_FIELDS
 from moodlake.session import ensure_state_store
 from moodlake.sources.events import write_event_batches
-from moodlake.sources.tables import read_table
+from moodlake.sources.tables import MANY_FILES, read_table
 from moodlake.streaming import pipeline
 from moodlake.streaming.batches import read_batches, write_batch
 from moodlake.streaming.moods import MOOD_SCHEMA, complete_moods, mood_rows
@@ -375,3 +376,15 @@ def test_small_layers_are_written_by_all_tasks(spark):
     packed.write.partitionBy(*pipeline.GOLD_PARTITIONS).parquet(f"{base}/gold")
     tasks = {os.path.basename(f).split("-")[1] for f in glob.glob(f"{base}/gold/*/*/*/*.parquet")}
     assert len(tasks) > 1
+
+
+def test_tasks_move_their_files_into_a_new_folder(spark, sf001, monkeypatch):
+    """Not where more files land beside others: a stream may read those, so they show up once all are written."""
+    given, options = [], DataFrameWriter.options
+    monkeypatch.setattr(type(spark.range(1).write), "options", lambda writer, **o: given.append(o) or options(writer, **o))
+    events = read_table(spark, sf001, "detections")
+    base = tempfile.mkdtemp(prefix="landing-")
+    for mode in ("errorifexists", "append"):
+        write_event_batches(events, f"{base}/landing", mode=mode)
+    assert given == [MANY_FILES, {}]
+    assert spark.read.json(f"{base}/landing").count() == 2 * events.count()
