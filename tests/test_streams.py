@@ -378,6 +378,16 @@ def test_small_layers_are_written_by_all_tasks(spark):
     assert len(tasks) > 1
 
 
+def test_live_gold_makes_one_file_per_folder(spark, sf001):
+    """The windows of a folder come from many tasks, but one of them writes them, by stretches of time."""
+    base = tempfile.mkdtemp(prefix="gold-")
+    write_event_batches(read_table(spark, sf001, "detections"), f"{base}/landing")
+    pipeline.start_medallion(spark, f"{base}/landing", base, available_now=True)
+    stretch = F.floor(F.unix_seconds("win_start") / (pipeline.GOLD_FILE_HOURS * 3600))
+    packs = spark.read.parquet(f"{base}/gold").select(*pipeline.GOLD_PARTITIONS, stretch).distinct().count()
+    assert 0 < len(glob.glob(f"{base}/gold/*/*/*/*.parquet")) <= packs
+
+
 def test_tasks_move_their_files_into_a_new_folder(spark, sf001, monkeypatch):
     """Not where more files land beside others: a stream may read those, so they show up once all are written."""
     given, options = [], DataFrameWriter.options
