@@ -378,6 +378,17 @@ def test_small_layers_are_written_by_all_tasks(spark):
     assert len(tasks) > 1
 
 
+def test_a_day_of_silver_is_one_file_per_folder(spark):
+    """Made-up events of one face, an hour apart through a day."""
+    rows = spark.range(24).selectExpr(
+        "DATE'2026-03-02' AS date", "'hall' AS source_id", "'happy' AS cls_name", "'ViT' AS model",
+        "TIMESTAMP'2026-03-02 00:30:00Z' + make_interval(0, 0, 0, 0, id) AS event_ts")
+    packed = pipeline.pack_by_layout(rows, pipeline.SILVER_PARTITIONS, "event_ts", pipeline.SILVER_FILE_HOURS)
+    base = tempfile.mkdtemp(prefix="day-")
+    packed.write.partitionBy(*pipeline.SILVER_PARTITIONS).parquet(f"{base}/silver")
+    assert len(glob.glob(f"{base}/silver/*/*/*/*/*.parquet")) == 1
+
+
 def test_live_gold_makes_one_file_per_folder(spark, sf001):
     """The windows of a folder come from many tasks, but one of them writes them, by stretches of time."""
     base = tempfile.mkdtemp(prefix="gold-")
