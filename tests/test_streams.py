@@ -23,7 +23,7 @@ from moodlake.sources.tables import MANY_FILES, read_table
 from moodlake.streaming import pipeline
 from moodlake.streaming.batches import read_batches, write_batch
 from moodlake.streaming.moods import MOOD_SCHEMA, complete_moods, mood_rows
-from moodlake.streaming.stateful import END_OF_RUN, MARK_SCHEMA, start_batch_job
+from moodlake.streaming.stateful import END_OF_RUN, MARK_SCHEMA, SHARES, SLOTS, _with_marks, start_batch_job, unpack
 from oracle import rows_of
 
 
@@ -165,6 +165,18 @@ def test_moods_of_complete_frames_come_out_once(spark):
         assert sorted(map(tuple, found)) == [(-1, f, moods.get(f, "neutral")) for f in range(upto + 1)]
 
 
+@pytest.mark.parametrize("slots", [1, SLOTS])
+def test_many_runs_wait_in_few_keys(spark, slots):
+    """Made-up runs of one row each: the keys of the state, which take the time, do not grow with them."""
+    n = 20_000
+    rows = spark.range(n, numPartitions=1).selectExpr("id AS run_id", "0L AS frame_id")
+    marks = spark.range(n, numPartitions=1).selectExpr("id AS run_id", f"{END_OF_RUN} AS upto")
+    keyed = _with_marks(rows, marks, slots)
+    assert keyed.count() <= 2 * SHARES
+    waiting = [unpack(data) for data, in keyed.where("rows is not null").select("rows").collect()]
+    assert sorted(run for table in waiting for run in table["run_id"].to_pylist()) == list(range(n))
+
+
 def test_a_repeated_batch_is_written_once(spark):
     """A batch tried again after it was written adds nothing; one that was cut off leaves nothing."""
     base = tempfile.mkdtemp(prefix="batches-")
