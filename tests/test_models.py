@@ -124,3 +124,11 @@ def test_rollout_of_items_with_one_two_and_three_layers(spark, layers):
         patches = product[0, 1:]
         want = (patches - patches.min()) / (patches.max() - patches.min() + saliency.EPS)
         assert np.allclose([found[item, p // 2, p % 2] for p in range(4)], want)
+
+
+def test_people_are_tracked_once(spark, odd, monkeypatch):
+    """The alerts read their rows several times, so they get a stored table instead of the tracker's plan."""
+    monkeypatch.setattr(models, "person_alerts", lambda rows: rows)
+    rows = models.person_alerts_from_boxes(spark, odd)
+    assert rows.count() > 0
+    assert "MapInPandas" not in rows._jdf.queryExecution().toString()
