@@ -14,15 +14,19 @@ Texts are looked up many at a time, since each lookup visits every bucket.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.llm.hash_tables import Tables, bucket_of, by_bucket, mounted_folder, save
+from moodlake.llm.hash_tables import (Tables, ascending, bucket_of, by_bucket, distinct, mounted_folder, save,
+                                      save_counts)
 from moodlake.llm.postings import bucket_count
 from moodlake.llm.words import Words, mix, pieces
+from moodlake.operators.prefix import materialize
+from moodlake.session import shuffles_removed
 from moodlake.sources.tables import read_table
 
 # Words that the model looks at, the predicted one included.
@@ -33,10 +37,14 @@ END = mix(np.array([1], np.uint64))[0]
 # by one word, with how many of these weigh one, two and more.
 FIELDS = ("weight", "total", "one", "two", "more")
 FLUSH_TOKENS = 1 << 21
+# Scoring holds more columns per token than counting.
+SCORED_TOKENS = 1 << 20
 # Text per bucket; a bucket's n-grams must fit into a task several times over.
 BUCKET_BYTES = 4 << 20
 # For every so many times that the rarest word of a context occurs, its followers spread over one more bucket.
 SPREAD_TOKENS = 1 << 18
+# Staged n-grams are shuffled in so many parts, one after another, since each lies on disk twice meanwhile.
+STAGED_PARTS = 2
 PACKED = "bucket int, entries binary"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _CODEC = "zstd"
@@ -107,7 +115,7 @@ def spread_bucket(ids: list[np.ndarray], keys: np.ndarray, rarest: np.ndarray, s
 
 def send(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row per bucket with its entries, ordered by their first column."""
-    order = np.argsort(columns[0])
+    order = ascending(columns[0])
     order = order[by_bucket(bucket[order], int(bucket.max()))]
     first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     found, bounds = bucket[order[first]], [*first.tolist(), len(order)]
@@ -123,7 +131,7 @@ def received(table: pa.Table) -> list[np.ndarray]:
 
 def merge(keys: np.ndarray, same: list[np.ndarray], sums: list[np.ndarray]) -> tuple[np.ndarray, list, list]:
     """Distinct keys in ascending order, with the columns they determine and their added-up sums."""
-    order = np.argsort(keys)
+    order = ascending(keys)
     ranked = keys[order]
     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
     return ranked[first], [c[order[first]] for c in same], [np.add.reduceat(c[order].astype(np.int64), first)
@@ -166,32 +174,44 @@ class Model:
         self.totals = totals
         self.discount = [discounts([totals[f"n{k}_{i}"] for i in range(1, 5)]) for k in range(1, order + 1)]
 
+    def _spare(self, size: int, seen: list[np.ndarray]) -> np.ndarray:
+        """What the discounts take from the followers of contexts, of which so many weigh one, two and more."""
+        one, two, more = seen
+        discount = self.discount[size - 1]
+        return discount[1] * one + discount[2] * two + discount[3] * more
+
     def score(self, found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: its training count, its log10 unigram estimate and its log10 model probability."""
         t = self.totals
-        ids, count = self.tables.find("words", found, ("id", "count"))
+        words, place = distinct(found)
+        known, times = self.tables.find("words", words, ("id", "count"))
+        ids, count = known[place], times[place]
         grams = windows(ids, ends, self.order)
         starts = np.r_[0, ends[:-1]]
         chance = np.full(len(found), 1 / (t["known"] + 1))
-        total, one, two, more = (np.array([t[name]]) for name in FIELDS[1:])
+        total, spare = np.array([t["total"]]), self._spare(1, [np.array([t[name]]) for name in FIELDS[2:]])
         for k, discount in enumerate(self.discount, 1):
-            keys = gram_keys(grams[-k:])
             if k == self.order:
+                keys = gram_keys(grams)
                 rarest = np.minimum.reduce(windows(count, ends, k)[:-1])
                 bucket = spread_bucket(grams, keys, rarest, self.spread_tokens, self.tables.buckets)
-                weight, = self.tables.find(f"grams{k}", keys, FIELDS[:1], bucket)
+                weight, = self.tables.find_counts(f"grams{k}", keys, 1, bucket)
             else:
-                before_text = gram_keys([ids[-1:]] * k)
-                weight, *follow = self.tables.find(f"grams{k}", np.r_[keys, before_text], FIELDS)
-                weight = weight[:-1]
+                if k > 1:
+                    keys, place = distinct(gram_keys(grams[-k:]))
+                else:
+                    keys = gram_keys([known])
+                # The last entry is that of the ends before a text.
+                weight, follow, *seen = self.tables.find_counts(
+                    f"grams{k}", np.r_[keys, gram_keys([ids[-1:]] * k)], len(FIELDS))
+                weight = weight[place]
             every = np.maximum(total, 1)
-            left = np.where(total > 0, (discount[1] * one + discount[2] * two + discount[3] * more) / every, 1.0)
-            chance = (weight - discount[np.minimum(weight, 3)]) / every + left * chance
+            chance = (weight - discount[np.minimum(weight, 3)]) / every + np.where(total > 0, spare / every, 1.0) * chance
             if k < self.order:
                 # The n-gram that ends at one word is the context of the next.
-                total, one, two, more = (np.r_[f[-1], f[:-2]] for f in follow)
-                for values, f in zip((total, one, two, more), follow):
-                    values[starts] = f[-1]
+                before = np.r_[-1, place[:-1]]
+                before[starts] = -1
+                total, spare = follow[before], self._spare(k + 1, seen)[before]
         return count, np.log10((count + 1) / (t["tokens"] + t["known"] + 1)), np.log10(chance)
 
 
@@ -199,7 +219,8 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
     """Count the n-grams of all texts, of two words at least; a null text is only an end."""
     if order < 2:
         raise ValueError("a model needs an order of two or more")
-    buckets = bucket_count(docs, BUCKET_BYTES)
+    with shuffles_removed(docs.sparkSession):
+        buckets = bucket_count(docs, BUCKET_BYTES)
     folder = mounted_folder(docs.sparkSession, "language_model")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +240,8 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = Tables(folder, buckets)
         for _, found, ends in _held(batches):
-            ids, count = tables.find("words", found, ("id", "count"))
+            words, place = distinct(found)
+            ids, count = (values[place] for values in tables.find("words", words, ("id", "count")))
             grams = windows(ids, ends, order)
             rarest = np.minimum.reduce(windows(count, ends, order)[:-1])
             keys, (rarest, *grams), times = merge(gram_keys(grams), [rarest, *grams], [np.ones(len(found), np.int8)])
@@ -229,7 +251,7 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
         def build(key: tuple, table: pa.Table) -> pa.Table:
             columns = received(table)
             keys, ids, sums = merge(gram_keys(columns[:size]), columns[:size], columns[size:])
-            save(folder, f"grams{size}", key[0].as_py(), key=keys, **dict(zip(FIELDS, sums)))
+            save_counts(folder, f"grams{size}", key[0].as_py(), keys, sums)
             real = sums[0] > 0
             if size == 1 or not real.any():
                 return pa.table({"bucket": pa.array([], pa.int32()), "entries": pa.array([], pa.binary())})
@@ -245,7 +267,7 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
             for bucket in batch["id"].to_pylist():
                 seen = {}
                 for size in range(1, order + 1):
-                    weight = tables.values(f"grams{size}-weight", bucket)
+                    weight = tables.counts(f"grams{size}", bucket)[0]
                     seen |= {f"n{size}_{n}": int((weight == n).sum()) for n in range(1, 5)}
                     if size == 1:
                         seen |= {"total": int(weight.sum(dtype=np.int64)), "one": seen["n1_1"], "two": seen["n1_2"],
@@ -256,19 +278,24 @@ def train(docs: DataFrame, order: int = ORDER, spread_tokens: int = SPREAD_TOKEN
         return counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts.columns]).first().asDict()
 
     texts = docs.select("text")
-    totals = summed(texts.mapInArrow(count_words, PACKED).groupBy("bucket").applyInArrow(
-        word_table, "tokens bigint, known bigint"))
-    end = int(Tables(folder, buckets).find("words", np.array([END]), ("id",))[0][0])
-    grams = texts.mapInArrow(count_grams, PACKED)
-    for size in range(order, 0, -1):
-        grams = grams.groupBy("bucket").applyInArrow(gram_table(size), PACKED)
-    grams.agg(F.count("entries")).first()
-    names = [*(f"n{size}_{n}" for size in range(1, order + 1) for n in range(1, 5)), *FIELDS[1:]]
-    totals |= summed(docs.sparkSession.range(buckets).mapInArrow(tally, ", ".join(f"{n} bigint" for n in names)))
+    with shuffles_removed(docs.sparkSession):
+        totals = summed(texts.mapInArrow(count_words, PACKED).groupBy("bucket").applyInArrow(
+            word_table, "tokens bigint, known bigint"))
+        end = int(Tables(folder, buckets).find("words", np.array([END]), ("id",))[0][0])
+        parts = [texts.mapInArrow(count_grams, PACKED)]
+        for size in range(order, 0, -1):
+            # Staged, so that the shuffle of the longer n-grams is gone before that of the shorter ones.
+            below = reduce(DataFrame.union, [
+                materialize(part.groupBy("bucket").applyInArrow(gram_table(size), PACKED), f"below_grams{size}")
+                for part in parts])
+            parts = [below.where(F.col("bucket") % STAGED_PARTS == part) for part in range(STAGED_PARTS)]
+        names = [*(f"n{size}_{n}" for size in range(1, order + 1) for n in range(1, 5)), *FIELDS[1:]]
+        totals |= summed(docs.sparkSession.range(buckets).mapInArrow(tally, ", ".join(f"{n} bigint" for n in names)))
     return Model(folder, buckets, order, spread_tokens, totals)
 
 
-def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+def _held(batches: Iterator[pa.RecordBatch],
+          flush: int = FLUSH_TOKENS) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Many rows at once: their other columns, the tokens of their texts, and the texts' ends."""
     held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
     size = 0
@@ -283,7 +310,7 @@ def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndar
             found, ends = tokens(words)
             held.append((others.slice(words.rows.start, len(words.rows)), found, ends + size))
             size += len(found)
-            if size >= FLUSH_TOKENS:
+            if size >= flush:
                 yield together()
                 held, size = [], 0
     if held:
@@ -309,7 +336,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER,
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*made)
-        for part, found, ends in _held(batches):
+        for part, found, ends in _held(batches, SCORED_TOKENS):
             count, base, chance = model.score(found, ends)
             starts = np.r_[0, ends[:-1]]
             yield from pa.table({

@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -204,6 +205,44 @@ def test_a_few_large_counts_are_kept_apart(tmp_path):
     assert tables.find("grams", keys[::-1], ("weight",))[0].tolist() == counts[::-1].tolist()
 
 
+def test_numbers_are_put_in_order():
+    """Made-up numbers, some equal, some that differ only in their lowest bits."""
+    draw = np.random.default_rng(5)
+    for keys in (draw.integers(0, 1 << 63, 5000, np.uint64) * np.uint64(2), draw.integers(0, 99, 5000),
+                 np.uint64(1 << 63) + draw.integers(0, 99, 5000, np.uint64), np.empty(0, np.uint64)):
+        assert hash_tables.ascending(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+        found, place = hash_tables.distinct(keys)
+        assert found.tolist() == np.unique(keys).tolist() and (found[place] == keys).all()
+
+
+def test_counts_of_one_key_share_a_byte(tmp_path):
+    """Made-up counts: a few combinations are common; large or rare ones come back whole too."""
+    keys = np.arange(100_000, dtype=np.uint64) << np.uint64(40)
+    counts = np.stack([np.arange(100_000) % n for n in (2, 3, 5)])
+    counts[:, 7], counts[1, 9], counts[:, 50:400] = 1 << 40, 300, np.arange(350) % 60
+    hash_tables.save_counts(str(tmp_path), "grams", 0, keys, counts)
+    tables = hash_tables.Tables(str(tmp_path), 1)
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 9.5 * len(keys)
+    assert tables.find_counts("grams", keys[::-1], 3).tolist() == counts[:, ::-1].tolist()
+    assert tables.find_counts("grams", keys[:5] + np.uint64(1), 3).tolist() == np.zeros((3, 5)).tolist()
+
+
+def test_training_leaves_no_shuffle_files(spark):
+    """Made-up texts. A corpus fills the disks if the shuffles of all steps stay until the last has ended."""
+    def shuffles():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {str(blocks.apply(i)) for i in range(blocks.size()) if str(blocks.apply(i)).startswith("shuffle")}
+
+    docs = spark.createDataFrame([(i, sentence(20)) for i in range(50)], "doc_id bigint, text string").cache()
+    docs.count()
+    before = shuffles()
+    language_model.train(docs)
+    deadline = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before
+
+
 def test_quality_measures_and_exact_bounds(docs):
     empty = docs.sparkSession.createDataFrame([], "doc_id bigint, quality int")
     judged = by_id(quality_rules.judge_documents(docs, empty))
@@ -221,7 +260,8 @@ def test_small_languages_get_a_cutoff(spark):
     sizes = {"de": 100, "en": 100, "es": 100, "fr": 100, "pt": 5}
     good = [(lang, sentence(30)) for lang, n in sizes.items() for _ in range(n)]
     rows = [(i, text, lang) for i, (lang, text) in enumerate(good)]
-    junk = [(1000 + i, sentence(30).replace(" ", " ## "), lang) for i, lang in enumerate(sizes)]
+    # No word comes twice, so that the base rule on repeated words lets them through.
+    junk = [(1000 + i, " ## ".join(WORDS), lang) for i, lang in enumerate(sizes)]
     labels = spark.createDataFrame([(i, 1) for i, _, _ in rows], "doc_id bigint, quality int")
     judged = by_id(quality_rules.judge_documents(
         spark.createDataFrame(rows + junk, "doc_id bigint, text string, lang string"), labels))
